@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sensorlake.sources.writers import read_text_file, write_text_file
 
@@ -17,7 +18,7 @@ class BatchTable:
     def __init__(self, spark: SparkSession, table_dir: str, schema):
         self.spark = spark
         self.table_dir = table_dir.rstrip("/")
-        self.schema = schema
+        self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
 
     def _pointer(self) -> dict | None:
         text = read_text_file(self.spark, f"{self.table_dir}/{_POINTER}")
