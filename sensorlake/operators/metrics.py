@@ -38,7 +38,8 @@ def measures() -> dict[str, Column]:
     }
 
 
-MEASURE_NAMES = list(measures().keys())
+MEASURE_NAMES = ["detection_count", "distinct_species", "high_confidence_rate", "avg_confidence",
+                 "avg_enclosure_temp_f"]
 
 
 def query_metrics(fact: DataFrame, dims: list[str], measure_names: list[str] | None = None,

@@ -149,6 +149,22 @@ def snapshot_merge(source: DataFrame, target: DataFrame, keys: list[str],
     return MergeResult(state=deduped, stats=stats, guard=verdict)
 
 
+def guarded_state(source: DataFrame, target: DataFrame, keys: list[str], order_by: list[str] | None = None,
+                  min_ratio: float = settings.GUARD_MIN_RATIO) -> DataFrame:
+    """The state a snapshot merge would publish (one row per source key), after the
+    guard alone. Readers of the merged table need no change counts, so this skips the
+    diff: one job counts distinct source keys and target rows, then the state stays lazy.
+    Raises `SnapshotRefused` like `snapshot_merge`."""
+    row = guard_frame(source, target, keys, min_ratio).first()
+    if not row["passed"]:
+        raise SnapshotRefused(
+            f"snapshot refused: {row['source_rows']} distinct keys against {row['target_rows']} target rows")
+    not_null = F.lit(True)
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    return dedup_by_key(source.filter(not_null), keys, order_by)
+
+
 def incremental_upsert(previous: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Replace rows of `previous` whose key is in `batch`, add new keys, never delete.
 

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake import settings
-from sensorlake.operators.sync import MergeResult, snapshot_merge
+from sensorlake.operators.sync import MergeResult, guarded_state, snapshot_merge
 from sensorlake.plans import layers
 from sensorlake.plans.sensor import sensor_fact_build, sensor_fact_incremental
 from sensorlake.session import configure, new_run_dir
@@ -57,7 +57,7 @@ class StationLake:
     def bronze_detections(self) -> DataFrame:
         if self._bronze_override is not None:
             return self._bronze_override
-        return self.detection_merge.state
+        return guarded_state(self.raw("detections"), self.raw("bronze_detections"), layers.DETECTION_KEY)
 
     @cached_property
     def labels(self) -> DataFrame:

@@ -42,7 +42,7 @@ def snapshot_manifest(files: DataFrame, as_of: dt.datetime = settings.DEFAULT_AS
 
 def _uint(content: Column, offset: int, size: int) -> Column:
     """Big-endian unsigned integer at a 0-based byte offset of the header."""
-    return F.conv(F.hex(F.substring(content, offset + 1, size)), 16, 10).cast("bigint")
+    return F.conv(F.hex(F.substring(content, offset + 1, size)), 16, 10).try_cast("bigint")
 
 
 def validate_snapshots(files: DataFrame) -> DataFrame:
@@ -77,9 +77,9 @@ def validate_snapshots(files: DataFrame) -> DataFrame:
     parts = F.split(F.col("path"), "/")
     return files.select(
         "path",
-        F.regexp_extract("path", r"station-(\d+)/", 1).cast("bigint").alias("station_id"),
-        F.element_at(parts, -3).alias("folder"),
-        F.element_at(parts, -2).alias("database"),
+        F.regexp_extract("path", r"station-(\d+)/", 1).try_cast("bigint").alias("station_id"),
+        F.try_element_at(parts, F.lit(-3)).alias("folder"),
+        F.try_element_at(parts, F.lit(-2)).alias("database"),
         F.col("length").alias("size_bytes"),
         F.when(full_header & magic_ok & page_size_ok, page_size).cast("bigint").alias("page_size"),
         F.when(full_header & magic_ok & page_size_ok, expected).cast("bigint").alias("expected_bytes"),
