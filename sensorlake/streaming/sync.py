@@ -78,4 +78,4 @@ def start_snapshot_sync(spark: SparkSession, landing_dir: str, state: BatchTable
 
 def merge_reports(spark: SparkSession, stats_dir: str) -> DataFrame:
     """Merge counts per applied snapshot, as reported by the stream."""
-    return spark.read.schema(STATS_SCHEMA).parquet(stats_dir).orderBy(F.col("seq"))
+    return spark.read.schema(STATS_SCHEMA).option("recursiveFileLookup", True).parquet(stats_dir).orderBy(F.col("seq"))
