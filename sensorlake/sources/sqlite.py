@@ -1,0 +1,149 @@
+"""Reading one table out of many SQLite snapshot files, in parallel.
+
+A Python data source: the planner lists the files and splits each into rowid ranges
+(one input partition per range), and each executor task opens its file read-only with
+the standard library's sqlite3 (`immutable=1`, so snapshots copied while in WAL mode
+open without their sidecar files) and yields the range's rows in Arrow batches, tagged
+with the source file. Files must be on a filesystem the executors mount.
+"""
+
+from __future__ import annotations
+
+import glob as _glob
+import json
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StringType, StructField, StructType
+
+SOURCE_COLUMN = "source_file"
+
+
+class _RowidRange(InputPartition):
+    def __init__(self, path: str, lo: int, hi: int):
+        super().__init__((path, lo, hi))
+        self.path, self.lo, self.hi = path, lo, hi
+
+
+def _connect(path: str):
+    import sqlite3
+
+    return sqlite3.connect(f"file:{path}?immutable=1", uri=True)
+
+
+def _quote(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+class _SnapshotReader(DataSourceReader):
+    def __init__(self, schema: StructType, options: dict):
+        self.schema = schema
+        self.table = options["table"]
+        self.paths = json.loads(options["paths"])
+        self.rows_per_partition = int(options.get("rowsPerPartition", "1000000"))
+        self.batch_rows = int(options.get("batchRows", "50000"))
+
+    def partitions(self):
+        parts = []
+        for path in self.paths:
+            con = _connect(path)
+            try:
+                lo, hi = con.execute(f"SELECT min(rowid), max(rowid) FROM {_quote(self.table)}").fetchone()
+            finally:
+                con.close()
+            if lo is None:
+                continue
+            start = lo
+            while start <= hi:
+                end = min(hi, start + self.rows_per_partition - 1)
+                parts.append(_RowidRange(path, start, end))
+                start = end + 1
+        return parts
+
+    def read(self, partition: _RowidRange):
+        import pyarrow as pa
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        arrow_schema = to_arrow_schema(self.schema)
+        columns = [f.name for f in self.schema.fields if f.name != SOURCE_COLUMN]
+        sql = (f"SELECT {', '.join(_quote(c) for c in columns)} FROM {_quote(self.table)} "
+               f"WHERE rowid BETWEEN ? AND ? ORDER BY rowid")
+        con = _connect(partition.path)
+        try:
+            cur = con.execute(sql, (partition.lo, partition.hi))
+            while True:
+                rows = cur.fetchmany(self.batch_rows)
+                if not rows:
+                    break
+                arrays = {c: [r[i] for r in rows] for i, c in enumerate(columns)}
+                arrays[SOURCE_COLUMN] = [partition.path] * len(rows)
+                yield pa.RecordBatch.from_pydict({f.name: arrays[f.name] for f in self.schema.fields},
+                                                 schema=arrow_schema)
+        finally:
+            con.close()
+
+
+class SqliteSnapshotSource(DataSource):
+    """`spark.read.format("sqlite_snapshots")` with options `paths` (JSON list), `table`."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "sqlite_snapshots"
+
+    def schema(self):
+        raise ValueError("sqlite_snapshots needs an explicit schema")
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return _SnapshotReader(schema, self.options)
+
+
+def scan_sqlite_snapshots(spark: SparkSession, paths: list[str] | str, table: str, schema: StructType,
+                          rows_per_partition: int = 1_000_000) -> DataFrame:
+    """Rows of `table` from every SQLite file in `paths` (a list or a glob), with `source_file`."""
+    if isinstance(paths, str):
+        paths = sorted(_glob.glob(paths))
+    files = [os.path.abspath(p) for p in paths]
+    spark.dataSource.register(SqliteSnapshotSource)
+    full = StructType(list(schema.fields) + [StructField(SOURCE_COLUMN, StringType(), True)])
+    return (
+        spark.read.format("sqlite_snapshots").schema(full)
+        .option("paths", json.dumps(files)).option("table", table)
+        .option("rowsPerPartition", str(rows_per_partition)).load()
+    )
+
+
+VALIDATION_SCHEMA = "path string, opens boolean, integrity_ok boolean, n_tables int, ok boolean, reason string"
+
+
+def _validate_batches(batches):
+    import pandas as pd
+
+    for pdf in batches:
+        out = []
+        for path in pdf["path"]:
+            opens, integrity, n_tables, reason = False, False, 0, None
+            try:
+                con = _connect(path)
+                try:
+                    check = con.execute("PRAGMA quick_check").fetchone()
+                    opens = True
+                    integrity = bool(check) and check[0] == "ok"
+                    n_tables = con.execute("SELECT count(*) FROM sqlite_master WHERE type = 'table'").fetchone()[0]
+                finally:
+                    con.close()
+                reason = "ok" if integrity and n_tables > 0 else ("integrity" if not integrity else "no_tables")
+            except Exception as exc:
+                reason = f"unreadable: {type(exc).__name__}"
+            out.append((path, opens, integrity, int(n_tables), reason == "ok", reason))
+        yield pd.DataFrame(out, columns=["path", "opens", "integrity_ok", "n_tables", "ok", "reason"])
+
+
+def validate_snapshot_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Per file: opens read-only, passes `PRAGMA quick_check`, holds at least one table.
+
+    One row per file goes in, spread over tasks, so files are opened in parallel on the
+    executors; only the file list is built on the driver."""
+    files = spark.createDataFrame([(os.path.abspath(p),) for p in paths], "path string")
+    return files.repartition(max(1, min(len(paths), spark.sparkContext.defaultParallelism))).mapInPandas(
+        _validate_batches, VALIDATION_SCHEMA)
