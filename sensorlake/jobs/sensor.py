@@ -12,10 +12,13 @@ from sensorlake.operators.quality import enforce_contract
 from sensorlake.plans.lake import StationLake
 from sensorlake.plans.sensor import (
     SENSOR_COLUMNS,
+    bound_telemetry,
     lookback_floor,
     lookback_rows,
+    sensor_fact_build as build_sensor_fact,
     sensor_fact_incremental as incremental_step,
 )
+from sensorlake.sources.partitioned import PartitionedTable
 
 CLOCK_SHIFTS_HOURS = (-6, -5, -1, 0, 1, 5, 6)
 
@@ -139,17 +142,28 @@ def clock_alignment_audit(spark: SparkSession, data_dir: str, shifts=CLOCK_SHIFT
 def sensor_fact_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the sensor fact by replaying the incremental step once per local day.
 
-    The fact and the telemetry are written once and read by every run; each day's
-    state is written to its own folder and read back as the next run's previous state,
-    so lineage never grows with the number of days. The list of days is the only thing
-    collected to the driver (one value per calendar day)."""
+    The state is kept as one folder per local date (`PartitionedTable`). Each run computes
+    the floor from the newest date's folder, builds the batch of rows at or after the
+    floor, and rewrites only the dates the batch touches: the replayed fact is fixed, so
+    a detection id keeps one time and its previous row sits in the same date as its new
+    one. A run therefore writes about three days of rows, whatever the size of the
+    state, and no lineage carries over between runs. Only the list of days (one value
+    per calendar day) and each batch's list of dates reach the driver."""
     p = StationLake(spark, data_dir)
     fact = p.publish(p.fact_utc, "replay_fact")
     telemetry = p.publish(p.clean_telemetry, "replay_telemetry")
     day = F.to_date("detected_at")
     days = [r[0] for r in fact.select(day.alias("d")).distinct().orderBy("d").collect()]
-    state = spark.createDataFrame([], schemas.SENSOR_FACT)
-    for i, d in enumerate(days):
-        upto = fact.filter(day <= F.lit(d))
-        state = p.publish(incremental_step(state, upto, telemetry), f"replay_state/{i:05d}")
-    return state
+    state = PartitionedTable(spark, f"{p.run_dir}/replay_state", schemas.SENSOR_FACT, "detection_date")
+    for d in days:
+        newest = state.newest_value()
+        previous_newest = state.read([newest]) if newest else state.read()
+        floor = lookback_floor(previous_newest)
+        batch_fact = lookback_rows(fact.filter(day <= F.lit(d)), floor)
+        touched = [r[0] for r in batch_fact.select(day.cast("string")).distinct().collect()]
+        if not touched:
+            continue
+        batch = build_sensor_fact(batch_fact, bound_telemetry(telemetry, floor))
+        kept = state.read(touched).join(batch.select("detection_id"), "detection_id", "left_anti")
+        state.replace(kept.unionByName(batch).withColumn("detection_date", day), touched)
+    return state.read()
