@@ -154,7 +154,7 @@ def sensor_fact_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     telemetry = p.publish(p.clean_telemetry, "replay_telemetry")
     day = F.to_date("detected_at")
     days = [r[0] for r in fact.select(day.alias("d")).distinct().orderBy("d").collect()]
-    state = PartitionedTable(spark, f"{p.run_dir}/replay_state", schemas.SENSOR_FACT, "detection_date")
+    state = PartitionedTable(spark, f"{p.run_dir}/replay_state", schemas.SENSOR_FACT, day)
     for d in days:
         newest = state.newest_value()
         previous_newest = state.read([newest]) if newest else state.read()
@@ -165,5 +165,5 @@ def sensor_fact_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
             continue
         batch = build_sensor_fact(batch_fact, bound_telemetry(telemetry, floor))
         kept = state.read(touched).join(batch.select("detection_id"), "detection_id", "left_anti")
-        state.replace(kept.unionByName(batch).withColumn("detection_date", day), touched)
+        state.replace(kept.unionByName(batch), touched)
     return state.read()

@@ -16,6 +16,7 @@ from sensorlake.plans.lake import StationLake
 from sensorlake.session import configure, new_run_dir
 from sensorlake.streaming import gold, monitoring
 from sensorlake.streaming import sync as stream_sync
+from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.streaming.state import BatchTable
 
 
@@ -56,7 +57,7 @@ def stream_detection_fact(spark: SparkSession, data_dir: str, run_dir: str | Non
     configure(spark)
     p = StationLake(spark, data_dir)
     run = run_dir or new_run_dir(spark, "stream_detection_fact")
-    table = BatchTable(spark, f"{run}/detection_fact", schemas.DETECTION_FACT)
+    table = PartitionedTable(spark, f"{run}/detection_fact", schemas.DETECTION_FACT, F.to_date("detected_at"))
     landed = land_table(p.raw("detections"), f"{run}/landing/detections")
     stream = gold.read_detection_stream(spark, landed, max_files=1)
     labels, taxonomy, seed = _lookups(p)
@@ -110,7 +111,7 @@ def stream_hourly_coverage(spark: SparkSession, data_dir: str, run_dir: str | No
     """Distinct readings per station and UTC hour as readings stream in."""
     configure(spark)
     run = run_dir or new_run_dir(spark, "stream_hourly_coverage")
-    table = BatchTable(spark, f"{run}/coverage", monitoring.COVERAGE_SCHEMA)
+    table = PartitionedTable(spark, f"{run}/coverage", monitoring.COVERAGE_SCHEMA, F.to_date("window_start"))
     raw = StationLake(spark, data_dir).raw("raw_telemetry")
     readings = monitoring.read_telemetry_stream(spark, land_table(raw, f"{run}/landing/raw_telemetry"), 1)
     _run(monitoring.start_hourly_coverage(spark, readings, table, f"{run}/_checkpoint"))

@@ -3,29 +3,36 @@
 Replacing a few partitions writes only those partitions' rows into a new folder and
 updates the manifest; untouched partitions are reused by reference. A state that is
 updated many times therefore costs the size of each change, not the size of the table,
-and readers of the manifest always see whole partitions.
+and readers of the manifest always see whole partitions. The manifest also records the
+last micro-batch applied, so a replayed batch is recognised.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from sensorlake.sources.writers import list_dirs, write_text_file
+from sensorlake.sources.writers import list_dirs, read_text_file, write_text_file
 
 _MANIFEST = "_manifest.json"
 
 
 class PartitionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema, partition_column: str):
+    def __init__(self, spark: SparkSession, root: str, schema, partition_expr: Column):
+        """`partition_expr` computes a row's partition value from the table's columns."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schema = schema
-        self.partition_column = partition_column
+        self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        self.partition_expr = partition_expr
         self.parts: dict[str, str] = {}
         self.version = 0
+        self.batch = -1
+        text = read_text_file(spark, f"{self.root}/{_MANIFEST}")
+        if text:
+            body = json.loads(text)
+            self.parts, self.version, self.batch = body["parts"], body["version"], body["batch"]
 
     def read(self, values: list[str] | None = None) -> DataFrame:
         """The table, or only the partitions with the given values (as ISO text)."""
@@ -37,12 +44,12 @@ class PartitionedTable:
     def newest_value(self) -> str | None:
         return max(self.parts) if self.parts else None
 
-    def replace(self, rows: DataFrame, values: list[str]) -> None:
+    def replace(self, rows: DataFrame, values: list[str], batch: int | None = None) -> None:
         """Replace the partitions `values` with `rows` (whose partition values must be among
         them); a listed partition without rows disappears from the table."""
         self.version += 1
         folder = f"{self.root}/v{self.version:06d}"
-        part = F.col(self.partition_column).cast("string")
+        part = self.partition_expr.cast("string")
         rows.select(*[f.name for f in self.schema.fields], part.alias("_part")).write.mode(
             "errorifexists").partitionBy("_part").parquet(folder)
         written = {d.split("=", 1)[1] for d in list_dirs(self.spark, folder) if d.startswith("_part=")}
@@ -51,4 +58,36 @@ class PartitionedTable:
                 self.parts[v] = f"{folder}/_part={v}"
             else:
                 self.parts.pop(v, None)
-        write_text_file(self.spark, f"{self.root}/{_MANIFEST}", json.dumps({"parts": self.parts}))
+        if batch is not None:
+            self.batch = batch
+        write_text_file(self.spark, f"{self.root}/{_MANIFEST}",
+                        json.dumps({"parts": self.parts, "version": self.version, "batch": self.batch}))
+
+    def mark_batch(self, batch: int) -> None:
+        """Record a micro-batch that changed nothing."""
+        self.batch = batch
+        write_text_file(self.spark, f"{self.root}/{_MANIFEST}",
+                        json.dumps({"parts": self.parts, "version": self.version, "batch": self.batch}))
+
+    def upsert(self, changes: DataFrame, keys: list[str], batch: int | None = None,
+               removed: DataFrame | None = None, keys_stay_in_partition: bool = False) -> None:
+        """Replace the rows of `changes`' keys, add new keys, and drop the keys in `removed`,
+        rewriting only the touched partitions: those of the new rows, plus those holding
+        earlier rows of the same keys (found by a key-only scan, skipped when keys never
+        change partition and nothing is removed)."""
+        part = self.partition_expr.cast("string")
+        touched = {r[0] for r in changes.select(part.alias("_p")).distinct().collect()}
+        key_rows = changes.select(*keys)
+        if removed is not None:
+            key_rows = key_rows.unionByName(removed.select(*keys))
+        key_rows = key_rows.distinct()
+        if self.parts and (removed is not None or not keys_stay_in_partition):
+            old = self.read().join(key_rows, keys, "left_semi")
+            touched |= {r[0] for r in old.select(part.alias("_p")).distinct().collect()}
+        touched.discard(None)
+        if not touched:
+            if batch is not None:
+                self.mark_batch(batch)
+            return
+        kept = self.read(sorted(touched)).join(key_rows, keys, "left_anti")
+        self.replace(kept.unionByName(changes.select(*kept.columns)), sorted(touched), batch)

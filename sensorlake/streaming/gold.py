@@ -18,6 +18,7 @@ from sensorlake import schemas, settings
 from sensorlake.plans import layers
 from sensorlake.plans.alerts import ALERT_COLUMNS, alert_message
 from sensorlake.plans.sensor import SENSOR_COLUMNS, sensor_fact_incremental
+from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.streaming.state import BatchTable, upsert, use_rocksdb_state
 
 
@@ -37,21 +38,24 @@ def bronze_reduction(stream: DataFrame) -> DataFrame:
 
 
 def start_detection_fact(spark: SparkSession, stream: DataFrame, labels: DataFrame, taxonomy: DataFrame,
-                         seed: DataFrame, gold: BatchTable, checkpoint: str, available_now: bool = True):
+                         seed: DataFrame, gold: PartitionedTable, checkpoint: str, available_now: bool = True):
     """Keep the gold detection fact current: upsert the fact rows of every id whose
-    bronze row changed in the micro-batch (all rows of an id are replaced together)."""
+    bronze row changed in the micro-batch (all rows of an id are replaced together).
+
+    The table is partitioned by local date; a batch rewrites only the dates of its new
+    rows and the dates that held earlier rows of the same ids (found by an id-only scan),
+    so the cost of a batch follows its changes, not the table. An id whose new row no
+    longer passes the gold filter loses its old rows."""
     use_rocksdb_state(spark)
     reduced = bronze_reduction(stream)
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        if batch_id <= gold.last_batch():
+        if batch_id <= gold.batch:
             return
         staged = layers.stage_detections(changed, labels, taxonomy, seed)
         fact = layers.detection_fact(layers.clean_detections(staged))
         ids = changed.select(F.col("id").alias("detection_id"))
-        previous = gold.read()
-        kept = previous.join(ids, "detection_id", "left_anti")
-        gold.publish(kept.unionByName(fact.select(*previous.columns)), batch_id)
+        gold.upsert(fact, ["detection_id"], batch_id, removed=ids)
 
     writer = (reduced.writeStream.outputMode("update").foreachBatch(apply)
               .option("checkpointLocation", checkpoint))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
+from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.streaming.state import BatchTable, upsert, use_rocksdb_state
 
 COVERAGE_SCHEMA = "station_id long, window_start timestamp_ntz, readings long"
@@ -19,11 +20,13 @@ def read_telemetry_stream(spark: SparkSession, folder: str, max_files: int = 4)
     return raw.withColumn("event_time", F.to_timestamp("recorded_at"))
 
 
-def start_hourly_coverage(spark: SparkSession, readings: DataFrame, table: BatchTable, checkpoint: str,
+def start_hourly_coverage(spark: SparkSession, readings: DataFrame, table: PartitionedTable, checkpoint: str,
                           lateness: str = "2 days", available_now: bool = True):
     """Distinct readings per station and UTC hour. Repeated (station, time) rows are
     dropped by a deduplication whose state expires with the watermark; window counts
-    are emitted in update mode and upserted into the coverage table."""
+    are emitted in update mode and upserted into the coverage table, which is
+    partitioned by UTC date, so a batch rewrites only the (at most three) dates its
+    windows fall on."""
     use_rocksdb_state(spark)
     counts = (
         readings.withWatermark("event_time", lateness)
@@ -34,9 +37,9 @@ def start_hourly_coverage(spark: SparkSession, readings: DataFrame, table: Batch
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.last_batch():
+        if batch_id <= table.batch:
             return
-        table.publish(upsert(table.read(), batch, ["station_id", "window_start"]), batch_id)
+        table.upsert(batch, ["station_id", "window_start"], batch_id, keys_stay_in_partition=True)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

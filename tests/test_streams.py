@@ -12,6 +12,7 @@ from sensorlake.operators.sync import dedup_by_key
 from sensorlake.plans import layers
 from sensorlake.plans.lake import StationLake
 from sensorlake.streaming import gold
+from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.streaming.state import BatchTable
 from sensorlake import schemas
 
@@ -63,7 +64,7 @@ def test_detection_fact_stream_equals_batch(spark, sf0001):
 def test_detection_fact_stream_restart_adds_nothing(spark, sf0001):
     run = tempfile.mkdtemp(prefix="stream-fact-")
     streams.stream_detection_fact(spark, sf0001, run_dir=run)
-    table = BatchTable(spark, f"{run}/detection_fact", schemas.DETECTION_FACT)
+    table = PartitionedTable(spark, f"{run}/detection_fact", schemas.DETECTION_FACT, F.to_date("detected_at"))
     before = table.read().count()
     p = StationLake(spark, sf0001)
     stream = gold.read_detection_stream(spark, f"{run}/landing/detections", max_files=1)
