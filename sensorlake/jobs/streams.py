@@ -86,8 +86,9 @@ def stream_sensor_fact(spark: SparkSession, data_dir: str, run_dir: str | None =
     p = StationLake(spark, data_dir)
     run = run_dir or new_run_dir(spark, "stream_sensor_fact")
     telemetry = BatchTable(spark, f"{run}/bronze_telemetry", schemas.RAW_TELEMETRY)
-    bronze = BatchTable(spark, f"{run}/bronze_detections", schemas.DETECTIONS)
-    sensor = BatchTable(spark, f"{run}/sensor_fact", schemas.SENSOR_FACT)
+    bronze = PartitionedTable(spark, f"{run}/bronze_detections", schemas.DETECTIONS,
+                              F.to_date(F.timestamp_seconds("detected_at")))
+    sensor = PartitionedTable(spark, f"{run}/sensor_fact", schemas.SENSOR_FACT, F.to_date("detected_at"))
     landed_readings = land_table(p.raw("raw_telemetry"), f"{run}/landing/raw_telemetry")
     readings = spark.readStream.schema(schemas.RAW_TELEMETRY).option("maxFilesPerTrigger", 1).parquet(landed_readings)
 

@@ -41,6 +41,10 @@ class PartitionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*wanted.values())
 
+    def read_from(self, lowest: str) -> DataFrame:
+        """Only the partitions whose value is at least `lowest` (partition pruning by listing)."""
+        return self.read([v for v in self.parts if v >= lowest])
+
     def newest_value(self) -> str | None:
         return max(self.parts) if self.parts else None
 

@@ -9,6 +9,8 @@ and the gold table is upserted for exactly those ids.
 from __future__ import annotations
 
 
+import datetime as dt
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +19,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from sensorlake import schemas, settings
 from sensorlake.plans import layers
 from sensorlake.plans.alerts import ALERT_COLUMNS, alert_message
-from sensorlake.plans.sensor import SENSOR_COLUMNS, sensor_fact_incremental
+from sensorlake.plans.sensor import bound_telemetry, lookback_floor, lookback_rows, sensor_fact_build
 from sensorlake.sources.partitioned import PartitionedTable
-from sensorlake.streaming.state import BatchTable, upsert, use_rocksdb_state
+from sensorlake.streaming.state import BatchTable, use_rocksdb_state
 
 
 def read_detection_stream(spark: SparkSession, folder: str, max_files: int = 4) -> DataFrame:
@@ -121,25 +123,34 @@ def start_first_sightings(spark: SparkSession, fact_stream: DataFrame, alerts: B
 # Sensor fact ------------------------------------------------------------------------------
 
 def start_sensor_fact(spark: SparkSession, stream: DataFrame, labels: DataFrame, taxonomy: DataFrame,
-                      seed: DataFrame, bronze: BatchTable, telemetry_table: BatchTable, sensor: BatchTable,
-                      checkpoint: str, available_now: bool = True):
+                      seed: DataFrame, bronze: PartitionedTable, telemetry_table: BatchTable,
+                      sensor: PartitionedTable, checkpoint: str, available_now: bool = True):
     """Keep the sensor fact current as detections arrive.
 
-    Each micro-batch upserts the changed bronze rows, then runs the incremental step
-    (two-day lookback, nearest reading, upsert without deletes) against the readings
-    stored so far, so readings that arrived late are picked up by the lookback."""
+    Each micro-batch upserts the changed bronze rows (bronze is partitioned by UTC date),
+    then runs the incremental step: the floor is the newest local time of the sensor
+    state minus two days, read from its newest date only; the batch is the gold rows at
+    or after the floor, built from the bronze dates that can hold them and paired with
+    the readings stored so far (so late readings are picked up by the lookback); the
+    batch is upserted by id without deletes, rewriting only the dates it touches."""
     use_rocksdb_state(spark)
     reduced = bronze_reduction(stream)
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        if batch_id <= sensor.last_batch():
+        if batch_id <= sensor.batch:
             return
-        new_bronze = bronze.publish(upsert(bronze.read(), changed, ["id"]), batch_id)
-        staged = layers.stage_detections(new_bronze, labels, taxonomy, seed)
-        fact_utc = layers.detection_fact_with_utc(layers.clean_detections(staged))
+        if bronze.batch < batch_id:
+            bronze.upsert(changed, ["id"], batch_id)
+        newest = sensor.newest_value()
+        floor = lookback_floor(sensor.read([newest]) if newest else sensor.read())
+        # Local time is never more than a day away from UTC, so older UTC dates cannot
+        # hold rows at or after the local floor.
+        candidates = bronze.read_from((floor - dt.timedelta(days=1)).date().isoformat())
+        staged = layers.stage_detections(candidates, labels, taxonomy, seed)
+        fact_utc = lookback_rows(layers.detection_fact_with_utc(layers.clean_detections(staged)), floor)
         clean_tel = layers.clean_telemetry(layers.stage_telemetry(telemetry_table.read()))
-        sensor.publish(sensor_fact_incremental(sensor.read(), fact_utc, clean_tel).select(*SENSOR_COLUMNS),
-                       batch_id)
+        batch = sensor_fact_build(fact_utc, bound_telemetry(clean_tel, floor))
+        sensor.upsert(batch, ["detection_id"], batch_id)
 
     writer = (reduced.writeStream.outputMode("update").foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
