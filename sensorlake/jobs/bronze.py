@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from sensorlake.session import new_run_dir
 from sensorlake.sources.writers import check_non_empty, replace_table, write_csv_lookup
 
 
+_log = logging.getLogger("sensorlake.sync")
+
+
 def _stats_frame(spark: SparkSession, stats: dict) -> DataFrame:
     return spark.createDataFrame(
         [(int(stats["source_rows"]), int(stats["rows_before"]), int(stats["inserted"]), int(stats["updated"]),
@@ -55,6 +60,8 @@ def sync_snapshot(spark: SparkSession, source: DataFrame, target: DataFrame, key
     published state and the merge counts.
     """
     result = sync.snapshot_merge(source, target, keys, order_by)
+    _log.info("sync %s: %s", table_dir, {k: result.stats[k] for k in
+                                          ("source_rows", "rows_before", "inserted", "updated", "deleted")})
     if result.changed:
         version = replace_table(result.state, table_dir, check_empty=False)
         state = spark.read.schema(result.state.schema).parquet(version)

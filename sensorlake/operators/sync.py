@@ -97,7 +97,7 @@ def snapshot_diff(source: DataFrame, target: DataFrame, keys: list[str]) -> Data
     return joined.select(*keys, change.alias("change"))
 
 
-def merge_stats(diff: DataFrame, rows_before: DataFrame | None = None) -> DataFrame:
+def merge_stats(diff: DataFrame) -> DataFrame:
     """Source rows, rows before, and inserted / updated / deleted counts, in one aggregate."""
     agg = diff.agg(
         F.count_if(F.col("change") != "delete").cast("bigint").alias("source_rows"),
@@ -106,8 +106,6 @@ def merge_stats(diff: DataFrame, rows_before: DataFrame | None = None) -> DataFr
         F.count_if(F.col("change") == "update").cast("bigint").alias("updated"),
         F.count_if(F.col("change") == "delete").cast("bigint").alias("deleted"),
     )
-    if rows_before is not None:
-        agg = agg.drop("rows_before").crossJoin(rows_before.agg(F.count(F.lit(1)).alias("rows_before")))
     return agg.select("source_rows", "rows_before", "inserted", "updated", "deleted")
 
 

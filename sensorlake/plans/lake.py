@@ -1,8 +1,8 @@
 """One refresh of the station data: inputs, bronze state and every derived layer.
 
 A `StationLake` reads the raw tables of one data folder and exposes each layer as a lazy
-DataFrame. The detection snapshot is merged into the bronze table first (with the
-snapshot guard), as every downstream table reads the merged bronze state.
+DataFrame. Every downstream table reads the bronze state the detection snapshot merge
+would publish, so the snapshot guard runs first and a refused snapshot fails the job.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake import settings
-from sensorlake.operators.sync import MergeResult, guarded_state, snapshot_merge
+from sensorlake.operators.sync import guarded_state
 from sensorlake.plans import layers
 from sensorlake.plans.sensor import sensor_fact_build, sensor_fact_incremental
 from sensorlake.session import configure, new_run_dir
@@ -49,10 +49,6 @@ class StationLake:
         return write_and_read(df, f"{self.run_dir}/{name}", partition_by=partition_by)
 
     # Bronze -------------------------------------------------------------------------
-    @cached_property
-    def detection_merge(self) -> MergeResult:
-        return snapshot_merge(self.raw("detections"), self.raw("bronze_detections"), layers.DETECTION_KEY)
-
     @cached_property
     def bronze_detections(self) -> DataFrame:
         if self._bronze_override is not None:

@@ -355,3 +355,18 @@ def test_sensor_fact_keeps_one_row_per_id(spark):
     got = {r["detection_id"]: r["common_name"] for r in sensor_fact_build(fact, tel).collect()}
     assert got == {1: "Alpha", 2: "Beta"}
     assert sensor_fact_build(fact, tel).columns == SENSOR_COLUMNS
+
+
+def test_sync_rerun_writes_no_new_version(spark, tmp_path):
+    from sensorlake.jobs.bronze import sync_snapshot
+    from sensorlake.sources.writers import current_version
+
+    source = _det(spark, [_row(i) for i in range(1, 11)])
+    target = _det(spark, [_row(i) for i in range(1, 10)])
+    table = str(tmp_path / "bronze")
+    state, stats = sync_snapshot(spark, source, target, ["id"], table)
+    first = current_version(spark, table)
+    assert stats["inserted"] == 1 and first is not None
+    _, again = sync_snapshot(spark, source, state, ["id"], table)
+    assert (again["inserted"], again["updated"], again["deleted"]) == (0, 0, 0)
+    assert current_version(spark, table) == first
