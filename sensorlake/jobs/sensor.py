@@ -116,10 +116,9 @@ def clock_alignment_audit(spark: SparkSession, data_dir: str, shifts=CLOCK_SHIFT
     The shifts are exploded into one frame, so all of them are paired by a single
     nearest join keyed by (row, shift) rather than one join per shift."""
     p = StationLake(spark, data_dir)
-    utc = p.clean_detections.select("detection_id", "detected_at_utc").distinct()
-    rows = p.sensor_fact.filter(F.col("enclosure_temp_f").isNotNull()).select(
-        "detection_id", "station_id", F.col("enclosure_temp_f").alias("_matched_f"))
-    rows = rows.join(utc, "detection_id")
+    built = build_sensor_fact(p.fact_utc, p.clean_telemetry, tolerance_minutes, keep_utc=True)
+    rows = built.filter(F.col("enclosure_temp_f").isNotNull()).select(
+        "detection_id", "station_id", "detected_at_utc", F.col("enclosure_temp_f").alias("_matched_f"))
     shifted = rows.withColumn("shift_hours", F.explode(F.array(*[F.lit(int(s)) for s in shifts]))).withColumn(
         "_probe_ts", F.col("detected_at_utc") + F.make_dt_interval(hours=F.col("shift_hours")))
     j = nearest_join(shifted, p.clean_telemetry.select("station_id", "recorded_at_utc", "enclosure_temp_f"),

@@ -34,6 +34,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = settings.BROADCAST_MAX_ROWS
     return F.broadcast(df) if n <= max_rows else df
 
 
+def bounded_broadcasts(frames: list[DataFrame], max_rows: int = settings.BROADCAST_MAX_ROWS) -> list[DataFrame]:
+    """`bounded_broadcast` for several frames, with all row checks in one Spark job."""
+    if not frames:
+        return []
+    checks = [f.limit(max_rows + 1).agg(F.count(F.lit(1)).alias(f"n{i}")) for i, f in enumerate(frames)]
+    joined = checks[0]
+    for c in checks[1:]:
+        joined = joined.crossJoin(c)
+    row = joined.first()
+    return [F.broadcast(f) if row[f"n{i}"] <= max_rows else f for i, f in enumerate(frames)]
+
+
 def _tolerance_us(tolerance_minutes: float) -> int:
     return int(round(tolerance_minutes * 60 * 1_000_000))
 

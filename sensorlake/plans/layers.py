@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sensorlake import settings
 from sensorlake.functions.text import lookup_key, strip_whitespace, title_case_name, trim_spaces
 from sensorlake.functions.time import epoch_seconds_to_utc, iso_to_utc, to_local, utc_date
-from sensorlake.operators.joins import bounded_broadcast
+from sensorlake.operators.joins import bounded_broadcasts
 from sensorlake.operators.sync import dedup_by_key
 
 DETECTION_KEY = ["id"]
@@ -55,11 +55,11 @@ def telemetry_bronze(raw: DataFrame) -> DataFrame:
 # Staged -----------------------------------------------------------------------------
 
 def _name_lookups(bronze: DataFrame, labels: DataFrame, taxonomy: DataFrame, seed: DataFrame) -> DataFrame:
-    lab = bounded_broadcast(labels.select(F.col("id").alias("_label_id"), F.col("scientific_name").alias("_label_name")))
-    tax = bounded_broadcast(taxonomy.select(F.col("scientific_name").alias("_tax_key"),
-                                            F.col("common_name").alias("_tax_name")))
-    sd = bounded_broadcast(seed.select(F.col("scientific_name").alias("_seed_key"),
-                                       F.col("common_name").alias("_seed_name")))
+    lab, tax, sd = bounded_broadcasts([
+        labels.select(F.col("id").alias("_label_id"), F.col("scientific_name").alias("_label_name")),
+        taxonomy.select(F.col("scientific_name").alias("_tax_key"), F.col("common_name").alias("_tax_name")),
+        seed.select(F.col("scientific_name").alias("_seed_key"), F.col("common_name").alias("_seed_name")),
+    ])
     j = bronze.join(lab, bronze["label_id"] == lab["_label_id"], "left")
     key = lookup_key(F.col("_label_name"))
     j = j.withColumn("_key", key)

@@ -93,14 +93,21 @@ def keep_top_groups(rows: DataFrame, key: str, k: int) -> DataFrame:
 
 
 def species_hour_heatmap(fact: DataFrame, start=None, end=None, k: int = settings.HEATMAP_K) -> DataFrame:
+    """Counts per (species, hour) for the k most detected species.
+
+    The fact is aggregated once to (name, hour) counts, at most names x 24 rows; the
+    top names are ranked from those counts and kept by a broadcast semi-join of k rows."""
     rows = date_range_filter(fact, start, end)
-    kept = keep_top_groups(rows, "common_name", k)
-    return (
-        kept.groupBy(F.col("common_name").alias("species"),
-                     F.lpad(F.hour("detected_at").cast("string"), 2, "0").alias("hour_of_day"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("detections"))
-        .orderBy("species", "hour_of_day")
-    )
+    counts = rows.groupBy("common_name", F.hour("detected_at").alias("_hour")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("detections"))
+    totals = counts.groupBy("common_name").agg(F.sum("detections").cast("bigint").alias("detections"))
+    top = top_k(totals, _top_order(), k, "rank").select("common_name").filter(F.col("common_name").isNotNull())
+    kept = counts.join(F.broadcast(top), on="common_name", how="left_semi")
+    return kept.select(
+        F.col("common_name").alias("species"),
+        F.lpad(F.col("_hour").cast("string"), 2, "0").alias("hour_of_day"),
+        "detections",
+    ).orderBy("species", "hour_of_day")
 
 
 def species_list(sensor_fact: DataFrame) -> DataFrame:

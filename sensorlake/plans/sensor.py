@@ -36,20 +36,21 @@ def one_row_per_detection(fact_utc: DataFrame) -> DataFrame:
 
 
 def pair_readings(detections: DataFrame, telemetry: DataFrame,
-                  tolerance_minutes: float = settings.TOLERANCE_MINUTES) -> DataFrame:
+                  tolerance_minutes: float = settings.TOLERANCE_MINUTES, keep_utc: bool = False) -> DataFrame:
     """Attach the nearest reading's values to one-row-per-id detections."""
     joined = nearest_join(
         detections, telemetry.select("station_id", "recorded_at_utc", *READING_VALUES),
         left_key=["detection_id"], left_ts="detected_at_utc", right_ts="recorded_at_utc",
         tolerance_minutes=tolerance_minutes, by=["station_id"], right_cols=READING_VALUES,
     )
-    return joined.select(*SENSOR_COLUMNS)
+    return joined.select(*SENSOR_COLUMNS, *(["detected_at_utc"] if keep_utc else []))
 
 
 def sensor_fact_build(fact_utc: DataFrame, telemetry: DataFrame,
-                      tolerance_minutes: float = settings.TOLERANCE_MINUTES) -> DataFrame:
-    """Full build of the sensor fact from the gold fact (with UTC times) and clean telemetry."""
-    return pair_readings(one_row_per_detection(fact_utc), telemetry, tolerance_minutes)
+                      tolerance_minutes: float = settings.TOLERANCE_MINUTES, keep_utc: bool = False) -> DataFrame:
+    """Full build of the sensor fact from the gold fact (with UTC times) and clean telemetry.
+    `keep_utc` adds each row's `detected_at_utc` for audits that need the UTC clock."""
+    return pair_readings(one_row_per_detection(fact_utc), telemetry, tolerance_minutes, keep_utc)
 
 
 def lookback_floor(previous: DataFrame, days: int = settings.LOOKBACK_DAYS) -> dt.datetime:
