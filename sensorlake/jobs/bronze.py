@@ -104,6 +104,17 @@ def taxonomy_ingest(spark: SparkSession, data_dir: str, csv_dir: str | None = No
     return write_csv_lookup(lookup, target)
 
 
+TAXONOMY_JSON_SCHEMA = "sciName string, comName string, speciesCode string, category string, taxonOrder double"
+
+
+def ingest_taxonomy_json(spark: SparkSession, json_path: str, csv_dir: str) -> DataFrame:
+    """Taxonomy payload (a JSON array of entries) -> the CSV lookup, read back.
+
+    Missing, NULL or blank names are dropped; names are stripped and the key lower-cased."""
+    feed = spark.read.schema(TAXONOMY_JSON_SCHEMA).option("multiLine", True).json(json_path)
+    return write_csv_lookup(layers.ingest_taxonomy(feed), csv_dir)
+
+
 def reference_tables_replace(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """Replace the labels and taxonomy tables whole; an empty replacement is refused."""
     p = StationLake(spark, data_dir)

@@ -29,6 +29,23 @@ def alert_message(name_col: str = "common_name", confidence_col: str = "confiden
     )
 
 
+def trailing_window(df: DataFrame, as_of: dt.datetime, zone: str = settings.LOCAL_ZONE, hours: int = 24,
+                    ts: str = "detected_at") -> DataFrame:
+    """Rows whose local time is at or after local "now" minus `hours`; no upper bound."""
+    floor = instant_to_local(as_naive_utc(as_of), zone) - F.expr(f"INTERVAL {int(hours)} HOURS")
+    return df.filter(F.col(ts) >= floor)
+
+
+def first_sighting_rows(fact: DataFrame, candidates: DataFrame, key: str = "scientific_name",
+                        ts: str = "detected_at") -> DataFrame:
+    """Rows of `candidates` at their key's first-ever time over the whole `fact`.
+    Ties all survive; a NULL key never matches."""
+    seen = first_seen(fact, key, ts).filter(F.col(key).isNotNull())
+    return candidates.join(
+        seen, (candidates[key] == seen[key]) & (candidates[ts] == seen["first_detected_at"]), "inner"
+    ).select(candidates["*"])
+
+
 def new_species_alerts(fact: DataFrame, as_of: dt.datetime = settings.DEFAULT_AS_OF,
                        min_confidence: float = settings.ALERT_MIN_CONFIDENCE,
                        window_hours: int = settings.ALERT_WINDOW_HOURS,
@@ -41,14 +58,8 @@ def new_species_alerts(fact: DataFrame, as_of: dt.datetime = settings.DEFAULT_AS
     and the join key is (name, time), which no species can skew; AQE turns it into a
     broadcast join at run time when first_seen is small.
     """
-    floor = instant_to_local(as_naive_utc(as_of), zone) - F.expr(f"INTERVAL {int(window_hours)} HOURS")
-    seen = first_seen(fact).filter(F.col("scientific_name").isNotNull())
-    recent = fact.filter((F.col("detected_at") >= floor) & (F.col("confidence_score") >= F.lit(min_confidence)))
-    firsts = recent.join(
-        seen,
-        (recent["scientific_name"] == seen["scientific_name"]) & (recent["detected_at"] == seen["first_detected_at"]),
-        "inner",
-    ).select(recent["*"])
+    recent = trailing_window(fact, as_of, zone, window_hours).filter(F.col("confidence_score") >= F.lit(min_confidence))
+    firsts = first_sighting_rows(fact, recent)
     return firsts.select(
         "detection_id",
         "detected_at",

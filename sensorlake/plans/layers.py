@@ -54,18 +54,34 @@ def telemetry_bronze(raw: DataFrame) -> DataFrame:
 
 # Staged -----------------------------------------------------------------------------
 
-def _name_lookups(bronze: DataFrame, labels: DataFrame, taxonomy: DataFrame, seed: DataFrame) -> DataFrame:
-    lab, tax, sd = bounded_broadcasts([
-        labels.select(F.col("id").alias("_label_id"), F.col("scientific_name").alias("_label_name")),
-        taxonomy.select(F.col("scientific_name").alias("_tax_key"), F.col("common_name").alias("_tax_name")),
-        seed.select(F.col("scientific_name").alias("_seed_key"), F.col("common_name").alias("_seed_name")),
+def attach_labels(detections: DataFrame, labels: DataFrame, name: str = "_label_name") -> DataFrame:
+    """Left join of the label list on `label_id = id`; an unknown label keeps a NULL name.
+    The label list is broadcast after a row check."""
+    (lab,) = bounded_broadcasts([labels.select(F.col("id").alias("_label_id"), F.col("scientific_name").alias(name))])
+    return detections.join(lab, detections["label_id"] == lab["_label_id"], "left")
+
+
+def lookup_cascade(df: DataFrame, key: Column, lookups: list[tuple[str, DataFrame]], fallback: Column,
+                   out: str = "common_name") -> DataFrame:
+    """First non-NULL value from a chain of (name, lookup) tables keyed on `key`, else
+    `fallback`. Each lookup has columns (scientific_name, common_name) and is broadcast
+    after a row check; a key repeated in a lookup repeats the row. Adds `_<name>_key`
+    columns telling which lookups matched."""
+    frames = bounded_broadcasts([
+        t.select(F.col("scientific_name").alias(f"_{n}_key"), F.col("common_name").alias(f"_{n}_name"))
+        for n, t in lookups
     ])
-    j = bronze.join(lab, bronze["label_id"] == lab["_label_id"], "left")
-    key = lookup_key(F.col("_label_name"))
-    j = j.withColumn("_key", key)
-    j = j.join(tax, F.col("_key") == tax["_tax_key"], "left")
-    j = j.join(sd, F.col("_key") == sd["_seed_key"], "left")
-    return j
+    out_df = df.withColumn("_key", key)
+    for (n, _), t in zip(lookups, frames):
+        out_df = out_df.join(t, F.col("_key") == F.col(f"_{n}_key"), "left")
+    value = F.coalesce(*[F.col(f"_{n}_name") for n, _ in lookups], fallback)
+    return out_df.withColumn(out, value)
+
+
+def _name_lookups(bronze: DataFrame, labels: DataFrame, taxonomy: DataFrame, seed: DataFrame) -> DataFrame:
+    labelled = attach_labels(bronze, labels)
+    return lookup_cascade(labelled, lookup_key(F.col("_label_name")), [("tax", taxonomy), ("seed", seed)],
+                          title_case_name(F.col("_label_name")), out="_common_name")
 
 
 def _name_source() -> Column:
@@ -84,7 +100,7 @@ def stage_detections(bronze: DataFrame, labels: DataFrame, taxonomy: DataFrame,
     title-cased scientific name. The lookup key is lower-cased but not trimmed, and a
     key repeated in the taxonomy repeats the row."""
     j = _name_lookups(bronze, labels, taxonomy, seed)
-    common = F.coalesce(F.col("_tax_name"), F.col("_seed_name"), title_case_name(F.col("_label_name")))
+    common = F.col("_common_name")
     cols = [
         F.col("id").alias("raw_id"),
         epoch_seconds_to_utc("detected_at").alias("detected_at_utc"),

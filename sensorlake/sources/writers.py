@@ -123,6 +123,19 @@ def export_parquet(df: DataFrame, path: str, *, partition_by: list[str] | None =
     return df.sparkSession.read.parquet(path)
 
 
+def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
+    """Publish a model as a temporary view (`kind="view"`) or as a Parquet table at `path`
+    (`kind="table"`, returned as read back)."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if kind == "table":
+        if path is None:
+            raise ValueError("a table needs a path")
+        return write_and_read(df, path)
+    raise ValueError(f"unknown kind {kind!r}")
+
+
 def write_csv_lookup(df: DataFrame, path: str) -> DataFrame:
     """Write a two-column name lookup as CSV with a header line; returns the CSV read back."""
     options = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}

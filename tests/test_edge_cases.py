@@ -370,3 +370,25 @@ def test_sync_rerun_writes_no_new_version(spark, tmp_path):
     _, again = sync_snapshot(spark, source, state, ["id"], table)
     assert (again["inserted"], again["updated"], again["deleted"]) == (0, 0, 0)
     assert current_version(spark, table) == first
+
+
+def test_taxonomy_json_ingest(spark, tmp_path):
+    import json
+
+    from sensorlake.jobs.bronze import ingest_taxonomy_json
+
+    # A made-up taxonomy payload for the test.
+    payload = [{"sciName": "  Alpha BETA ", "comName": " Alpha Bird"}, {"sciName": "Gamma", "comName": None},
+               {"comName": "No name"}, {"sciName": "Delta ", "comName": "Delta Bird", "extra": 1}]
+    path = tmp_path / "taxonomy.json"
+    path.write_text(json.dumps(payload))
+    got = sorted(tuple(r) for r in ingest_taxonomy_json(spark, str(path), str(tmp_path / "csv")).collect())
+    assert got == [("alpha beta", "Alpha Bird"), ("delta", "Delta Bird")]
+
+
+def test_materialize_view_and_table(spark, tmp_path):
+    from sensorlake.sources.writers import materialize
+
+    df = spark.createDataFrame([(1, "a")], "k long, v string")
+    assert materialize(df, "tmp_materialized").count() == 1
+    assert materialize(df, "t", "table", str(tmp_path / "t")).collect()[0]["v"] == "a"
