@@ -71,12 +71,13 @@ def stream_first_sightings(spark: SparkSession, data_dir: str, run_dir: str | No
     p = StationLake(spark, data_dir)
     run = run_dir or new_run_dir(spark, "stream_first_sightings")
     alerts = BatchTable(spark, f"{run}/alerts", schemas.DAILY_ALERTS)
+    seen = BatchTable(spark, f"{run}/species_seen", gold.SEEN_SCHEMA)
     landed = land_table(p.raw("detections"), f"{run}/landing/detections")
     stream = gold.read_detection_stream(spark, landed, max_files=1)
     labels, taxonomy, seed = _lookups(p)
     staged = layers.stage_detections(stream, labels, taxonomy, seed)
     fact = layers.detection_fact(layers.clean_detections(staged))
-    _run(gold.start_first_sightings(spark, fact, alerts, f"{run}/_checkpoint"))
+    _run(gold.start_first_sightings(spark, fact, alerts, seen, f"{run}/_checkpoint"))
     return alerts.read()
 
 

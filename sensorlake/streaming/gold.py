@@ -11,10 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sensorlake import schemas, settings
 from sensorlake.plans import layers
@@ -67,55 +65,40 @@ def start_detection_fact(spark: SparkSession, stream: DataFrame, labels: DataFra
 
 # First sightings -----------------------------------------------------------------------
 
-_SIGHTING_STATE = "first_detected_at timestamp_ntz"
+SEEN_SCHEMA = "scientific_name string, first_detected_at timestamp_ntz"
 
 
-def _first_sightings(min_confidence: float):
-    def fn(key, batches, state: GroupState):
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf[pdf["detected_at"].notna()]
-        if pdf.empty:
-            return
-        batch_first = pdf["detected_at"].min()
-        if state.exists:
-            (known_first,) = state.get
-            if batch_first < known_first:
-                state.update((batch_first,))
-            return
-        state.update((batch_first,))
-        firsts = pdf[(pdf["detected_at"] == batch_first) & (pdf["confidence_score"] >= min_confidence)]
-        if not firsts.empty:
-            yield firsts[["detection_id", "detected_at", "scientific_name", "common_name", "confidence_score"]]
-    return fn
-
-
-def start_first_sightings(spark: SparkSession, fact_stream: DataFrame, alerts: BatchTable, checkpoint: str,
-                          min_confidence: float = settings.ALERT_MIN_CONFIDENCE, available_now: bool = True):
+def start_first_sightings(spark: SparkSession, fact_stream: DataFrame, alerts: BatchTable, seen: BatchTable,
+                          checkpoint: str, min_confidence: float = settings.ALERT_MIN_CONFIDENCE,
+                          available_now: bool = True):
     """Emit one alert per species the first time it is heard, remembering every species.
 
-    State per scientific name is its earliest time seen; a species first heard below the
-    confidence bar is remembered and never alerts. A late row earlier than the known
-    first time updates the state but cannot retract or re-issue an alert. Alerts are
-    appended per micro-batch (replayed batches are skipped)."""
-    use_rocksdb_state(spark)
-    out_schema = "detection_id long, detected_at timestamp_ntz, scientific_name string, " \
-                 "common_name string, confidence_score double"
-    emitted = (
-        fact_stream.filter(F.col("scientific_name").isNotNull())
-        .groupBy("scientific_name")
-        .applyInPandasWithState(_first_sightings(min_confidence), out_schema, _SIGHTING_STATE, "append",
-                                GroupStateTimeout.NoTimeout)
-    )
+    Per micro-batch, with built-in operators only: each species' earliest time in the
+    batch (a grouped min, combined map-side, so a species with many rows costs no more),
+    the rows at that time (joined on species and time), and an anti join against the
+    table of species already seen. Those rows alert when confident; the seen table keeps
+    every species, including ones first heard below the bar, with its earliest time, so
+    a late row earlier than the known first updates the table but never re-alerts.
+    Both tables record the batch id, so a replayed batch changes nothing."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= alerts.last_batch():
             return
-        new = batch.select(
+        rows = batch.filter(F.col("scientific_name").isNotNull() & F.col("detected_at").isNotNull())
+        firsts = rows.groupBy("scientific_name").agg(F.min("detected_at").alias("first_detected_at"))
+        known = seen.read()
+        new = firsts.join(known.select("scientific_name"), "scientific_name", "left_anti")
+        at_first = rows.join(new, (rows["scientific_name"] == new["scientific_name"])
+                             & (rows["detected_at"] == new["first_detected_at"]), "inner").select(rows["*"])
+        emitted = at_first.filter(F.col("confidence_score") >= F.lit(min_confidence)).select(
             "detection_id", "detected_at", "scientific_name", "common_name", "confidence_score",
             F.lit(settings.ALERT_TYPE).alias("alert_type"), alert_message().alias("alert_message"))
-        alerts.publish(alerts.read().unionByName(new.select(*ALERT_COLUMNS)), batch_id)
+        merged = known.unionByName(firsts).groupBy("scientific_name").agg(
+            F.min("first_detected_at").alias("first_detected_at"))
+        seen.publish(merged, batch_id)
+        alerts.publish(alerts.read().unionByName(emitted.select(*ALERT_COLUMNS)), batch_id)
 
-    writer = emitted.writeStream.outputMode("append").foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = fact_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

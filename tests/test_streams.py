@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -94,14 +95,39 @@ def test_station_last_seen_stream_equals_batch(spark, sf0001):
 def test_first_sightings_stream_alerts_once_per_species(spark, sf0001):
     alerts = streams.stream_first_sightings(spark, sf0001)
     rows = alerts.collect()
-    names = [r["scientific_name"] for r in rows]
-    fact = StationLake(spark, sf0001).detection_fact
-    firsts = {r["scientific_name"]: r["t"] for r in fact.groupBy("scientific_name").agg(F.min("detected_at").alias("t")).collect()}
-    assert all(r["confidence_score"] >= 0.70 for r in rows)
-    # Ties at the first time may alert together; otherwise one alert per species.
+    assert rows and all(r["confidence_score"] >= 0.70 for r in rows)
+    # Ties at a first time alert together, so each species' alerts share one time.
+    times = {}
     for r in rows:
-        assert r["detected_at"] >= firsts[r["scientific_name"]]
-    assert len(set(names)) > 0
+        times.setdefault(r["scientific_name"], set()).add(r["detected_at"])
+    assert all(len(t) == 1 for t in times.values())
+    # A streamed first sighting is never earlier than the species' first time overall.
+    fact = StationLake(spark, sf0001).detection_fact
+    firsts = {r[0]: r[1] for r in fact.groupBy("scientific_name").agg(F.min("detected_at")).collect()}
+    assert all(r["detected_at"] >= firsts[r["scientific_name"]] for r in rows)
+
+
+def test_first_sightings_stream_in_time_order_matches_batch_rule(spark, tmp_path):
+    from sensorlake.plans.alerts import first_seen
+    from sensorlake.streaming.state import BatchTable as Table
+
+    # Made-up detections landing in two files, the second one later in time.
+    rows = [(1, dt.datetime(2026, 9, 1, 8), "A", "a a", 0.9), (2, dt.datetime(2026, 9, 1, 9), "B", "b b", 0.5),
+            (3, dt.datetime(2026, 9, 2, 8), "B", "b b", 0.95), (4, dt.datetime(2026, 9, 2, 9), "C", "c c", 0.8),
+            (5, dt.datetime(2026, 9, 2, 9), "C", "c c", 0.75)]
+    schema = schemas.DETECTION_FACT
+    def fact_rows(rs):
+        return [(i, t, cn, sn, c, 1.0, 2.0, None, 1, "High", 1) for i, t, cn, sn, c in rs]
+    land = str(tmp_path / "land")
+    spark.createDataFrame(fact_rows(rows[:2]), schema).coalesce(1).write.parquet(land + "/f1")
+    spark.createDataFrame(fact_rows(rows[2:]), schema).coalesce(1).write.parquet(land + "/f2")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True).parquet(land)
+    alerts = Table(spark, str(tmp_path / "alerts"), schemas.DAILY_ALERTS)
+    seen = Table(spark, str(tmp_path / "seen"), gold.SEEN_SCHEMA)
+    gold.start_first_sightings(spark, stream, alerts, seen, str(tmp_path / "ckpt")).awaitTermination()
+    assert sorted(r["detection_id"] for r in alerts.read().collect()) == [1, 4, 5]
+    batch = spark.createDataFrame(fact_rows(rows), schema)
+    assert sorted(tuple(r) for r in seen.read().collect()) == sorted(tuple(r) for r in first_seen(batch).collect())
 
 
 def test_sensor_fact_stream_matches_full_build(spark, sf0001):
