@@ -17,18 +17,22 @@ def metrics_by_species(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_by_scientific_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five measures per scientific name (distinct_species counts its common names)."""
     return metrics.query_metrics(StationLake(spark, data_dir).sensor_fact, ["scientific_name"])
 
 
 def metrics_by_date_and_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five measures per local detection date and confidence tier."""
     return metrics.query_metrics(StationLake(spark, data_dir).sensor_fact, ["detection_date", "confidence_tier"])
 
 
 def metrics_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five measures per local hour of day."""
     return metrics.query_metrics(StationLake(spark, data_dir).sensor_fact, ["detection_hour"])
 
 
 def metrics_by_station_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five measures per station and local date, to compare sites across the fleet."""
     return metrics.query_metrics(StationLake(spark, data_dir).sensor_fact, ["station_id", "detection_date"])
 
 

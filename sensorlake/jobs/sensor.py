@@ -85,6 +85,7 @@ def fingerprint(df: DataFrame) -> DataFrame:
 
 
 def sensor_fact_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and order-independent checksum of the incremental sensor fact."""
     return fingerprint(sensor_fact_incremental(spark, data_dir))
 
 
