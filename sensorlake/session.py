@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -23,13 +24,44 @@ _SESSION_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC and enable adaptive execution (idempotent)."""
+    """Pin the session to UTC, enable adaptive execution, make sure reliable checkpoints
+    have a folder and that executors can import this package (idempotent)."""
     for key, value in _SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    checkpoint_dir(spark)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Add this package to the executors' Python path, once per application.
+
+    Python code that runs in tasks (the SQLite data source, pandas functions) is
+    unpickled on the executors and needs the package there; a zip of its modules is
+    distributed with `addPyFile`."""
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import sensorlake
+
+    pkg = os.path.dirname(os.path.abspath(sensorlake.__file__))
+    root = os.path.dirname(pkg)
+    fd, path = tempfile.mkstemp(prefix="sensorlake-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    z.write(full, os.path.relpath(full, root))
+    sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
