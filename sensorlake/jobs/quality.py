@@ -23,7 +23,7 @@ def suite_tables(p: StationLake, as_of: dt.datetime = settings.DEFAULT_AS_OF) ->
         "clean_detections": p.publish(p.clean_detections, "clean_detections"),
         "clean_telemetry": p.publish(p.clean_telemetry, "clean_telemetry"),
         "detection_fact": p.publish(p.detection_fact, "detection_fact"),
-        "sensor_fact": p.publish(p.sensor_fact_incremental(), "sensor_fact"),
+        "sensor_fact": p.sensor_fact_incremental(),
         "daily_alerts": p.publish(p.alerts(as_of), "daily_alerts"),
     }
 

@@ -20,7 +20,7 @@ from sensorlake.plans import layers
 from sensorlake.plans.alerts import new_species_alerts
 from sensorlake.plans.lake import StationLake
 from sensorlake.plans.quality_suite import SUITE, session_check, table_checks
-from sensorlake.plans.sensor import sensor_fact_build, sensor_fact_incremental
+from sensorlake.plans.sensor import sensor_fact_incremental_into, sensor_state_table
 from sensorlake.sources.writers import EmptyReplacementError, check_non_empty, replace_table
 from sensorlake.session import new_run_dir
 
@@ -34,6 +34,8 @@ UPSTREAM = {
     "daily_alerts": ["detection_fact"],
     "sensor_fact": ["detection_fact", "clean_telemetry"],
 }
+# Tables whose builder stores them itself (the sensor fact is updated in place, date by date).
+STORED_BY_BUILDER = {"sensor_fact"}
 TABLE_ORDER = ["bronze_detections", "bronze_telemetry", "labels", "taxonomy", "staged_detections",
                "staged_telemetry", "clean_detections", "clean_telemetry", "detection_fact", "daily_alerts",
                "sensor_fact"]
@@ -61,8 +63,11 @@ def gold_refresh_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = se
     session_ok = session_check(spark).first()["failures"] == 0
 
     def publish(name: str, df: DataFrame, check: bool = True) -> None:
-        version = replace_table(df, f"{lake}/{name}", check_empty=False)
-        stored = spark.read.schema(df.schema).parquet(version)
+        if name in STORED_BY_BUILDER:
+            stored = df
+        else:
+            version = replace_table(df, f"{lake}/{name}", check_empty=False)
+            stored = spark.read.schema(df.schema).parquet(version)
         tables[name] = stored
         status[name] = ("written", stored.count())
         if check and any(c.table == name for c in SUITE):
@@ -108,8 +113,8 @@ def gold_refresh_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = se
                                                    schemas.DETECTION_FACT, "detection_fact"),
         "daily_alerts": lambda: enforce_contract(new_species_alerts(tables["detection_fact"], as_of),
                                                  schemas.DAILY_ALERTS, "daily_alerts"),
-        "sensor_fact": lambda: enforce_contract(sensor_fact_incremental(
-            p.publish(sensor_fact_build(_previous_fact(p), p.clean_telemetry), "previous_sensor_fact"),
+        "sensor_fact": lambda: enforce_contract(sensor_fact_incremental_into(
+            _previous_state(p, f"{lake}/sensor_fact"),
             layers.detection_fact_with_utc(tables["clean_detections"]), tables["clean_telemetry"]),
             schemas.SENSOR_FACT, "sensor_fact"),
     }
@@ -122,6 +127,10 @@ def gold_refresh_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = se
     return spark.createDataFrame(rows, "table_name string, status string, row_count bigint")
 
 
-def _previous_fact(p: StationLake) -> DataFrame:
+def _previous_state(p: StationLake, root: str):
+    """The previous refresh's sensor fact (built from the bronze table as the previous
+    sync left it), stored as the date-partitioned table the incremental step updates."""
     prev = StationLake(p.spark, p.data_dir, bronze=p.raw("bronze_detections"), run_dir=p.run_dir)
-    return prev.fact_utc
+    state = sensor_state_table(p.spark, root)
+    state.overwrite(prev.sensor_fact)
+    return state

@@ -16,7 +16,6 @@ from sensorlake.plans.sensor import (
     lookback_floor,
     lookback_rows,
     sensor_fact_build as build_sensor_fact,
-    sensor_fact_incremental as incremental_step,
 )
 from sensorlake.sources.partitioned import PartitionedTable
 
@@ -58,10 +57,10 @@ def band_join_candidates(spark: SparkSession, data_dir: str,
 
 
 def sensor_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incremental upsert of the sensor fact against the previous refresh's state; written and read back."""
+    """Incremental upsert of the sensor fact into the previous refresh's stored state
+    (rewriting only the dates it touches); returns the new state as stored."""
     p = StationLake(spark, data_dir)
-    out = enforce_contract(p.sensor_fact_incremental(), schemas.SENSOR_FACT, "sensor_fact")
-    return p.publish(out, "sensor_fact_incremental")
+    return enforce_contract(p.sensor_fact_incremental(), schemas.SENSOR_FACT, "sensor_fact")
 
 
 def incremental_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +89,12 @@ def sensor_fact_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_fact_rerun_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the incremental step twice (the second on the first's written output) and compare fingerprints."""
+    """Run the incremental step twice on one stored state (the second run's previous state
+    is the first run's output) and compare fingerprints."""
     p = StationLake(spark, data_dir)
-    first = p.publish(p.sensor_fact_incremental(), "rerun_first")
-    second = p.publish(incremental_step(first, p.fact_utc, p.clean_telemetry), "rerun_second")
+    state = p.previous_sensor_state()
+    first = p.sensor_fact_incremental(state)
+    second = p.sensor_fact_incremental(state)
     a = fingerprint(first).select(F.col("n").alias("n_first"), F.col("chk").alias("chk_first"))
     b = fingerprint(second).select(F.col("n").alias("n_second"), F.col("chk").alias("chk_second"))
     return a.crossJoin(b).withColumn(
@@ -104,7 +105,7 @@ def build_parity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that differ between the full and the incremental build, as multisets."""
     p = StationLake(spark, data_dir)
     full = p.publish(p.sensor_fact, "parity_full").select(*SENSOR_COLUMNS)
-    inc = p.publish(p.sensor_fact_incremental(), "parity_incremental").select(*SENSOR_COLUMNS)
+    inc = p.sensor_fact_incremental().select(*SENSOR_COLUMNS)
     only_full = full.exceptAll(inc).select(F.lit("full").alias("side"), *SENSOR_COLUMNS)
     only_inc = inc.exceptAll(full).select(F.lit("incremental").alias("side"), *SENSOR_COLUMNS)
     return only_full.unionByName(only_inc)
@@ -148,7 +149,7 @@ def sensor_fact_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     a detection id keeps one time and its previous row sits in the same date as its new
     one. A run therefore writes about three days of rows, whatever the size of the
     state, and no lineage carries over between runs. Only the list of days (one value
-    per calendar day) and each batch's list of dates reach the driver."""
+    per calendar day) reaches the driver."""
     p = StationLake(spark, data_dir)
     fact = p.publish(p.fact_utc, "replay_fact")
     telemetry = p.publish(p.clean_telemetry, "replay_telemetry")
@@ -160,9 +161,9 @@ def sensor_fact_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         previous_newest = state.read([newest]) if newest else state.read()
         floor = lookback_floor(previous_newest)
         batch_fact = lookback_rows(fact.filter(day <= F.lit(d)), floor)
-        touched = [r[0] for r in batch_fact.select(day.cast("string")).distinct().collect()]
-        if not touched:
-            continue
+        # The batch's rows lie on fact days between the floor's date and d; rewriting a
+        # listed day without batch rows just carries its stored rows over.
+        touched = [x.isoformat() for x in days if floor.date() <= x <= d]
         batch = build_sensor_fact(batch_fact, bound_telemetry(telemetry, floor))
         kept = state.read(touched).join(batch.select("detection_id"), "detection_id", "left_anti")
         state.replace(kept.unionByName(batch), touched)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake import settings
 from sensorlake.operators.sync import guarded_state
 from sensorlake.plans import layers
-from sensorlake.plans.sensor import sensor_fact_build, sensor_fact_incremental
+from sensorlake.plans.sensor import sensor_fact_build, sensor_fact_incremental_into, sensor_state_table
+from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.session import configure, new_run_dir
 from sensorlake.sources.tables import read_input
 from sensorlake.sources.writers import write_and_read
@@ -101,15 +102,22 @@ class StationLake:
     def sensor_fact(self) -> DataFrame:
         return sensor_fact_build(self.fact_utc, self.clean_telemetry)
 
-    def previous_sensor_fact(self) -> DataFrame:
-        """The sensor fact as the previous refresh left it: built from the bronze table
-        as the previous sync left it, written, and read back as a stored table."""
+    def previous_sensor_state(self, name: str = "sensor_fact_state") -> PartitionedTable:
+        """The sensor fact as the previous refresh left it: built from the bronze table as
+        the previous sync left it and stored as a date-partitioned table."""
         prev = StationLake(self.spark, self.data_dir, bronze=self.raw("bronze_detections"), run_dir=self.run_dir)
-        return self.publish(prev.sensor_fact, "previous_sensor_fact")
+        state = sensor_state_table(self.spark, f"{self.run_dir}/{name}")
+        state.overwrite(prev.sensor_fact)
+        return state
+
+    def previous_sensor_fact(self) -> DataFrame:
+        return self.previous_sensor_state("previous_sensor_fact").read()
 
-    def sensor_fact_incremental(self, previous: DataFrame | None = None) -> DataFrame:
-        previous = self.previous_sensor_fact() if previous is None else previous
-        return sensor_fact_incremental(previous, self.fact_utc, self.clean_telemetry)
+    def sensor_fact_incremental(self, state: PartitionedTable | None = None) -> DataFrame:
+        """Run the incremental step on `state` (default: a fresh copy of the previous
+        refresh's state) and return the new state."""
+        state = self.previous_sensor_state() if state is None else state
+        return sensor_fact_incremental_into(state, self.fact_utc, self.clean_telemetry)
 
     def alerts(self, as_of=settings.DEFAULT_AS_OF) -> DataFrame:
         from sensorlake.plans.alerts import new_species_alerts

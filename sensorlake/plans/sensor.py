@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from sensorlake import settings
 from sensorlake.functions.time import ntz_literal
 from sensorlake.operators.joins import nearest_join
+from sensorlake.operators.quality import schema_problems
 from sensorlake.operators.sync import incremental_upsert
+from sensorlake.schemas import SENSOR_FACT as SENSOR_FACT_SCHEMA
+from sensorlake.sources.partitioned import PartitionedTable
 
 SENSOR_COLUMNS = ["detection_id", "detected_at", "common_name", "scientific_name", "confidence_score",
                   "confidence_tier", "enclosure_temp_f", "enclosure_humidity_pct", "pressure_hpa", "station_id"]
@@ -92,3 +95,30 @@ def sensor_fact_incremental(previous: DataFrame, fact_utc: DataFrame, telemetry:
     batch_fact = lookback_rows(fact_utc, floor)
     batch = sensor_fact_build(batch_fact, bound_telemetry(telemetry, floor, tolerance_minutes), tolerance_minutes)
     return incremental_upsert(previous.select(*SENSOR_COLUMNS), batch, "detection_id")
+
+
+def sensor_state_table(spark, root: str) -> PartitionedTable:
+    """The sensor fact kept as one folder per local date of `detected_at`."""
+    return PartitionedTable(spark, root, SENSOR_FACT_SCHEMA, F.to_date("detected_at"))
+
+
+def sensor_fact_incremental_into(state: PartitionedTable, fact_utc: DataFrame, telemetry: DataFrame,
+                                 days: int = settings.LOOKBACK_DAYS,
+                                 tolerance_minutes: float = settings.TOLERANCE_MINUTES,
+                                 batch_id: int | None = None) -> DataFrame:
+    """The incremental step on a date-partitioned state, rewriting only touched dates.
+
+    Same result as `sensor_fact_incremental`: the floor is the newest local time in the
+    state (read from its newest date alone) minus `days`; the batch rebuilds the fact rows
+    at or after the floor; the batch replaces rows of its ids and adds new ids, never
+    deleting. Only the dates of the batch's rows and the dates holding earlier rows of
+    its ids (found by an id-only scan) are rewritten. Returns the new state."""
+    newest = state.newest_value()
+    floor = lookback_floor(state.read([newest]) if newest else state.read(), days)
+    batch = sensor_fact_build(lookback_rows(fact_utc, floor), bound_telemetry(telemetry, floor, tolerance_minutes),
+                              tolerance_minutes)
+    problems = schema_problems(batch.schema, state.schema)
+    if problems:
+        raise ValueError(f"schema change in incremental upsert: {problems}")
+    state.upsert(batch, ["detection_id"], batch_id)
+    return state.read()

@@ -19,6 +19,12 @@ from sensorlake.sources.writers import list_dirs, read_text_file, write_text_fil
 _MANIFEST = "_manifest.json"
 
 
+def _balanced(rows: DataFrame) -> DataFrame:
+    """Group rows by partition value before a partitioned write, so each task writes few
+    dates (not one file per task and date); AQE splits large dates and merges small ones."""
+    return rows.hint("rebalance", "_part")
+
+
 class PartitionedTable:
     def __init__(self, spark: SparkSession, root: str, schema, partition_expr: Column):
         """`partition_expr` computes a row's partition value from the table's columns."""
@@ -54,7 +60,7 @@ class PartitionedTable:
         self.version += 1
         folder = f"{self.root}/v{self.version:06d}"
         part = self.partition_expr.cast("string")
-        rows.select(*[f.name for f in self.schema.fields], part.alias("_part")).write.mode(
+        _balanced(rows.select(*[f.name for f in self.schema.fields], part.alias("_part"))).write.mode(
             "errorifexists").partitionBy("_part").parquet(folder)
         written = {d.split("=", 1)[1] for d in list_dirs(self.spark, folder) if d.startswith("_part=")}
         for v in values:
@@ -67,6 +73,18 @@ class PartitionedTable:
         write_text_file(self.spark, f"{self.root}/{_MANIFEST}",
                         json.dumps({"parts": self.parts, "version": self.version, "batch": self.batch}))
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table (every partition written in one job)."""
+        self.version += 1
+        folder = f"{self.root}/v{self.version:06d}"
+        part = self.partition_expr.cast("string")
+        _balanced(rows.select(*[f.name for f in self.schema.fields], part.alias("_part"))).write.mode(
+            "errorifexists").partitionBy("_part").parquet(folder)
+        self.parts = {d.split("=", 1)[1]: f"{folder}/{d}" for d in list_dirs(self.spark, folder)
+                      if d.startswith("_part=")}
+        write_text_file(self.spark, f"{self.root}/{_MANIFEST}",
+                        json.dumps({"parts": self.parts, "version": self.version, "batch": self.batch}))
+
     def mark_batch(self, batch: int) -> None:
         """Record a micro-batch that changed nothing."""
         self.batch = batch

@@ -115,7 +115,10 @@ def write_and_read(df: DataFrame, path: str, *, partition_by: list[str] | None =
 
 
 def export_parquet(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the export at `path` with `df` (overwrite) and return what reads back."""
+    """Replace the export at `path` with `df` (overwrite) and return what reads back.
+    A partitioned export is rebalanced on the partition columns first (few files per value)."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
