@@ -15,16 +15,17 @@ from sensorlake.plans.quality_suite import run_suite
 
 
 def suite_tables(p: StationLake, as_of: dt.datetime = settings.DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The checked tables of one refresh, each written once and read back, so the checks
-    scan stored tables instead of recomputing the chain per check."""
+    """The checked tables of one refresh. The layers stay lazy: all 29 checks run as one
+    query, in which Spark reuses each layer's shuffles across the checks that read it;
+    only the incremental sensor fact is stored, as its step updates a stored state."""
     return {
-        "staged_detections": p.publish(p.staged_detections, "staged_detections"),
-        "staged_telemetry": p.publish(p.staged_telemetry, "staged_telemetry"),
-        "clean_detections": p.publish(p.clean_detections, "clean_detections"),
-        "clean_telemetry": p.publish(p.clean_telemetry, "clean_telemetry"),
-        "detection_fact": p.publish(p.detection_fact, "detection_fact"),
+        "staged_detections": p.staged_detections,
+        "staged_telemetry": p.staged_telemetry,
+        "clean_detections": p.clean_detections,
+        "clean_telemetry": p.clean_telemetry,
+        "detection_fact": p.detection_fact,
         "sensor_fact": p.sensor_fact_incremental(),
-        "daily_alerts": p.publish(p.alerts(as_of), "daily_alerts"),
+        "daily_alerts": p.alerts(as_of),
     }
 
 
