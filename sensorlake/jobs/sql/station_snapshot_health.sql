@@ -32,6 +32,6 @@ SELECT station_id, folder, database, count(*) AS files,
        count(*) FILTER (WHERE reason = 'empty') AS empty_files,
        count(*) FILTER (WHERE reason = 'truncated') AS truncated_files,
        count(*) FILTER (WHERE reason = 'not_a_database') AS corrupt_files,
-       max(modificationTime) FILTER (WHERE reason = 'checked') AS newest_usable_at,
+       timezone('UTC', max(modificationTime) FILTER (WHERE reason = 'checked')) AS newest_usable_at,
        min(age_seconds) FILTER (WHERE reason = 'checked') AS newest_usable_age_seconds
 FROM g GROUP BY 1, 2, 3
