@@ -21,9 +21,22 @@ SQLITE_MAGIC_HEX = "53514C69746520666F726D6174203300"  # "SQLite format 3\0"
 
 
 def list_landed_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Listing of landed files in the shape of `schemas.SNAPSHOT_FILES` (header bytes only)."""
-    files = spark.read.format("binaryFile").load(pattern)
-    return files.select("path", "modificationTime", "length", F.substring("content", 1, 100).alias("content"))
+    """Listing of landed files in the shape of `schemas.SNAPSHOT_FILES` (header bytes only).
+
+    Names, times and sizes come from the filesystem listing (metadata only), because the
+    `binaryFile` source leaves out zero-length files, which must be reported as empty;
+    the header bytes come from `binaryFile`, read by the executors."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    glob = jvm.org.apache.hadoop.fs.Path(pattern)
+    statuses = glob.getFileSystem(conf).globStatus(glob) or []
+    rows = [(str(st.getPath().toString()), dt.datetime.fromtimestamp(st.getModificationTime() / 1000, dt.timezone.utc),
+             int(st.getLen())) for st in statuses if st.isFile()]
+    listing = spark.createDataFrame(rows, "path string, modificationTime timestamp, length bigint")
+    heads = spark.read.format("binaryFile").load(pattern).select(
+        "path", F.substring("content", 1, 100).alias("content"))
+    return listing.join(heads, "path", "left").select(
+        "path", "modificationTime", "length", F.coalesce("content", F.lit(b"")).alias("content"))
 
 
 def snapshot_manifest(files: DataFrame, as_of: dt.datetime = settings.DEFAULT_AS_OF,

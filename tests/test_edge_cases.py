@@ -392,3 +392,28 @@ def test_materialize_view_and_table(spark, tmp_path):
     df = spark.createDataFrame([(1, "a")], "k long, v string")
     assert materialize(df, "tmp_materialized").count() == 1
     assert materialize(df, "t", "table", str(tmp_path / "t")).collect()[0]["v"] == "a"
+
+
+def test_landed_file_listing(spark, tmp_path):
+    # Made-up landed files for the test: one database header, one empty file.
+    folder = tmp_path / "landing" / "station-000007" / "sync" / "detections"
+    folder.mkdir(parents=True)
+    (folder / "a.db").write_bytes(_header(pages=2) + bytes(2 * 4096 - 100))
+    (folder / "b.db").write_bytes(b"")
+    files = snapshots.list_landed_files(spark, str(tmp_path / "landing") + "/*/*/*/*.db")
+    got = {r["path"].rsplit("/", 1)[1]: (r["station_id"], r["reason"]) for r in snapshots.validate_snapshots(files).collect()}
+    assert got == {"a.db": (7, "ok"), "b.db": (7, "empty")}
+    ages = snapshots.snapshot_manifest(files, dt.datetime.now(dt.timezone.utc)).collect()
+    assert all(not r["stale"] for r in ages)
+
+
+def test_csv_and_table_scans(spark, tmp_path):
+    from sensorlake.sources.tables import scan_csv, scan_table
+    from sensorlake.sources.writers import write_and_read
+
+    lookup = spark.createDataFrame([("a b", "A, with comma"), ("c d", 'Quote "q"')], schemas.NAME_LOOKUP)
+    lookup.write.option("header", True).csv(str(tmp_path / "csv"))
+    assert sorted(tuple(r) for r in scan_csv(spark, str(tmp_path / "csv"), schemas.NAME_LOOKUP).collect()) == \
+        sorted(tuple(r) for r in lookup.collect())
+    write_and_read(lookup, str(tmp_path / "t"))
+    assert scan_table(spark, str(tmp_path / "t")).count() == 2

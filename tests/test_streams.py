@@ -139,3 +139,30 @@ def test_sensor_fact_stream_matches_full_build(spark, sf0001):
     streamed_ids = {r[0] for r in streamed.select("detection_id").collect()}
     full_ids = {r[0] for r in full.select("detection_id").collect()}
     assert streamed_ids <= full_ids and len(streamed_ids) >= 0.95 * len(full_ids)
+
+
+def test_hourly_coverage_restart_between_landings(spark, sf0001, tmp_path):
+    from sensorlake.streaming import monitoring
+
+    raw = StationLake(spark, sf0001).raw("raw_telemetry")
+    # Landings in time order (within the two-day lateness), the second repeating rows
+    # of the first: a restart must neither lose nor double count.
+    t = F.to_timestamp("recorded_at")
+    cut = raw.select(F.percentile_approx(t.cast("long"), 0.5)).first()[0]
+    first, second = raw.filter(t.cast("long") < cut), raw.filter(t.cast("long") >= cut)
+    land = str(tmp_path / "landing")
+    table = PartitionedTable(spark, str(tmp_path / "coverage"), monitoring.COVERAGE_SCHEMA, F.to_date("window_start"))
+    first.write.parquet(f"{land}/part1")
+    readings = monitoring.read_telemetry_stream(spark, land + "/*", 1)
+    monitoring.start_hourly_coverage(spark, readings, table, str(tmp_path / "ckpt")).awaitTermination()
+    # Stopped; more readings land; the same checkpoint resumes without recounting.
+    second.write.parquet(f"{land}/part2")
+    first.filter(t.cast("long") >= cut - 86400).write.parquet(f"{land}/part3")
+    table = PartitionedTable(spark, str(tmp_path / "coverage"), monitoring.COVERAGE_SCHEMA, F.to_date("window_start"))
+    readings = monitoring.read_telemetry_stream(spark, land + "/*", 1)
+    monitoring.start_hourly_coverage(spark, readings, table, str(tmp_path / "ckpt")).awaitTermination()
+    expected = (raw.select("station_id", "recorded_at").distinct()
+                .withColumn("t", F.to_timestamp("recorded_at").cast("timestamp_ntz"))
+                .groupBy("station_id", F.date_trunc("hour", "t").cast("timestamp_ntz").alias("window_start"))
+                .agg(F.count(F.lit(1)).alias("readings")))
+    assert same_rows(table.read(), expected)
