@@ -102,3 +102,8 @@ def live_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     if row["detections"] == 0 or row["latest_detection"] is None or row["latest_reading_utc"] is None:
         raise EmptyStatsError("live stats need detections and readings")
     return spark.createDataFrame([row], stats.schema)
+
+
+def species_daily_trend(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Detections per species and local day with a trailing seven-day average, for trend lines."""
+    return reports.species_daily_trend(StationLake(spark, data_dir).detection_fact, days)

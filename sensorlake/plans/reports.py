@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake import settings
@@ -178,3 +178,20 @@ def station_first_sightings(fact: DataFrame) -> DataFrame:
         F.max("detected_at").alias("last_detected_at"),
         F.count(F.lit(1)).cast("bigint").alias("detections"),
     )
+
+
+def species_daily_trend(fact: DataFrame, days: int = 7) -> DataFrame:
+    """Detections per species and local date, with the mean over the trailing `days`
+    calendar days (the day itself included, days without detections counting as zero).
+
+    The fact is aggregated to (species, date) first, so the window runs over one row per
+    species and day (a species with many detections still has one row per day); the
+    trailing frame is a range over the day number, so missing days need no filler rows."""
+    daily = fact.groupBy(F.col("common_name").alias("species"), F.to_date("detected_at").alias("detection_date")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("detections"))
+    day_number = F.datediff(F.col("detection_date"), F.lit("1970-01-01").cast("date"))
+    w = Window.partitionBy("species").orderBy(day_number).rangeBetween(-(days - 1), 0)
+    return daily.select(
+        "species", "detection_date", "detections",
+        (F.sum("detections").over(w).cast("double") / F.lit(float(days))).alias(f"trailing_{days}d_avg"),
+    )
