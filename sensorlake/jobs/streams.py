@@ -38,9 +38,9 @@ def stream_snapshot_sync(spark: SparkSession, data_dir: str, run_dir: str | None
     detections table lands as the one snapshot, on top of the given bronze table."""
     p = StationLake(spark, data_dir)
     run = run_dir or new_run_dir(spark, "stream_snapshot_sync")
-    state = BatchTable(spark, f"{run}/bronze_detections", schemas.DETECTIONS)
-    if not state.exists():
-        state.seed(p.raw("bronze_detections"))
+    state = stream_sync.bronze_state_table(spark, f"{run}/bronze_detections", schemas.DETECTIONS)
+    if state.version == 0:
+        state.overwrite(p.raw("bronze_detections"))
     landing = f"{run}/landing"
     stream_sync.land_snapshot(p.raw("detections"), landing, 1)
     _run(stream_sync.start_snapshot_sync(spark, landing, state, layers.DETECTION_KEY, f"{run}/_checkpoint",

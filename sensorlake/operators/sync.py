@@ -176,3 +176,48 @@ def incremental_upsert(previous: DataFrame, batch: DataFrame, key: str) -> DataF
     keys = batch.select(key).distinct()
     kept = previous.join(keys, on=key, how="left_anti")
     return kept.unionByName(batch.select(*previous.columns))
+
+
+def snapshot_merge_into(source: DataFrame, state, keys: list[str], order_by: list[str] | None = None,
+                        min_ratio: float = settings.GUARD_MIN_RATIO, batch_id: int | None = None) -> dict:
+    """Merge a full snapshot into a keyed table stored as a `PartitionedTable`, rewriting
+    only the partitions that change.
+
+    The new state is the deduplicated snapshot, so a partition changes only if it holds a
+    key that is inserted, updated or deleted, on the snapshot side (its new partition) or
+    the table side (its old one). One aggregate over the diff gives the counts, the guard
+    and the set of such partitions (bounded by the number of partition values); those
+    partitions are rewritten from the snapshot and every other one is kept by reference.
+    An unchanged snapshot writes nothing. Returns the merge counts; raises
+    `SnapshotRefused` before writing when the guard fails."""
+    not_null = F.lit(True)
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    deduped = dedup_by_key(source.filter(not_null), keys, order_by)
+    target = state.read()
+    diff = snapshot_diff(deduped, target, keys)
+    s_part = deduped.select(*keys, state.partition_expr.alias("_ps"))
+    t_part = target.select(*keys, state.partition_expr.alias("_pt"))
+    changed = diff.join(s_part, keys, "left").join(t_part, keys, "left")
+    moving = F.col("change") != "unchanged"
+    row = changed.agg(
+        F.count_if(F.col("change") != "delete").cast("bigint").alias("source_rows"),
+        F.count_if(F.col("change") != "insert").cast("bigint").alias("rows_before"),
+        F.count_if(F.col("change") == "insert").cast("bigint").alias("inserted"),
+        F.count_if(F.col("change") == "update").cast("bigint").alias("updated"),
+        F.count_if(F.col("change") == "delete").cast("bigint").alias("deleted"),
+        F.collect_set(F.when(moving, F.col("_ps"))).alias("_new_parts"),
+        F.collect_set(F.when(moving, F.col("_pt"))).alias("_old_parts"),
+    ).first()
+    stats = {k: int(row[k]) for k in ("source_rows", "rows_before", "inserted", "updated", "deleted")}
+    if not guard_passes(stats["source_rows"], stats["rows_before"], min_ratio):
+        raise SnapshotRefused(
+            f"snapshot refused: {stats['source_rows']} distinct keys against {stats['rows_before']} target rows")
+    touched = sorted(set(row["_new_parts"]) | set(row["_old_parts"]))
+    if touched:
+        rows = deduped.filter(state.partition_expr.isin(touched))
+        state.replace(rows, touched, batch_id)
+    elif batch_id is not None:
+        state.mark_batch(batch_id)
+    stats["partitions_rewritten"] = len(touched)
+    return stats

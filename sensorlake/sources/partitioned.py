@@ -12,11 +12,14 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlake.sources.writers import list_dirs, read_text_file, write_text_file
 
 _MANIFEST = "_manifest.json"
+# Partition value of rows whose partition expression is NULL.
+NULL_PARTITION = "__none__"
 
 
 def _balanced(rows: DataFrame) -> DataFrame:
@@ -31,7 +34,7 @@ class PartitionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-        self.partition_expr = partition_expr
+        self.partition_expr = F.coalesce(partition_expr.cast("string"), F.lit(NULL_PARTITION))
         self.parts: dict[str, str] = {}
         self.version = 0
         self.batch = -1
@@ -59,7 +62,7 @@ class PartitionedTable:
         them); a listed partition without rows disappears from the table."""
         self.version += 1
         folder = f"{self.root}/v{self.version:06d}"
-        part = self.partition_expr.cast("string")
+        part = self.partition_expr
         _balanced(rows.select(*[f.name for f in self.schema.fields], part.alias("_part"))).write.mode(
             "errorifexists").partitionBy("_part").parquet(folder)
         written = {d.split("=", 1)[1] for d in list_dirs(self.spark, folder) if d.startswith("_part=")}
@@ -77,7 +80,7 @@ class PartitionedTable:
         """Make `rows` the whole table (every partition written in one job)."""
         self.version += 1
         folder = f"{self.root}/v{self.version:06d}"
-        part = self.partition_expr.cast("string")
+        part = self.partition_expr
         _balanced(rows.select(*[f.name for f in self.schema.fields], part.alias("_part"))).write.mode(
             "errorifexists").partitionBy("_part").parquet(folder)
         self.parts = {d.split("=", 1)[1]: f"{folder}/{d}" for d in list_dirs(self.spark, folder)
@@ -97,7 +100,7 @@ class PartitionedTable:
         rewriting only the touched partitions: those of the new rows, plus those holding
         earlier rows of the same keys (found by a key-only scan, skipped when keys never
         change partition and nothing is removed)."""
-        part = self.partition_expr.cast("string")
+        part = self.partition_expr
         touched = {r[0] for r in changes.select(part.alias("_p")).distinct().collect()}
         key_rows = changes.select(*keys)
         if removed is not None:

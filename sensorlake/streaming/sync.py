@@ -15,9 +15,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators.sync import SnapshotRefused, snapshot_merge
+from sensorlake.operators.sync import SnapshotRefused, snapshot_merge_into
+from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.sources.writers import write_text_file
-from sensorlake.streaming.state import BatchTable
 
 MARKER_SCHEMA = "seq long, snapshot string"
 STATS_SCHEMA = "seq long, snapshot string, status string, source_rows long, rows_before long, " \
@@ -34,7 +34,12 @@ def land_snapshot(df: DataFrame, landing_dir: str, seq: int) -> str:
     return path
 
 
-def start_snapshot_sync(spark: SparkSession, landing_dir: str, state: BatchTable, keys: list[str],
+def bronze_state_table(spark: SparkSession, root: str, schema, time_column: str = "detected_at") -> PartitionedTable:
+    """A keyed bronze table stored by UTC date of its epoch-seconds time column."""
+    return PartitionedTable(spark, root, schema, F.to_date(F.timestamp_seconds(time_column)))
+
+
+def start_snapshot_sync(spark: SparkSession, landing_dir: str, state: PartitionedTable, keys: list[str],
                         checkpoint: str, stats_dir: str, snapshot_schema, order_by: list[str] | None = None,
                         available_now: bool = True):
     """Start the stream that applies landed snapshots to `state`; returns the query."""
@@ -44,30 +49,21 @@ def start_snapshot_sync(spark: SparkSession, landing_dir: str, state: BatchTable
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= state.last_batch():
+        if batch_id <= state.batch:
             return
         # One marker per snapshot: a handful of rows per micro-batch.
         landed = sorted((r["seq"], r["snapshot"]) for r in batch.collect())
-        current = state.read()
-        applied_any = False
         report = []
         for seq, path in landed:
             snap = spark.read.schema(snapshot_schema).parquet(path)
             try:
-                result = snapshot_merge(snap, current, keys, order_by)
+                st = snapshot_merge_into(snap, state, keys, order_by)
             except SnapshotRefused:
                 report.append((seq, path, "refused", None, None, None, None, None))
                 continue
-            st = result.stats
             report.append((seq, path, "applied", st["source_rows"], st["rows_before"], st["inserted"],
                            st["updated"], st["deleted"]))
-            if result.changed:
-                current = result.state
-                applied_any = True
-        if applied_any:
-            state.publish(current, batch_id)
-        else:
-            state.advance(batch_id)
+        state.mark_batch(batch_id)
         spark.createDataFrame(report, STATS_SCHEMA).write.mode("overwrite").parquet(
             f"{stats_dir.rstrip('/')}/batch-{batch_id:010d}")
 

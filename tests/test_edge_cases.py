@@ -417,3 +417,23 @@ def test_csv_and_table_scans(spark, tmp_path):
         sorted(tuple(r) for r in lookup.collect())
     write_and_read(lookup, str(tmp_path / "t"))
     assert scan_table(spark, str(tmp_path / "t")).count() == 2
+
+
+def test_partitioned_merge_rewrites_only_changed_dates(spark, tmp_path):
+    from sensorlake.streaming.sync import bronze_state_table
+
+    day = 86400
+    base = 1788000000
+    rows = [(i, 1, base + (i % 3) * day, 0.5, 1.0, 2.0, None, 10, 0, 1) for i in range(1, 31)]
+    rows.append((99, 1, None, 0.5, 1.0, 2.0, None, 10, 0, 1))   # no time: its own partition
+    state = bronze_state_table(spark, str(tmp_path / "bronze"), schemas.DETECTIONS)
+    state.overwrite(_det(spark, rows))
+    changed = [r if r[0] != 4 else (4, 2) + r[2:] for r in rows]            # one update on one date
+    stats = sync.snapshot_merge_into(_det(spark, changed), state, ["id"])
+    assert (stats["updated"], stats["partitions_rewritten"]) == (1, 1)
+    version = state.version
+    again = sync.snapshot_merge_into(_det(spark, changed), state, ["id"])
+    assert again["partitions_rewritten"] == 0 and state.version == version
+    got = sorted(tuple(r) for r in state.read().collect())
+    assert got == sorted(tuple(r) for r in _det(spark, changed).collect())
+    assert any(r[0] == 99 for r in got)

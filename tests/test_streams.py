@@ -27,14 +27,15 @@ def test_snapshot_sync_stream_equals_batch_and_restarts_cleanly(spark, sf0001):
     run = tempfile.mkdtemp(prefix="stream-sync-")
     first = streams.stream_snapshot_sync(spark, sf0001, run_dir=run)
     assert same_rows(first, bronze.detections_snapshot_sync(spark, sf0001))
-    table = BatchTable(spark, f"{run}/bronze_detections", schemas.DETECTIONS)
-    applied = table.last_batch()
+    from sensorlake.streaming import sync as stream_sync
+    table = stream_sync.bronze_state_table(spark, f"{run}/bronze_detections", schemas.DETECTIONS)
+    applied = table.batch
     # Same landing folder and checkpoint again: the landed snapshot is not applied twice.
     from sensorlake.streaming import sync as stream_sync
     q = stream_sync.start_snapshot_sync(spark, f"{run}/landing", table, ["id"], f"{run}/_checkpoint",
                                         f"{run}/merge_reports", schemas.DETECTIONS)
     q.awaitTermination()
-    assert table.last_batch() == applied
+    assert table.batch == applied
     assert same_rows(table.read(), first)
     reports = stream_sync.merge_reports(spark, f"{run}/merge_reports").collect()
     assert [r["status"] for r in reports] == ["applied"]
@@ -47,10 +48,12 @@ def test_second_snapshot_applies_on_top(spark, sf0001):
     p = StationLake(spark, sf0001)
     smaller = p.raw("detections").filter(F.col("id") % 50 != 0)
     stream_sync.land_snapshot(smaller, f"{run}/landing", 2)
-    table = BatchTable(spark, f"{run}/bronze_detections", schemas.DETECTIONS)
+    table = stream_sync.bronze_state_table(spark, f"{run}/bronze_detections", schemas.DETECTIONS)
+    version = table.version
     stream_sync.start_snapshot_sync(spark, f"{run}/landing", table, ["id"], f"{run}/_checkpoint",
                                     f"{run}/merge_reports", schemas.DETECTIONS).awaitTermination()
     assert same_rows(table.read(), dedup_by_key(smaller, ["id"]))
+    assert table.version == version + 1
 
 
 def test_detection_fact_stream_equals_batch(spark, sf0001):
