@@ -437,3 +437,19 @@ def test_partitioned_merge_rewrites_only_changed_dates(spark, tmp_path):
     got = sorted(tuple(r) for r in state.read().collect())
     assert got == sorted(tuple(r) for r in _det(spark, changed).collect())
     assert any(r[0] == 99 for r in got)
+
+
+def test_parquet_export_replaces_earlier_export(spark, tmp_path):
+    from sensorlake.sources.writers import export_parquet
+
+    target = str(tmp_path / "export")
+    first = _fact(spark, [(1, T(2026, 9, 1, 8), "a b", "A", 0.9), (2, T(2026, 9, 2, 8), "a b", "A", 0.9)])
+    export_parquet(first.withColumn("detection_date", F.to_date("detected_at")), target, partition_by=["detection_date"])
+    second = _fact(spark, [(3, T(2026, 9, 3, 8), "a b", "A", 0.9)])
+    back = export_parquet(second.withColumn("detection_date", F.to_date("detected_at")), target,
+                          partition_by=["detection_date"])
+    assert [r["detection_id"] for r in back.collect()] == [3]
+
+
+def test_session_zone_check(spark):
+    assert quality.check_session_utc(spark).count() == 0
