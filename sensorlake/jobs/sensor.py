@@ -9,6 +9,7 @@ from sensorlake import schemas, settings
 from sensorlake.functions.formatting import crc32_text, double_text, timestamp_text
 from sensorlake.operators.joins import band_join, nearest_join
 from sensorlake.operators.quality import enforce_contract
+from sensorlake.operators.rows import side_by_side
 from sensorlake.plans.lake import StationLake
 from sensorlake.plans.sensor import (
     SENSOR_COLUMNS,
@@ -97,7 +98,7 @@ def sensor_fact_rerun_check(spark: SparkSession, data_dir: str) -> DataFrame:
     second = p.sensor_fact_incremental(state)
     a = fingerprint(first).select(F.col("n").alias("n_first"), F.col("chk").alias("chk_first"))
     b = fingerprint(second).select(F.col("n").alias("n_second"), F.col("chk").alias("chk_second"))
-    return a.crossJoin(b).withColumn(
+    return side_by_side(a, b).withColumn(
         "same", (F.col("n_first") == F.col("n_second")) & (F.col("chk_first") == F.col("chk_second")))
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import settings
 from sensorlake.functions.time import micros
+from sensorlake.operators.rows import side_by_side
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = settings.BROADCAST_MAX_ROWS) -> DataFrame:
@@ -39,10 +40,7 @@ def bounded_broadcasts(frames: list[DataFrame], max_rows: int = settings.BROADCA
     if not frames:
         return []
     checks = [f.limit(max_rows + 1).agg(F.count(F.lit(1)).alias(f"n{i}")) for i, f in enumerate(frames)]
-    joined = checks[0]
-    for c in checks[1:]:
-        joined = joined.crossJoin(c)
-    row = joined.first()
+    row = side_by_side(*checks).first()
     return [F.broadcast(f) if row[f"n{i}"] <= max_rows else f for i, f in enumerate(frames)]
 
 

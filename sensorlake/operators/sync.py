@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake import settings
+from sensorlake.operators.rows import side_by_side
 
 
 class SnapshotRefused(RuntimeError):
@@ -57,8 +58,8 @@ def guard_frame(source: DataFrame, target: DataFrame, keys: list[str],
                 min_ratio: float = settings.GUARD_MIN_RATIO) -> DataFrame:
     """One-row guard verdict: distinct non-NULL source keys against the target's row count.
 
-    Both counts are global aggregates with partial aggregation, joined as two one-row
-    frames, so the verdict is a single job whose shuffle carries only partial counts.
+    Both counts are global aggregates with partial aggregation, put side by side as two
+    one-row frames, so the verdict is a single job whose shuffle carries only partial counts.
     """
     not_null = F.lit(True)
     for k in keys:
@@ -66,7 +67,7 @@ def guard_frame(source: DataFrame, target: DataFrame, keys: list[str],
     distinct_keys = source.filter(not_null).select(*keys).distinct()
     s = distinct_keys.agg(F.count(F.lit(1)).alias("source_rows"))
     t = target.agg(F.count(F.lit(1)).alias("target_rows"))
-    return s.crossJoin(t).select(
+    return side_by_side(s, t).select(
         "source_rows",
         "target_rows",
         ((F.col("source_rows") > 0) & (F.col("source_rows") >= F.lit(min_ratio) * F.col("target_rows"))).alias("passed"),

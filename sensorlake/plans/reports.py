@@ -14,6 +14,7 @@ from sensorlake import settings
 from sensorlake.functions.formatting import headline_time, log_time
 from sensorlake.functions.text import contains_ignore_case
 from sensorlake.operators.ranking import global_positions, top_k
+from sensorlake.operators.rows import side_by_side
 
 
 def date_range_filter(df: DataFrame, start: dt.date | str | None = None, end: dt.date | str | None = None,
@@ -169,7 +170,7 @@ def live_stats(fact: DataFrame, telemetry: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("telemetry_readings"),
         F.max("recorded_at_utc").alias("latest_reading_utc"),
     )
-    return d.crossJoin(t)
+    return side_by_side(d, t)
 
 
 def station_first_sightings(fact: DataFrame) -> DataFrame:
