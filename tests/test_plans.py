@@ -52,3 +52,26 @@ def test_nearest_join_equals_brute_force(spark, lefts, rights):
                  if rs == s and abs(rt - t) <= dt.timedelta(minutes=15)]
         want[i] = (min(cands)[1], min(cands)[2]) if cands else (None, None)
     assert got == want
+
+
+def _batch_jobs():
+    import importlib
+    import inspect
+
+    out = []
+    for m in ["bronze", "layers", "sensor", "dashboard", "metrics", "quality", "telemetry", "snapshots"]:
+        mod = importlib.import_module(f"sensorlake.jobs.{m}")
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            if fn.__module__ == mod.__name__ and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]:
+                if name != "sensor_fact_daily_replay":
+                    out.append((name, fn))
+    return out
+
+
+def test_no_job_plans_a_nested_loop_or_cartesian_join(spark, sf0001):
+    bad = []
+    for name, fn in _batch_jobs():
+        plan = plan_text(fn(spark, sf0001))
+        if "NestedLoopJoin" in plan or "CartesianProduct" in plan:
+            bad.append(name)
+    assert bad == []
