@@ -7,6 +7,7 @@ folder (`spark.checkpoint.dir`), or under `sensorlake.lake.dir` when that is set
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -41,8 +42,8 @@ def ship_package(spark: SparkSession) -> None:
     """Add this package to the executors' Python path, once per application.
 
     Python code that runs in tasks (the SQLite data source, pandas functions) is
-    unpickled on the executors and needs the package there; a zip of its modules is
-    distributed with `addPyFile`."""
+    unpickled on the executors and needs the package there. A zip of its modules is
+    built in memory, written into the shared lake folder and added with `addPyFile`."""
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
@@ -50,15 +51,22 @@ def ship_package(spark: SparkSession) -> None:
 
     pkg = os.path.dirname(os.path.abspath(sensorlake.__file__))
     root = os.path.dirname(pkg)
-    fd, path = tempfile.mkstemp(prefix="sensorlake-", suffix=".zip")
-    os.close(fd)
-    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as z:
         for dirpath, _, files in os.walk(pkg):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(dirpath, name)
                     z.write(full, os.path.relpath(full, root))
-    sc.addPyFile(path)
+    target = _join(lake_dir(spark), "_code", f"sensorlake-{uuid.uuid4().hex}.zip")
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
 
 
