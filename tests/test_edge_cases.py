@@ -453,3 +453,27 @@ def test_parquet_export_replaces_earlier_export(spark, tmp_path):
 
 def test_session_zone_check(spark):
     assert quality.check_session_utc(spark).count() == 0
+
+
+def test_trailing_average_counts_missing_days_as_zero(spark):
+    rows = [(1, T(2026, 9, 1, 8), "a b", "A", 0.9), (2, T(2026, 9, 1, 9), "a b", "A", 0.9),
+            (3, T(2026, 9, 2, 8), "a b", "A", 0.9), (4, T(2026, 9, 9, 8), "a b", "A", 0.9),
+            (5, T(2026, 9, 3, 8), "c d", None, 0.9)]
+    got = {(r["species"], r["detection_date"].day): (r["detections"], r["trailing_7d_avg"])
+           for r in reports.species_daily_trend(_fact(spark, rows)).collect()}
+    assert got[("A", 1)] == (2, 2 / 7) and got[("A", 2)] == (1, 3 / 7)
+    assert got[("A", 9)] == (1, 1 / 7)           # days 3..9 hold only day 9's row
+    assert got[(None, 3)] == (1, 1 / 7)
+
+
+def test_partitioned_table_reopens_from_manifest(spark, tmp_path):
+    from sensorlake.sources.partitioned import PartitionedTable
+
+    root = str(tmp_path / "t")
+    table = PartitionedTable(spark, root, "k long, d date", F.col("d"))
+    table.overwrite(spark.createDataFrame([(1, dt.date(2026, 9, 1)), (2, dt.date(2026, 9, 2)), (3, None)], "k long, d date"))
+    table.upsert(spark.createDataFrame([(2, dt.date(2026, 9, 3))], "k long, d date"), ["k"], batch=4)
+    again = PartitionedTable(spark, root, "k long, d date", F.col("d"))
+    assert again.batch == 4 and again.version == table.version
+    assert sorted((r["k"], r["d"]) for r in again.read().collect()) == [
+        (1, dt.date(2026, 9, 1)), (2, dt.date(2026, 9, 3)), (3, None)]
