@@ -78,6 +78,25 @@ def detections_snapshot_sync(spark: SparkSession, data_dir: str, table_dir: str
     return state
 
 
+def sync_snapshot_into(spark: SparkSession, source: DataFrame, initial_target: DataFrame, table_root: str,
+                       keys: list[str], time_column: str = "detected_at") -> dict:
+    """Scheduled sync into a bronze table kept by UTC date at `table_root`.
+
+    The first run stores `initial_target` (for example the flat bronze table of an
+    earlier system) partitioned by date; every run then merges the snapshot with the
+    guard and rewrites only the dates that hold inserted, updated or deleted keys, so a
+    run that changes five rows writes about five rows' dates, not the table. Returns the
+    merge counts (plus how many dates were rewritten)."""
+    from sensorlake.streaming.sync import bronze_state_table
+
+    state = bronze_state_table(spark, table_root, initial_target.schema, time_column)
+    if state.version == 0:
+        state.overwrite(initial_target)
+    stats = sync.snapshot_merge_into(source, state, keys)
+    _log.info("sync %s: %s", table_root, stats)
+    return stats
+
+
 def detections_snapshot_sync_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merge counts of the detection sync (the report the sync prints)."""
     p = StationLake(spark, data_dir)

@@ -477,3 +477,20 @@ def test_partitioned_table_reopens_from_manifest(spark, tmp_path):
     assert again.batch == 4 and again.version == table.version
     assert sorted((r["k"], r["d"]) for r in again.read().collect()) == [
         (1, dt.date(2026, 9, 1)), (2, dt.date(2026, 9, 3)), (3, None)]
+
+
+def test_scheduled_sync_into_partitioned_bronze(spark, tmp_path):
+    from sensorlake.jobs.bronze import sync_snapshot_into
+    from sensorlake.streaming.sync import bronze_state_table
+
+    day = 86400
+    target = _det(spark, [(i, 1, 1788000000 + (i % 4) * day, 0.5, 1.0, 2.0, None, 10, 0, 1) for i in range(1, 41)])
+    snapshot = target.filter("id != 7").unionByName(_det(spark, [(50, 1, 1788000000 + 3 * day, 0.5, 1.0, 2.0, None,
+                                                                   10, 0, 1)]))
+    root = str(tmp_path / "bronze")
+    stats = sync_snapshot_into(spark, snapshot, target, root, ["id"])
+    assert (stats["inserted"], stats["updated"], stats["deleted"], stats["partitions_rewritten"]) == (1, 0, 1, 1)
+    again = sync_snapshot_into(spark, snapshot, target, root, ["id"])
+    assert (again["inserted"], again["deleted"], again["partitions_rewritten"]) == (0, 0, 0)
+    state = bronze_state_table(spark, root, schemas.DETECTIONS)
+    assert sorted(r["id"] for r in state.read().collect()) == sorted(r["id"] for r in snapshot.collect())
