@@ -3,11 +3,14 @@ operator, with its production parameters, to the whole table."""
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import decontaminate, mixing, quality, sharding, simhash
-from sensorlake.session import configure
+from sensorlake.llm import decontaminate, lines, mixing, quality, sharding, simhash, substrings, tokens, urls, warc
+from sensorlake.session import configure, new_run_dir
 from sensorlake.sources.tables import table_path
 
 
@@ -47,3 +50,38 @@ def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of each document, now and with one shard more."""
     found = sharding.shard_index(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages as WARC files and list the records that read back."""
+    pages = read_table(spark, data_dir, "pages")
+    folder = new_run_dir(spark, "warc")
+    warc.archive_pages(pages, folder)
+    return warc.read_pages(spark, folder, payload=False).drop("payload", "url")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages the host rules and the URL vocabulary let in."""
+    return urls.judge_urls(read_table(spark, data_dir, "pages"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as token files and index what reads back.
+
+    The folder of tokenizers is named by the environment variable TOKENIZER_DIR."""
+    definition = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+    docs = read_table(spark, data_dir, "documents")
+    folder = new_run_dir(spark, "tokens")
+    tokens.write_tokens(docs, folder, definition)
+    return tokens.token_index(spark, folder)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages that occur more than once."""
+    found = substrings.remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents without the lines that many sources share."""
+    return lines.remove_boilerplate(read_table(spark, data_dir, "documents"))
