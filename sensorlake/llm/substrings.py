@@ -21,13 +21,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.words import bytes_of_words
+from sensorlake.llm.words import bytes_of_words, text_slices
 
 WINDOW_WORDS = 35
 SKETCH_BITS = 28  # each of the two rows has 2 ** SKETCH_BITS cells
 SKETCH_ROWS = 2
 PIECE_BITS = 22  # cells that are merged in one piece
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 18
 
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -84,7 +84,7 @@ def repeat_sketch(texts: DataFrame, width: int, bits: int = SKETCH_BITS) -> dict
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1).compress
-        for batch in batches:
+        for batch in text_slices(batches, 1):
             hashes = window_hashes(batch.column(1).to_pylist(), width)[0]
             out = []
             for row in range(SKETCH_ROWS):
@@ -147,15 +147,15 @@ def _unpacked(name: str, sketch: Broadcast, bits: int) -> np.ndarray:
 def repeated_spans(texts: DataFrame, width: int, bits: int = SKETCH_BITS) -> DataFrame:
     """Columns row_key, first and end: spans of words that windows with an equal elsewhere cover.
 
-    `texts` has row_key, a long that stands for the row, and text as binary. Each batch sends one
-    row for a window that it has several times, so a passage that fills the corpus gives at most
-    one row per batch."""
+    `texts` has row_key, a long that stands for the row, and text as binary. Each slice of a few
+    megabytes sends one row for a window that it has several times, so a passage that fills the
+    corpus gives at most one row per slice."""
     sketch = texts.sparkSession.sparkContext.broadcast(repeat_sketch(texts, width, bits))
     name = uuid.uuid4().hex
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         twice = _unpacked(name, sketch, bits)
-        for batch in batches:
+        for batch in text_slices(batches, 1):
             hashes, text, first = window_hashes(batch.column(1).to_pylist(), width)
             maybe = np.ones(len(hashes), bool)
             for row in range(SKETCH_ROWS):

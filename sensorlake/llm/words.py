@@ -5,9 +5,15 @@ has no words."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SLICE_BYTES = 4 << 20
 SPACES = r"[\x20\x09-\x0D]+"
 
 
@@ -63,3 +69,15 @@ def _side_by_side(left: str, right: str, offset: int) -> Column:
 def bytes_of_words(text: bytes | None) -> list[bytes]:
     """The words of a UTF-8 text; `bytes.split` parts at exactly the same characters."""
     return text.split() if text else []
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], column: int, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that a slice has at most `most` bytes of text, or one row."""
+    for batch in batches:
+        ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), np.int64))
+        at = 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            upto = max(at + 1, int(np.searchsorted(ends, before + most, "right")))
+            yield batch.slice(at, upto - at)
+            at = upto
