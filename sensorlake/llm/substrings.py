@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from sensorlake.llm.words import bytes_of_words, text_slices
 
 WINDOW_WORDS = 35
-SKETCH_BITS = 28  # each of the two rows has 2 ** SKETCH_BITS cells
+SKETCH_BITS = 29  # each of the two rows has 2 ** SKETCH_BITS cells
 SKETCH_ROWS = 2
 PIECE_BITS = 22  # cells that are merged in one piece
 KNOWN_WORDS = 1 << 18
+COUNTED_AT_ONCE = 1 << 22
 
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -83,20 +84,31 @@ def repeat_sketch(texts: DataFrame, width: int, bits: int = SKETCH_BITS) -> dict
     piece_bits = min(PIECE_BITS, bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = zstandard.ZstdCompressor(level=1).compress
+        held, n = [], 0
         for batch in text_slices(batches, 1):
-            hashes = window_hashes(batch.column(1).to_pylist(), width)[0]
-            out = []
-            for row in range(SKETCH_ROWS):
-                cells = np.sort(_cells(hashes, row, bits))
-                cuts = np.searchsorted(cells, np.arange(0, (1 << bits) + 1, 1 << piece_bits, dtype=np.uint64))
-                for piece, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
-                    if a < b:
-                        inside = (cells[a:b] & np.uint64((1 << piece_bits) - 1)).astype(np.int64)
-                        out.append((row, piece, squeeze(np.diff(inside, prepend=0).astype("<u4").tobytes())))
-            columns = list(zip(*out)) if out else [(), (), ()]
-            types = [pa.int32(), pa.int32(), pa.binary()]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, types)), ["row", "piece", "cells"])
+            held.append(window_hashes(batch.column(1).to_pylist(), width)[0])
+            n += len(held[-1])
+            if n >= COUNTED_AT_ONCE:
+                yield pack(np.concatenate(held))
+                held, n = [], 0
+        if n:
+            yield pack(np.concatenate(held))
+
+    def pack(hashes: np.ndarray) -> pa.RecordBatch:
+        """The cells of these windows: per row and piece, the distances between the sorted cells,
+        their low bytes first, because those hardly compress and the others do."""
+        squeeze = zstandard.ZstdCompressor(level=1).compress
+        out = []
+        for row in range(SKETCH_ROWS):
+            cells = np.sort(_cells(hashes, row, bits))
+            cuts = np.searchsorted(cells, np.arange(0, (1 << bits) + 1, 1 << piece_bits, dtype=np.uint64))
+            for piece, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
+                if a < b:
+                    inside = (cells[a:b] & np.uint64((1 << piece_bits) - 1)).astype(np.int64)
+                    steps = np.diff(inside, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4)
+                    out.append((row, piece, squeeze(steps.T.tobytes())))
+        types = [pa.int32(), pa.int32(), pa.binary()]
+        return pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out), types)), ["row", "piece", "cells"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor().decompress
@@ -113,7 +125,8 @@ def repeat_sketch(texts: DataFrame, width: int, bits: int = SKETCH_BITS) -> dict
                     if now:
                         yield done()
                     now, counts = (row, piece), np.zeros(1 << piece_bits, np.uint8)
-                cells = np.cumsum(np.frombuffer(expand(cells), "<u4"), dtype=np.int64)
+                steps = np.ascontiguousarray(np.frombuffer(expand(cells), np.uint8).reshape(4, -1).T).view("<u4")
+                cells = np.cumsum(steps, dtype=np.int64)
                 again = cells[1:][cells[1:] == cells[:-1]]
                 counts[cells] = np.minimum(counts[cells] + 1, 2)
                 counts[again] = 2
@@ -198,18 +211,18 @@ def remove_repeats(docs: DataFrame, *, window_words: int = WINDOW_WORDS, sketch_
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     texts = docs.select(F.col("doc_id"), F.xxhash64("doc_id", "text").alias("row_key"), text.alias("text"))
     spans = repeated_spans(texts, window_words, sketch_bits).groupBy(F.col("row_key").alias("of_row")).agg(
-        F.collect_list(F.struct("first", "end")).alias("spans"))
-    spans = spans.select("of_row", F.col("spans.first").alias("firsts"), F.col("spans.end").alias("ends"))
+        F.collect_list(F.expr("shiftleft(bigint(first), 32) + end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, firsts, ends in zip(*(c.to_pylist() for c in batch.columns[1:])):
+            for text, spans in zip(batch.column(1).to_pylist(), batch.column(2)):
                 words = bytes_of_words(text)
-                if firsts:
+                if spans.is_valid:
+                    packed = np.asarray(spans.values)
                     change = np.zeros(len(words) + 1, np.int64)
-                    np.add.at(change, firsts, 1)
-                    np.subtract.at(change, ends, 1)
+                    np.add.at(change, packed >> 32, 1)
+                    np.subtract.at(change, packed & 0xFFFFFFFF, 1)
                     kept = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
                 else:
                     kept = words
@@ -219,6 +232,6 @@ def remove_repeats(docs: DataFrame, *, window_words: int = WINDOW_WORDS, sketch_
             yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["doc_id", "n_words", "n_removed", "text"])
 
     rows = texts.join(spans, F.col("row_key") == F.col("of_row"), "left")
-    rows = rows.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "firsts", "ends")
+    rows = rows.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "spans")
     cleaned = rows.mapInArrow(cut, "doc_id long, n_words long, n_removed long, text binary")
     return cleaned.withColumn("text", F.col("text").cast("string"))
