@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import settings
 
+_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -20,10 +21,13 @@ def epoch_seconds_to_utc(col: Column | str) -> Column:
 def iso_to_utc(col: Column | str) -> Column:
     """ISO-8601 text with an offset to a naive UTC timestamp, microseconds kept.
 
-    Parsing follows the session's ANSI setting: malformed text fails the job.
+    Text that is not such an instant, one without an offset included, fails the job whatever
+    the session's ANSI setting.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.to_timestamp(c).cast("timestamp_ntz")
+    wrong = F.raise_error(F.concat(F.lit("not an ISO-8601 time with an offset: "), c)).cast("timestamp")
+    instant = F.when(c.rlike(_ISO_INSTANT), F.try_to_timestamp(c))
+    return F.when(c.isNotNull(), F.coalesce(instant, wrong)).cast("timestamp_ntz")
 
 
 def to_local(col: Column | str, zone: str = settings.LOCAL_ZONE) -> Column:

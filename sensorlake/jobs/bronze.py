@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import sync
-from sensorlake.operators.joins import bounded_broadcast
 from sensorlake.plans import layers
 from sensorlake.plans.lake import StationLake
 from sensorlake.session import new_run_dir
@@ -179,7 +178,7 @@ def orphan_label_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     missing = bronze.filter(F.col("label_id").isNull()).select("id", "label_id", F.lit("missing_label_id").alias("reason"))
     unknown = (
         bronze.filter(F.col("label_id").isNotNull())
-        .join(bounded_broadcast(known), F.col("label_id") == F.col("_label_id"), "left_anti")
+        .join(known, F.col("label_id") == F.col("_label_id"), "left_anti")
         .select("id", "label_id", F.lit("unknown_label").alias("reason"))
     )
     return missing.unionByName(unknown)

@@ -1,6 +1,7 @@
 -- Shared layers (DuckDB): bronze state, staged, silver and gold tables, sensor fact.
 -- The raw tables are views named detections, bronze_detections, raw_telemetry,
--- species_labels, taxonomy_feed and species_common_names.
+-- species_labels, taxonomy_feed and species_common_names; the view fallback_names gives the name
+-- of each label that neither list knows (label_id, fallback_name).
 WITH
 bronze AS (
     SELECT * EXCLUDE (rn) FROM (
@@ -24,8 +25,7 @@ staged_named AS (
            make_timestamp(b.detected_at * 1000000) AS detected_at_utc,
            l.scientific_name AS scientific_name,
            coalesce(t.common_name, s.common_name,
-                    array_to_string(list_transform(string_split(replace(l.scientific_name, '_', ' '), ' '),
-                                                   lambda w: upper(w[1]) || lower(w[2:])), ' ')) AS common_name,
+                    f.fallback_name) AS common_name,
            b.confidence AS confidence_score, b.latitude, b.longitude, b.clip_name AS audio_clip_name,
            b.processing_time_ms, CAST(b.unlikely AS INTEGER) AS is_unlikely, b.station_id,
            CASE WHEN t.scientific_name IS NOT NULL THEN 'taxonomy'
@@ -33,6 +33,7 @@ staged_named AS (
                 WHEN l.scientific_name IS NOT NULL THEN 'fallback' ELSE 'none' END AS name_source
     FROM bronze b
     LEFT JOIN species_labels l ON b.label_id = l.id
+    LEFT JOIN fallback_names f ON b.label_id = f.label_id
     LEFT JOIN tax t ON lower(l.scientific_name) = t.scientific_name
     LEFT JOIN species_common_names s ON lower(l.scientific_name) = s.scientific_name
 ),

@@ -1,4 +1,4 @@
-"""Joins: size-checked broadcast of dimensions, and time range joins.
+"""Time range joins.
 
 Spark has no range or as-of join strategy; an inequality-only join condition plans a
 nested-loop join. The band join here turns the tolerance into an equi-join on
@@ -21,27 +21,6 @@ from pyspark.sql import functions as F
 
 from sensorlake import settings
 from sensorlake.functions.time import micros
-from sensorlake.operators.rows import side_by_side
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = settings.BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark `df` for broadcast only if it has at most `max_rows` rows.
-
-    The check reads at most `max_rows + 1` rows. Above the bound the frame is returned
-    unchanged and the planner picks a shuffled join (with AQE converting it at run time
-    if the real size turns out small).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def bounded_broadcasts(frames: list[DataFrame], max_rows: int = settings.BROADCAST_MAX_ROWS) -> list[DataFrame]:
-    """`bounded_broadcast` for several frames, with all row checks in one Spark job."""
-    if not frames:
-        return []
-    checks = [f.limit(max_rows + 1).agg(F.count(F.lit(1)).alias(f"n{i}")) for i, f in enumerate(frames)]
-    row = side_by_side(*checks).first()
-    return [F.broadcast(f) if row[f"n{i}"] <= max_rows else f for i, f in enumerate(frames)]
 
 
 def _tolerance_us(tolerance_minutes: float) -> int:
@@ -50,14 +29,15 @@ def _tolerance_us(tolerance_minutes: float) -> int:
 
 def _bucketed(left: DataFrame, right: DataFrame, left_ts: str, right_ts: str, tol_us: int,
               right_cols: list[str], by: list[str]):
+    width = max(1, tol_us)  # a tolerance of zero still needs buckets
     lt = "_lt_us"
     rt = "_rt_us"
-    l = left.withColumn(lt, micros(left_ts)).withColumn("_bucket", F.floor(F.col(lt) / F.lit(tol_us)))
+    l = left.withColumn(lt, micros(left_ts)).withColumn("_bucket", F.floor(F.col(lt) / F.lit(width)))
     r = (
         right.select(*[F.col(b).alias(f"_r_{b}") for b in by], F.col(right_ts).alias("_r_ts"),
                      *[F.col(c).alias(f"_r_{c}") for c in right_cols])
         .withColumn(rt, micros("_r_ts"))
-        .withColumn("_b0", F.floor(F.col(rt) / F.lit(tol_us)))
+        .withColumn("_b0", F.floor(F.col(rt) / F.lit(width)))
         .withColumn("_r_bucket", F.explode(F.array(F.col("_b0") - 1, F.col("_b0"), F.col("_b0") + 1)))
         .drop("_b0")
     )

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from sensorlake import settings
 from sensorlake.functions.text import lookup_key, strip_whitespace, title_case_name, trim_spaces
 from sensorlake.functions.time import epoch_seconds_to_utc, iso_to_utc, to_local, utc_date
-from sensorlake.operators.joins import bounded_broadcasts
 from sensorlake.operators.sync import dedup_by_key
 
 DETECTION_KEY = ["id"]
@@ -56,23 +55,19 @@ def telemetry_bronze(raw: DataFrame) -> DataFrame:
 
 def attach_labels(detections: DataFrame, labels: DataFrame, name: str = "_label_name") -> DataFrame:
     """Left join of the label list on `label_id = id`; an unknown label keeps a NULL name.
-    The label list is broadcast after a row check."""
-    (lab,) = bounded_broadcasts([labels.select(F.col("id").alias("_label_id"), F.col("scientific_name").alias(name))])
+    Spark broadcasts the label list while it is small."""
+    lab = labels.select(F.col("id").alias("_label_id"), F.col("scientific_name").alias(name))
     return detections.join(lab, detections["label_id"] == lab["_label_id"], "left")
 
 
 def lookup_cascade(df: DataFrame, key: Column, lookups: list[tuple[str, DataFrame]], fallback: Column,
                    out: str = "common_name") -> DataFrame:
     """First non-NULL value from a chain of (name, lookup) tables keyed on `key`, else
-    `fallback`. Each lookup has columns (scientific_name, common_name) and is broadcast
-    after a row check; a key repeated in a lookup repeats the row. Adds `_<name>_key`
+    `fallback`. Each lookup has columns (scientific_name, common_name); a key repeated in a lookup repeats the row. Adds `_<name>_key`
     columns telling which lookups matched."""
-    frames = bounded_broadcasts([
-        t.select(F.col("scientific_name").alias(f"_{n}_key"), F.col("common_name").alias(f"_{n}_name"))
-        for n, t in lookups
-    ])
     out_df = df.withColumn("_key", key)
-    for (n, _), t in zip(lookups, frames):
+    for n, lookup in lookups:
+        t = lookup.select(F.col("scientific_name").alias(f"_{n}_key"), F.col("common_name").alias(f"_{n}_name"))
         out_df = out_df.join(t, F.col("_key") == F.col(f"_{n}_key"), "left")
     value = F.coalesce(*[F.col(f"_{n}_name") for n, _ in lookups], fallback)
     return out_df.withColumn(out, value)

@@ -15,6 +15,9 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
+# Keeps the time zone that the session had before `configure` set it to UTC.
+CALLER_ZONE = "sensorlake.caller.timeZone"
+
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -27,6 +30,9 @@ _SESSION_SETTINGS = {
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the session to UTC, enable adaptive execution, make sure reliable checkpoints
     have a folder and that executors can import this package (idempotent)."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    if zone != "UTC" or spark.conf.get(CALLER_ZONE, None) is None:
+        spark.conf.set(CALLER_ZONE, zone)
     for key, value in _SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)

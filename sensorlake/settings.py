@@ -48,6 +48,3 @@ TOP_SPECIES_K = 15
 HEATMAP_K = 10
 NEW_ARRIVALS_K = 5
 DEFAULT_SEARCH_TERM = "warbler"
-
-# Dimension tables are broadcast only below this many rows.
-BROADCAST_MAX_ROWS = 2_000_000

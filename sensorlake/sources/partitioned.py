@@ -10,6 +10,7 @@ last micro-batch applied, so a replayed batch is recognised.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ class PartitionedTable:
         self.version = 0
         self.batch = -1
         text = read_text_file(spark, f"{self.root}/{_MANIFEST}")
-        if text:
+        if text is not None:
             body = json.loads(text)
             self.parts, self.version, self.batch = body["parts"], body["version"], body["batch"]
 
@@ -55,13 +56,13 @@ class PartitionedTable:
         return self.read([v for v in self.parts if v >= lowest])
 
     def newest_value(self) -> str | None:
-        return max(self.parts) if self.parts else None
+        return max((v for v in self.parts if v != NULL_PARTITION), default=None)
 
     def replace(self, rows: DataFrame, values: list[str], batch: int | None = None) -> None:
         """Replace the partitions `values` with `rows` (whose partition values must be among
         them); a listed partition without rows disappears from the table."""
         self.version += 1
-        folder = f"{self.root}/v{self.version:06d}"
+        folder = f"{self.root}/v{self.version:06d}-{uuid.uuid4().hex}"  # an attempt that stopped leaves its own
         part = self.partition_expr
         _balanced(rows.select(*[f.name for f in self.schema.fields], part.alias("_part"))).write.mode(
             "errorifexists").partitionBy("_part").parquet(folder)
@@ -79,7 +80,7 @@ class PartitionedTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole table (every partition written in one job)."""
         self.version += 1
-        folder = f"{self.root}/v{self.version:06d}"
+        folder = f"{self.root}/v{self.version:06d}-{uuid.uuid4().hex}"  # an attempt that stopped leaves its own
         part = self.partition_expr
         _balanced(rows.select(*[f.name for f in self.schema.fields], part.alias("_part"))).write.mode(
             "errorifexists").partitionBy("_part").parquet(folder)

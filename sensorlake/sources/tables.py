@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake import schemas
 from sensorlake.session import configure
+from sensorlake.sources.writers import current_version
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,5 +35,6 @@ def scan_csv(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def scan_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table published by `sources.writers` (Parquet folder)."""
-    return spark.read.parquet(path)
+    """Read a table that `sources.writers` wrote: the published version of a replaced table,
+    or a plain Parquet folder."""
+    return spark.read.parquet(current_version(spark, path) or path)

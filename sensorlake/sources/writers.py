@@ -34,13 +34,23 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the Hadoop filesystem of `path` (local or shared storage)."""
+    """Write a small text file through the Hadoop filesystem of `path` (local or shared storage).
+
+    The text goes to a new file, which then takes the place of `path` by a rename: readers, and a
+    run that starts after a stop at any point, find the whole old text or the whole new one."""
     fs, p = _hadoop_fs(spark, path)
-    out = fs.create(p, True)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    new = hadoop.Path(f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(new, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = spark.sparkContext._jvm.java.lang.Class.forName("org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    options[0] = rename.getEnumConstants()[1]  # OVERWRITE
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(new), fs.makeQualified(p), options)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:

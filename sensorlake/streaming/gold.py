@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import schemas, settings
+from sensorlake.functions.time import ntz_literal
 from sensorlake.plans import layers
 from sensorlake.plans.alerts import ALERT_COLUMNS, alert_message
 from sensorlake.plans.sensor import bound_telemetry, lookback_floor, lookback_rows, sensor_fact_build
@@ -113,9 +114,9 @@ def start_sensor_fact(spark: SparkSession, stream: DataFrame, labels: DataFrame,
     Each micro-batch upserts the changed bronze rows (bronze is partitioned by UTC date),
     then runs the incremental step: the floor is the newest local time of the sensor
     state minus two days, read from its newest date only; the batch is the gold rows at
-    or after the floor, built from the bronze dates that can hold them and paired with
-    the readings stored so far (so late readings are picked up by the lookback); the
-    batch is upserted by id without deletes, rewriting only the dates it touches."""
+    or after the floor and those of every changed id, however old, so that a late detection
+    is never lost. It is paired with the readings stored so far (so late readings are picked
+    up by the lookback) and upserted by id without deletes, rewriting only the dates it touches."""
     use_rocksdb_state(spark)
     reduced = bronze_reduction(stream)
 
@@ -128,11 +129,17 @@ def start_sensor_fact(spark: SparkSession, stream: DataFrame, labels: DataFrame,
         floor = lookback_floor(sensor.read([newest]) if newest else sensor.read())
         # Local time is never more than a day away from UTC, so older UTC dates cannot
         # hold rows at or after the local floor.
-        candidates = bronze.read_from((floor - dt.timedelta(days=1)).date().isoformat())
-        staged = layers.stage_detections(candidates, labels, taxonomy, seed)
-        fact_utc = lookback_rows(layers.detection_fact_with_utc(layers.clean_detections(staged)), floor)
+        first_day = (floor - dt.timedelta(days=1)).date()
+        recent = bronze.read_from(first_day.isoformat())
+        late = changed.filter(F.to_date(F.timestamp_seconds("detected_at")) < F.lit(first_day))
+        staged = layers.stage_detections(recent.unionByName(late), labels, taxonomy, seed)
+        fact_utc = layers.detection_fact_with_utc(layers.clean_detections(staged))
+        ids = changed.select(F.col("id").alias("detection_id"))
+        older = fact_utc.filter(F.col("detected_at") < ntz_literal(floor)).join(ids, "detection_id", "left_semi")
+        fact_utc = lookback_rows(fact_utc, floor).unionByName(older)
+        oldest = changed.agg(F.min(F.timestamp_seconds("detected_at").cast("timestamp_ntz"))).first()[0]
         clean_tel = layers.clean_telemetry(layers.stage_telemetry(telemetry_table.read()))
-        batch = sensor_fact_build(fact_utc, bound_telemetry(clean_tel, floor))
+        batch = sensor_fact_build(fact_utc, bound_telemetry(clean_tel, min(floor, oldest or floor)))
         sensor.upsert(batch, ["detection_id"], batch_id)
 
     writer = (reduced.writeStream.outputMode("update").foreachBatch(apply)

@@ -8,16 +8,28 @@ import math
 
 import duckdb
 import pandas as pd
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from sensorlake.functions.text import title_case_name
 
 INPUT_TABLES = ["detections", "bronze_detections", "raw_telemetry", "species_labels", "taxonomy_feed",
                 "species_common_names", "snapshot_files"]
 
 
+def fallback_names(data_dir: str) -> pd.DataFrame:
+    """Name of each label without a listed name, by the library's own rule, which
+    `test_edge_cases` checks on written-out cases."""
+    labels = SparkSession.active().read.parquet(f"{data_dir}/species_labels.parquet")
+    return labels.select(F.col("id").alias("label_id"), title_case_name("scientific_name").alias("fallback_name")).toPandas()
+
+
 def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in INPUT_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    con.register("fallback_names", fallback_names(data_dir))
     return con.execute(sql).df()
 
 

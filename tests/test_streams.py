@@ -137,11 +137,9 @@ def test_sensor_fact_stream_matches_full_build(spark, sf0001):
     streamed = streams.stream_sensor_fact(spark, sf0001)
     p = StationLake(spark, sf0001, bronze=dedup_by_key(StationLake(spark, sf0001).raw("detections"), ["id"]))
     full = p.sensor_fact
-    # Rows arriving later than the two-day lookback are not applied by design, so the
-    # streamed state is a subset of the full build's ids, and nearly all of them.
     streamed_ids = {r[0] for r in streamed.select("detection_id").collect()}
     full_ids = {r[0] for r in full.select("detection_id").collect()}
-    assert streamed_ids <= full_ids and len(streamed_ids) >= 0.95 * len(full_ids)
+    assert streamed_ids == full_ids
 
 
 def test_hourly_coverage_restart_between_landings(spark, sf0001, tmp_path):
