@@ -7,7 +7,7 @@ from DataFrames to a DataFrame, so Catalyst plans each answer as one query.
 
 Layout:
   functions/  column expressions (time, text, formatting, checksums)
-  sources/    readers and writers (Parquet, CSV, snapshot files, SQLite snapshots)
+  sources/    readers and writers (Parquet, CSV, snapshot files)
   operators/  generic operators (sync and merge, range joins, checks, metrics, time series)
   plans/      the model layer: staged, silver and gold tables, alerts, reports
   streaming/  Structured Streaming versions of the sync and monitoring jobs
