@@ -47,7 +47,7 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Add this package to the executors' Python path, once per application.
 
-    Python code that runs in tasks (the SQLite data source, pandas functions) is
+    Python code that runs in tasks (data sources, pandas functions) is
     unpickled on the executors and needs the package there. A zip of its modules is
     built in memory, written into the shared lake folder and added with `addPyFile`."""
     sc = spark.sparkContext

@@ -1 +1 @@
-"""Readers and writers: Parquet and CSV tables, landed snapshot files, SQLite snapshots."""
+"""Readers and writers: Parquet and CSV tables, landed snapshot files."""
