@@ -17,16 +17,27 @@ from sensorlake.session import configure, new_run_dir
 from sensorlake.streaming import gold, monitoring
 from sensorlake.streaming import sync as stream_sync
 from sensorlake.sources.partitioned import PartitionedTable
+from sensorlake.sources.tables import table_path
+from sensorlake.sources.writers import path_exists
 from sensorlake.streaming.state import BatchTable
 
 
 def land_table(df: DataFrame, folder: str, rows_per_file: int = 5000) -> str:
     """Land a table in a watched folder as a sequence of files, in its row order, so a
-    file stream picks it up over several micro-batches."""
+    file stream picks it up over several micro-batches. A folder that was landed whole
+    stays as it is, so that a job resumes from its checkpoint."""
+    if path_exists(df.sparkSession, f"{folder}/_SUCCESS"):
+        return folder
     df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(folder)
     return folder
 
 
+def _in_place(data_dir: str, name: str) -> str:
+    """Path of a stored table for a file stream, which takes a single file only as a pattern."""
+    folder, _, file = table_path(data_dir, name).rpartition("/")
+    return f"{folder}/{{{file}}}"
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -70,15 +81,14 @@ def stream_first_sightings(spark: SparkSession, data_dir: str, run_dir: str | No
     configure(spark)
     p = StationLake(spark, data_dir)
     run = run_dir or new_run_dir(spark, "stream_first_sightings")
-    alerts = BatchTable(spark, f"{run}/alerts", schemas.DAILY_ALERTS)
-    seen = BatchTable(spark, f"{run}/species_seen", gold.SEEN_SCHEMA)
+    sightings = BatchTable(spark, f"{run}/sightings", gold.SIGHTINGS_SCHEMA)
     landed = land_table(p.raw("detections"), f"{run}/landing/detections")
     stream = gold.read_detection_stream(spark, landed, max_files=1)
     labels, taxonomy, seed = _lookups(p)
     staged = layers.stage_detections(stream, labels, taxonomy, seed)
     fact = layers.detection_fact(layers.clean_detections(staged))
-    _run(gold.start_first_sightings(spark, fact, alerts, seen, f"{run}/_checkpoint"))
-    return alerts.read()
+    _run(gold.start_first_sightings(spark, fact, sightings, f"{run}/_checkpoint"))
+    return gold.sighting_alerts(sightings.read())
 
 
 def stream_sensor_fact(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -110,12 +120,14 @@ def stream_sensor_fact(spark: SparkSession, data_dir: str, run_dir: str | None =
 
 
 def stream_hourly_coverage(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Distinct readings per station and UTC hour as readings stream in."""
+    """Distinct readings per station and UTC hour as readings stream in.
+
+    All files that are there at the start are one micro-batch. Lateness is judged against
+    earlier micro-batches only, so no stored reading is too late, whatever the order of the files."""
     configure(spark)
     run = run_dir or new_run_dir(spark, "stream_hourly_coverage")
     table = PartitionedTable(spark, f"{run}/coverage", monitoring.COVERAGE_SCHEMA, F.to_date("window_start"))
-    raw = StationLake(spark, data_dir).raw("raw_telemetry")
-    readings = monitoring.read_telemetry_stream(spark, land_table(raw, f"{run}/landing/raw_telemetry"), 1)
+    readings = monitoring.read_telemetry_stream(spark, _in_place(data_dir, "raw_telemetry"))
     _run(monitoring.start_hourly_coverage(spark, readings, table, f"{run}/_checkpoint"))
     return table.read()
 
@@ -125,7 +137,6 @@ def stream_station_last_seen(spark: SparkSession, data_dir: str, run_dir: str |
     configure(spark)
     run = run_dir or new_run_dir(spark, "stream_station_last_seen")
     table = BatchTable(spark, f"{run}/last_seen", monitoring.LAST_SEEN_SCHEMA)
-    raw = StationLake(spark, data_dir).raw("raw_telemetry")
-    readings = monitoring.read_telemetry_stream(spark, land_table(raw, f"{run}/landing/raw_telemetry"), 1)
+    readings = monitoring.read_telemetry_stream(spark, _in_place(data_dir, "raw_telemetry"))
     _run(monitoring.start_station_last_seen(spark, readings, table, f"{run}/_checkpoint"))
     return table.read()

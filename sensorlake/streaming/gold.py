@@ -8,16 +8,16 @@ and the gold table is upserted for exactly those ids.
 
 from __future__ import annotations
 
-
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from sensorlake import schemas, settings
 from sensorlake.functions.time import ntz_literal
 from sensorlake.plans import layers
-from sensorlake.plans.alerts import ALERT_COLUMNS, alert_message
+from sensorlake.plans.alerts import alert_message
 from sensorlake.plans.sensor import bound_telemetry, lookback_floor, lookback_rows, sensor_fact_build
 from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.streaming.state import BatchTable, use_rocksdb_state
@@ -66,38 +66,45 @@ def start_detection_fact(spark: SparkSession, stream: DataFrame, labels: DataFra
 
 # First sightings -----------------------------------------------------------------------
 
-SEEN_SCHEMA = "scientific_name string, first_detected_at timestamp_ntz"
+SIGHTINGS_SCHEMA = StructType([
+    StructField("scientific_name", StringType()),
+    StructField("first_detected_at", TimestampNTZType()),
+    StructField("alert", schemas.DAILY_ALERTS),
+])
+
+
+def sighting_alerts(sightings: DataFrame) -> DataFrame:
+    """The alerts in a table of first sightings: at most one per species."""
+    return sightings.filter("alert is not null").select("alert.*")
 
 
-def start_first_sightings(spark: SparkSession, fact_stream: DataFrame, alerts: BatchTable, seen: BatchTable,
-                          checkpoint: str, min_confidence: float = settings.ALERT_MIN_CONFIDENCE,
-                          available_now: bool = True):
+def start_first_sightings(spark: SparkSession, fact_stream: DataFrame, sightings: BatchTable, checkpoint: str,
+                          min_confidence: float = settings.ALERT_MIN_CONFIDENCE, available_now: bool = True):
     """Emit one alert per species the first time it is heard, remembering every species.
 
-    Per micro-batch, with built-in operators only: each species' earliest time in the
-    batch (a grouped min, combined map-side, so a species with many rows costs no more),
-    the rows at that time (joined on species and time), and an anti join against the
-    table of species already seen. Those rows alert when confident; the seen table keeps
-    every species, including ones first heard below the bar, with its earliest time, so
-    a late row earlier than the known first updates the table but never re-alerts.
-    Both tables record the batch id, so a replayed batch changes nothing."""
+    Each species' earliest row in the micro-batch (of equal times the most confident, then
+    the smallest id) comes from one grouped minimum, combined map-side, so a species with
+    many rows costs no more. A species that is new to the table alerts when that row is
+    confident; one first heard below the bar never alerts. A late row earlier than the
+    known first updates the time only. Species and alerts are one table, published as one
+    version with the batch id, so a stop or a replayed batch neither loses nor repeats an alert."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= alerts.last_batch():
+        if batch_id <= sightings.last_batch():
             return
         rows = batch.filter(F.col("scientific_name").isNotNull() & F.col("detected_at").isNotNull())
-        firsts = rows.groupBy("scientific_name").agg(F.min("detected_at").alias("first_detected_at"))
-        known = seen.read()
-        new = firsts.join(known.select("scientific_name"), "scientific_name", "left_anti")
-        at_first = rows.join(new, (rows["scientific_name"] == new["scientific_name"])
-                             & (rows["detected_at"] == new["first_detected_at"]), "inner").select(rows["*"])
-        emitted = at_first.filter(F.col("confidence_score") >= F.lit(min_confidence)).select(
+        doubt = F.coalesce(-F.col("confidence_score"), F.lit(1.0)).alias("doubt")
+        first = F.min(F.struct("detected_at", doubt, "detection_id", "common_name", "confidence_score")).alias("first")
+        alert = F.struct(
             "detection_id", "detected_at", "scientific_name", "common_name", "confidence_score",
             F.lit(settings.ALERT_TYPE).alias("alert_type"), alert_message().alias("alert_message"))
-        merged = known.unionByName(firsts).groupBy("scientific_name").agg(
-            F.min("first_detected_at").alias("first_detected_at"))
-        seen.publish(merged, batch_id)
-        alerts.publish(alerts.read().unionByName(emitted.select(*ALERT_COLUMNS)), batch_id)
+        firsts = rows.groupBy("scientific_name").agg(first).select("scientific_name", "first.*").select(
+            "scientific_name", F.col("detected_at").alias("heard_at"),
+            F.when(F.col("confidence_score") >= F.lit(min_confidence), alert).alias("new_alert"))
+        merged = sightings.read().join(firsts, "scientific_name", "full").select(
+            "scientific_name", F.least("first_detected_at", "heard_at").alias("first_detected_at"),
+            F.when(F.col("first_detected_at").isNull(), F.col("new_alert")).otherwise(F.col("alert")).alias("alert"))
+        sightings.publish(merged, batch_id)
 
     writer = fact_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -13,10 +13,12 @@ COVERAGE_SCHEMA = "station_id long, window_start timestamp_ntz, readings long"
 LAST_SEEN_SCHEMA = "station_id long, last_reading_utc timestamp_ntz, readings long"
 
 
-def read_telemetry_stream(spark: SparkSession, folder: str, max_files: int = 4) -> DataFrame:
+def read_telemetry_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Readings arriving as Parquet files, with the event time parsed as an instant
-    (watermarks need an instant type, not a naive timestamp)."""
-    raw = spark.readStream.schema(schemas.RAW_TELEMETRY).option("maxFilesPerTrigger", max_files).parquet(folder)
+    (watermarks need an instant type, not a naive timestamp). A micro-batch takes up to
+    `max_files` files, by default all that are new."""
+    reader = spark.readStream.schema(schemas.RAW_TELEMETRY)
+    raw = (reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)).parquet(folder)
     return raw.withColumn("event_time", F.to_timestamp("recorded_at"))
 
 

@@ -14,7 +14,6 @@ from sensorlake.plans import layers
 from sensorlake.plans.lake import StationLake
 from sensorlake.streaming import gold
 from sensorlake.sources.partitioned import PartitionedTable
-from sensorlake.streaming.state import BatchTable
 from sensorlake import schemas
 
 
@@ -99,11 +98,7 @@ def test_first_sightings_stream_alerts_once_per_species(spark, sf0001):
     alerts = streams.stream_first_sightings(spark, sf0001)
     rows = alerts.collect()
     assert rows and all(r["confidence_score"] >= 0.70 for r in rows)
-    # Ties at a first time alert together, so each species' alerts share one time.
-    times = {}
-    for r in rows:
-        times.setdefault(r["scientific_name"], set()).add(r["detected_at"])
-    assert all(len(t) == 1 for t in times.values())
+    assert len({r["scientific_name"] for r in rows}) == len({r["detection_id"] for r in rows}) == len(rows)
     # A streamed first sighting is never earlier than the species' first time overall.
     fact = StationLake(spark, sf0001).detection_fact
     firsts = {r[0]: r[1] for r in fact.groupBy("scientific_name").agg(F.min("detected_at")).collect()}
@@ -125,12 +120,13 @@ def test_first_sightings_stream_in_time_order_matches_batch_rule(spark, tmp_path
     spark.createDataFrame(fact_rows(rows[:2]), schema).coalesce(1).write.parquet(land + "/f1")
     spark.createDataFrame(fact_rows(rows[2:]), schema).coalesce(1).write.parquet(land + "/f2")
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True).parquet(land)
-    alerts = Table(spark, str(tmp_path / "alerts"), schemas.DAILY_ALERTS)
-    seen = Table(spark, str(tmp_path / "seen"), gold.SEEN_SCHEMA)
-    gold.start_first_sightings(spark, stream, alerts, seen, str(tmp_path / "ckpt")).awaitTermination()
-    assert sorted(r["detection_id"] for r in alerts.read().collect()) == [1, 4, 5]
+    table = Table(spark, str(tmp_path / "sightings"), gold.SIGHTINGS_SCHEMA)
+    gold.start_first_sightings(spark, stream, table, str(tmp_path / "ckpt")).awaitTermination()
+    # Of the two detections at one first time, the more confident one alerts.
+    assert sorted(r["detection_id"] for r in gold.sighting_alerts(table.read()).collect()) == [1, 4]
+    seen = table.read().select("scientific_name", "first_detected_at")
     batch = spark.createDataFrame(fact_rows(rows), schema)
-    assert sorted(tuple(r) for r in seen.read().collect()) == sorted(tuple(r) for r in first_seen(batch).collect())
+    assert sorted(tuple(r) for r in seen.collect()) == sorted(tuple(r) for r in first_seen(batch).collect())
 
 
 def test_sensor_fact_stream_matches_full_build(spark, sf0001):
@@ -167,3 +163,17 @@ def test_hourly_coverage_restart_between_landings(spark, sf0001, tmp_path):
                 .groupBy("station_id", F.date_trunc("hour", "t").cast("timestamp_ntz").alias("window_start"))
                 .agg(F.count(F.lit(1)).alias("readings")))
     assert same_rows(table.read(), expected)
+
+
+def test_hourly_coverage_keeps_readings_in_any_file_order(spark, sf0001, tmp_path):
+    raw = StationLake(spark, sf0001).raw("raw_telemetry")
+    raw.repartitionByRange(8, F.col("recorded_at").desc()).write.parquet(str(tmp_path / "raw_telemetry.parquet"))
+    run = str(tmp_path / "run")
+    streamed = streams.stream_hourly_coverage(spark, str(tmp_path), run_dir=run)
+    assert streamed.agg(F.sum("readings")).first()[0] == raw.select("station_id", "recorded_at").distinct().count()
+    assert same_rows(streams.stream_hourly_coverage(spark, str(tmp_path), run_dir=run), streamed)
+
+
+def test_first_sightings_job_resumes_in_its_run_folder(spark, sf0001, tmp_path):
+    first = streams.stream_first_sightings(spark, sf0001, run_dir=str(tmp_path))
+    assert same_rows(streams.stream_first_sightings(spark, sf0001, run_dir=str(tmp_path)), first)
