@@ -8,6 +8,7 @@ are dictionary-encoded where that is smaller, else delta-encoded."""
 from __future__ import annotations
 
 import functools
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sensorlake.llm.words import text_slices
+
 END_ID = 0
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
@@ -25,32 +28,58 @@ KNOWN_PIECES = 400_000  # pieces of text whose ids a worker remembers
 
 # Places where a cut before a single space could part a run of white space.
 _RISKY = re.compile(r"\s \s|\s \Z")
+_ONE_WORD = re.compile(r" ?\S+")
 
 
 @functools.lru_cache(maxsize=2)
 def _load(tokenizer: str) -> tuple[Tokenizer, dict[str, bytes]]:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
     return Tokenizer.from_str(tokenizer), {}
 
 
+def _encode_each(model: Tokenizer, texts: list[str]) -> list[bytes]:
+    return [np.array(e.ids, "<u4").tobytes() for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _encode_words(model: Tokenizer, words: list[str]) -> list[bytes]:
+    """Ids of many single words, encoded as the lines of one text, which saves most of the time."""
+    (line_end,) = model.encode("\n", add_special_tokens=False).ids
+    ids = _encode_each(model, ["\n".join(words)])[0]
+    ends = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == line_end)
+    if len(ends) != len(words) - 1:  # this tokenizer joins line ends to words
+        return _encode_each(model, words)
+    return [ids[a:b] for a, b in zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(ids)])]
+
+
 def encode(text: str, tokenizer: str) -> bytes:
-    """Token ids of `text` as little-endian 32-bit integers.
+    """Token ids of `text` as little-endian 32-bit integers."""
+    return encode_all([text], tokenizer)[0]
+
+
+def encode_all(texts: list[str], tokenizer: str) -> list[bytes]:
+    """Token ids of each text as little-endian 32-bit integers.
 
     `tokenizer` is the JSON definition of a byte-level tokenizer, which never joins text across
     the start of a space-led word. So texts are cut there, and each distinct piece is encoded
     once per worker."""
     model, known = _load(tokenizer)
-    if _RISKY.search(text) or "<|" in text:
-        return np.array(model.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    if len(known) > KNOWN_PIECES:
+        known.clear()
+    whole = [bool(_RISKY.search(t)) or "<|" in t for t in texts]
+    cut = [[] if w else _cut(t) for t, w in zip(texts, whole)]
+    new = {p for pieces in cut for p in pieces if p not in known}
+    words = [p for p in new if _ONE_WORD.fullmatch(p)]
+    others = [p for p in new if not _ONE_WORD.fullmatch(p)]
+    if words:
+        known.update(zip(words, _encode_words(model, words)))
+    known.update(zip(others, _encode_each(model, others)))
+    return [_encode_each(model, [t])[0] if w else b"".join(map(known.__getitem__, pieces))
+            for t, w, pieces in zip(texts, whole, cut)]
+
+
+def _cut(text: str) -> list[str]:
     first, *rest = text.split(" ")
-    pieces = [first, *[" " + p for p in rest]]
-    new = [p for p in set(pieces) if p not in known]
-    if new:
-        if len(known) > KNOWN_PIECES:
-            known.clear()
-            new = list(set(pieces))
-        for piece, found in zip(new, model.encode_batch(new, add_special_tokens=False)):
-            known[piece] = np.array(found.ids, "<u4").tobytes()
-    return b"".join(map(known.__getitem__, pieces))
+    return [first, *[" " + p for p in rest]]
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, *, end_id: int = END_ID) -> None:
@@ -62,8 +91,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, *, end_id: int = EN
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [encode(t or "", tokenizer) + end for t in batch.column(1).to_pylist()]
+        for batch in text_slices(batches, 1):
+            found = [ids + end for ids in encode_all([t or "" for t in batch.column(1).to_pylist()], tokenizer)]
             counts = np.fromiter((len(b) // 4 for b in found), np.int64, len(found))
             ids = pa.ListArray.from_arrays(
                 pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32))
