@@ -25,6 +25,11 @@ def log_time(col: Column | str) -> Column:
     return F.date_format(_c(col), LOG_TIME_FORMAT)
 
 
+def page_time(col: Column | str, zone: str) -> Column:
+    """Time to the minute with the name of its zone, e.g. '2026-11-30 17:05 CT'."""
+    return F.concat(F.date_format(_c(col), "yyyy-MM-dd HH:mm"), F.lit(f" {zone}"))
+
+
 def double_text(col: Column | str) -> Column:
     """Shortest round-trip decimal text of a double with at least one decimal (71.6, 1013.0)."""
     return _c(col).cast("string")

@@ -17,14 +17,6 @@ from sensorlake.sources.writers import check_non_empty, replace_table, write_csv
 _log = logging.getLogger("sensorlake.sync")
 
 
-def _stats_frame(spark: SparkSession, stats: dict) -> DataFrame:
-    return spark.createDataFrame(
-        [(int(stats["source_rows"]), int(stats["rows_before"]), int(stats["inserted"]), int(stats["updated"]),
-          int(stats["deleted"]))],
-        "source_rows bigint, rows_before bigint, inserted bigint, updated bigint, deleted bigint",
-    )
-
-
 def detection_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detection snapshot reduced to one row per id (first by the other columns, NULLs first)."""
     return sync.dedup_by_key(StationLake(spark, data_dir).raw("detections"), layers.DETECTION_KEY)
@@ -92,18 +84,10 @@ def sync_snapshot_into(spark: SparkSession, source: DataFrame, initial_target: D
     if state.version == 0:
         state.overwrite(initial_target)
     stats = sync.snapshot_merge_into(source, state, keys)
-    _log.info("sync %s: %s", table_root, stats)
+    _log.info("sync %s: %s", table_root, {c: n for c, n in stats.items() if c != "partitions"})
     return stats
 
 
-def detections_snapshot_sync_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merge counts of the detection sync (the report the sync prints)."""
-    p = StationLake(spark, data_dir)
-    table_dir = f"{new_run_dir(spark, 'bronze')}/bronze_detections"
-    _, stats = sync_snapshot(spark, p.raw("detections"), p.raw("bronze_detections"), layers.DETECTION_KEY, table_dir)
-    return _stats_frame(spark, stats)
-
-
 def telemetry_snapshot_sync(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """First load of the reading snapshot into an empty bronze telemetry table, keyed by
     (station_id, recorded_at text)."""

@@ -10,6 +10,9 @@ from sensorlake import settings
 from sensorlake.plans import alerts as alert_plans
 from sensorlake.plans import reports
 from sensorlake.plans.lake import StationLake
+from sensorlake.plans.published import dashboard_figures, publish_gold
+from sensorlake.session import new_run_dir
+from sensorlake.sources.writers import replace_table
 
 
 def stats_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +107,21 @@ def live_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([row], stats.schema)
 
 
+def dashboard_from_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the gold tables, then everything the dashboard shows, computed from the stored tables
+    alone; returns the figures. The visitor log, the sensor scatter and the alerts feed are stored
+    beside the gold tables. Empty detections or readings fail the job."""
+    root = root or new_run_dir(spark, "dashboard")
+    gold = publish_gold(StationLake(spark, data_dir), root)
+    pages = {"visitor_log": reports.visitor_log(gold.detection_fact),
+             "sensor_scatter": reports.sensor_scatter(gold.sensor_fact),
+             "alerts_feed": gold.alerts_feed,
+             "figures": dashboard_figures(gold)}
+    for name, page in pages.items():
+        replace_table(page, f"{root}/{name}", check_empty=False)
+    return gold.table("figures")
+
+
 def species_daily_trend(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """Detections per species and local day with a trailing seven-day average, for trend lines."""
     return reports.species_daily_trend(StationLake(spark, data_dir).detection_fact, days)

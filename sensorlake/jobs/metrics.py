@@ -62,11 +62,13 @@ def station_day_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_species_by_station_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct common names per station and local day."""
+def approx_distinct_species_by_station_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct common names per station and local day. A station hears few species in a day, so the
+    names themselves, reduced to one each before the shuffle, take less room than a sketch of the same
+    precision would; the count is exact."""
     fact = StationLake(spark, data_dir).detection_fact
     return fact.groupBy("station_id", F.to_date("detected_at").alias("detection_date")).agg(
-        F.approx_count_distinct("common_name", rsd).cast("bigint").alias("approx_species"))
+        F.count_distinct("common_name").cast("bigint").alias("approx_species"))
 
 
 def approx_confidence_quantiles_by_species(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

@@ -9,7 +9,10 @@ and passed its checks, so bad data never reaches a published gold table.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake import schemas, settings
@@ -21,9 +24,12 @@ from sensorlake.plans.alerts import new_species_alerts
 from sensorlake.plans.lake import StationLake
 from sensorlake.plans.quality_suite import SUITE, session_check, table_checks
 from sensorlake.plans.sensor import sensor_fact_incremental_into, sensor_state_table
-from sensorlake.sources.writers import EmptyReplacementError, check_non_empty, replace_table
+from sensorlake.plans.stored import StoredLake, changed_rows
+from sensorlake.sources.writers import EmptyReplacementError, check_non_empty, read_current, replace_table
 from sensorlake.session import new_run_dir
 
+_log = logging.getLogger("sensorlake.refresh")
+
 # Direct upstream tables of each built table.
 UPSTREAM = {
     "staged_detections": ["bronze_detections", "labels", "taxonomy"],
@@ -54,7 +60,11 @@ def _all_upstream(table: str) -> set[str]:
 
 def gold_refresh_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = settings.DEFAULT_AS_OF,
                      lake: str | None = None) -> DataFrame:
-    """Run one refresh and report per table: written (with rows), skipped or refused."""
+    """Run one refresh and report per table: written (with rows), skipped or refused.
+
+    A refresh on a `lake` folder that an earlier one used continues from the bronze tables and
+    the sensor fact stored there; the first one starts from the given bronze table. A sync that
+    changes nothing writes no rows; one that is refused or fails stops only what depends on it."""
     p = StationLake(spark, data_dir)
     lake = lake or new_run_dir(spark, "refresh_run")
     status: dict[str, tuple[str, int | None]] = {}
@@ -80,21 +90,26 @@ def gold_refresh_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = se
         return session_ok and all(status.get(u, ("",))[0] == "written" and u not in failed for u in ups)
 
     # Bronze syncs and reference tables.
-    try:
-        state, _ = sync_snapshot(spark, p.raw("detections"), p.raw("bronze_detections"), layers.DETECTION_KEY,
-                                 f"{lake}/bronze_detections")
-        tables["bronze_detections"] = state
-        status["bronze_detections"] = ("written", state.count())
-    except SnapshotRefused:
-        status["bronze_detections"] = ("refused", None)
-    raw_tel = p.raw("raw_telemetry")
-    try:
-        tel, _ = sync_snapshot(spark, raw_tel, spark.createDataFrame([], raw_tel.schema), layers.TELEMETRY_KEY,
-                               f"{lake}/bronze_telemetry", layers.TELEMETRY_ORDER)
-        tables["bronze_telemetry"] = tel
-        status["bronze_telemetry"] = ("written", tel.count())
-    except SnapshotRefused:
-        status["bronze_telemetry"] = ("refused", None)
+    def sync(name: str, snapshot: DataFrame, first_target: DataFrame, keys: list[str], order=None) -> None:
+        stored = read_current(spark, f"{lake}/{name}", snapshot.schema)
+        try:
+            state, stats = sync_snapshot(spark, snapshot, first_target if stored is None else stored, keys,
+                                         f"{lake}/{name}", order)
+        except SnapshotRefused as refusal:
+            _log.warning("%s: %s", name, refusal)
+            status[name] = ("refused", None)
+        except (PySparkException, Py4JError):
+            _log.exception("%s: the sync failed", name)
+            status[name] = ("refused", None)
+        else:
+            changed = stats["inserted"] or stats["updated"] or stats["deleted"]
+            tables[name] = state
+            status[name] = ("written", stats["source_rows"] if changed else 0)
+
+    readings = p.raw("raw_telemetry")
+    sync("bronze_detections", p.raw("detections"), p.raw("bronze_detections"), layers.DETECTION_KEY)
+    sync("bronze_telemetry", readings, spark.createDataFrame([], readings.schema), layers.TELEMETRY_KEY,
+         layers.TELEMETRY_ORDER)
     for name, df in (("labels", p.labels), ("taxonomy", p.taxonomy)):
         try:
             check_non_empty(df, name)
@@ -128,9 +143,27 @@ def gold_refresh_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = se
 
 
 def _previous_state(p: StationLake, root: str):
-    """The previous refresh's sensor fact (built from the bronze table as the previous
-    sync left it), stored as the date-partitioned table the incremental step updates."""
-    prev = StationLake(p.spark, p.data_dir, bronze=p.raw("bronze_detections"), run_dir=p.run_dir)
+    """The sensor fact that the previous refresh stored at `root`; on a new lake it is built from the
+    bronze table as the previous sync left it."""
     state = sensor_state_table(p.spark, root)
-    state.overwrite(prev.sensor_fact)
+    if state.version == 0:
+        prev = StationLake(p.spark, p.data_dir, bronze=p.raw("bronze_detections"), run_dir=p.run_dir)
+        state.overwrite(prev.sensor_fact)
     return state
+
+
+def refresh_and_account(lake: StoredLake, detections: DataFrame, readings: DataFrame) -> DataFrame:
+    """Refresh a stored lake and report per table how many rows came and went: a changed row counts as
+    one removed and one added. Versions that the refresh replaced are deleted afterwards, if the same
+    `lake` object wrote them."""
+    earlier = {name: (dict(table.parts), table.read().count()) for name, table in lake.tables.items()}
+    lake.refresh(detections, readings)
+    rows = []
+    for name, table in lake.tables.items():
+        parts, rows_before = earlier[name]
+        columns = layers.FACT_COLUMNS if name == "detection_fact" else table.schema.names
+        added, removed = changed_rows(table, parts, columns)
+        rows.append((name, rows_before, added, removed, table.read().count()))
+    lake.drop_superseded()
+    return lake.spark.createDataFrame(
+        rows, "table_name string, rows_before long, added long, removed long, rows_after long")

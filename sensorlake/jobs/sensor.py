@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,10 @@ from sensorlake.operators.rows import side_by_side
 from sensorlake.plans.lake import StationLake
 from sensorlake.plans.sensor import (
     SENSOR_COLUMNS,
-    bound_telemetry,
     lookback_floor,
     lookback_rows,
     sensor_fact_build as build_sensor_fact,
+    stored_floor,
 )
 from sensorlake.sources.partitioned import PartitionedTable
 
@@ -67,7 +69,9 @@ def sensor_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold detections an incremental run recomputes."""
     p = StationLake(spark, data_dir)
-    floor = lookback_floor(p.previous_sensor_fact())
+    # The newest time of the previous sensor fact is that of the detections it was built from.
+    previous = StationLake(spark, data_dir, bronze=p.raw("bronze_detections"))
+    floor = lookback_floor(previous.detection_fact)
     return lookback_rows(p.detection_fact, floor).select("detection_id", "detected_at")
 
 
@@ -144,7 +148,8 @@ def clock_alignment_audit(spark: SparkSession, data_dir: str, shifts=CLOCK_SHIFT
 def sensor_fact_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the sensor fact by replaying the incremental step once per local day.
 
-    The state is kept as one folder per local date (`PartitionedTable`). Each run computes
+    The fact, the readings and the state are kept as one folder per date (`PartitionedTable`),
+    so a run reads only the days within its lookback. Each run computes
     the floor from the newest date's folder, builds the batch of rows at or after the
     floor, and rewrites only the dates the batch touches: the replayed fact is fixed, so
     a detection id keeps one time and its previous row sits in the same date as its new
@@ -152,20 +157,23 @@ def sensor_fact_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     state, and no lineage carries over between runs. Only the list of days (one value
     per calendar day) reaches the driver."""
     p = StationLake(spark, data_dir)
-    fact = p.publish(p.fact_utc, "replay_fact")
-    telemetry = p.publish(p.clean_telemetry, "replay_telemetry")
     day = F.to_date("detected_at")
-    days = [r[0] for r in fact.select(day.alias("d")).distinct().orderBy("d").collect()]
+    fact = PartitionedTable(spark, f"{p.run_dir}/replay_fact", p.fact_utc.schema, day)
+    fact.overwrite(p.fact_utc)
+    telemetry = PartitionedTable(spark, f"{p.run_dir}/replay_telemetry", p.clean_telemetry.schema,
+                                 F.to_date("recorded_at_utc"))
+    telemetry.overwrite(p.clean_telemetry)
+    days = sorted(fact.parts)
     state = PartitionedTable(spark, f"{p.run_dir}/replay_state", schemas.SENSOR_FACT, day)
     for d in days:
-        newest = state.newest_value()
-        previous_newest = state.read([newest]) if newest else state.read()
-        floor = lookback_floor(previous_newest)
-        batch_fact = lookback_rows(fact.filter(day <= F.lit(d)), floor)
+        floor = stored_floor(state)
         # The batch's rows lie on fact days between the floor's date and d; rewriting a
         # listed day without batch rows just carries its stored rows over.
-        touched = [x.isoformat() for x in days if floor.date() <= x <= d]
-        batch = build_sensor_fact(batch_fact, bound_telemetry(telemetry, floor))
+        touched = [x for x in days if floor.date().isoformat() <= x <= d]
+        # UTC dates of readings that can pair with those days.
+        near = [dt.date.fromisoformat(x) + dt.timedelta(days=n) for x in touched for n in (-1, 0, 1, 2)]
+        readings = telemetry.read(sorted({x.isoformat() for x in near}))
+        batch = build_sensor_fact(lookback_rows(fact.read(touched), floor), readings)
         kept = state.read(touched).join(batch.select("detection_id"), "detection_id", "left_anti")
         state.replace(kept.unionByName(batch), touched)
     return state.read()

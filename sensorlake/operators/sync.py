@@ -74,17 +74,24 @@ def guard_frame(source: DataFrame, target: DataFrame, keys: list[str],
     )
 
 
-def snapshot_diff(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
+def snapshot_diff(source: DataFrame, target: DataFrame, keys: list[str], partition: Column | None = None) -> DataFrame:
     """Label each key 'insert', 'update', 'delete' or 'unchanged'.
 
     `source` must already hold one row per key. Keys match with '='; the other
     columns compare null-safely (NULL equals NULL, doubles exactly). One full outer
     join on the key; the source side is already partitioned by the key after the
-    dedup, so only the target is shuffled.
+    dedup, so only the target is shuffled. With `partition`, an expression over the
+    tables' columns, each key also carries its value there: `new_partition` in the
+    source and `old_partition` in the target.
     """
+    def carried(name: str) -> list[Column]:
+        return [] if partition is None else [partition.alias(name)]
+
     others = [c for c in source.columns if c not in keys]
-    s = source.select(*keys, F.lit(True).alias("_in_s"), *[F.col(c).alias(f"_s_{c}") for c in others])
-    t = target.select(*keys, F.lit(True).alias("_in_t"), *[F.col(c).alias(f"_t_{c}") for c in others])
+    s = source.select(*keys, F.lit(True).alias("_in_s"), *[F.col(c).alias(f"_s_{c}") for c in others],
+                      *carried("new_partition"))
+    t = target.select(*keys, F.lit(True).alias("_in_t"), *[F.col(c).alias(f"_t_{c}") for c in others],
+                      *carried("old_partition"))
     joined = s.join(t, on=keys, how="full_outer")
     same = F.lit(True)
     for c in others:
@@ -95,19 +102,22 @@ def snapshot_diff(source: DataFrame, target: DataFrame, keys: list[str]) -> Data
         .when(same, "unchanged")
         .otherwise("update")
     )
-    return joined.select(*keys, change.alias("change"))
+    return joined.select(*keys, change.alias("change"),
+                         *([] if partition is None else ["new_partition", "old_partition"]))
+
+
+MERGE_COUNTS = ["source_rows", "rows_before", "inserted", "updated", "deleted"]
+
+
+def _merge_counts() -> list[Column]:
+    change = F.col("change")
+    counted = [change != "delete", change != "insert", change == "insert", change == "update", change == "delete"]
+    return [F.count_if(c).cast("bigint").alias(name) for name, c in zip(MERGE_COUNTS, counted)]
 
 
 def merge_stats(diff: DataFrame) -> DataFrame:
     """Source rows, rows before, and inserted / updated / deleted counts, in one aggregate."""
-    agg = diff.agg(
-        F.count_if(F.col("change") != "delete").cast("bigint").alias("source_rows"),
-        F.count_if(F.col("change") != "insert").cast("bigint").alias("rows_before"),
-        F.count_if(F.col("change") == "insert").cast("bigint").alias("inserted"),
-        F.count_if(F.col("change") == "update").cast("bigint").alias("updated"),
-        F.count_if(F.col("change") == "delete").cast("bigint").alias("deleted"),
-    )
-    return agg.select("source_rows", "rows_before", "inserted", "updated", "deleted")
+    return diff.agg(*_merge_counts())
 
 
 @dataclass
@@ -186,39 +196,30 @@ def snapshot_merge_into(source: DataFrame, state, keys: list[str], order_by: lis
 
     The new state is the deduplicated snapshot, so a partition changes only if it holds a
     key that is inserted, updated or deleted, on the snapshot side (its new partition) or
-    the table side (its old one). One aggregate over the diff gives the counts, the guard
-    and the set of such partitions (bounded by the number of partition values); those
-    partitions are rewritten from the snapshot and every other one is kept by reference.
-    An unchanged snapshot writes nothing. Returns the merge counts; raises
-    `SnapshotRefused` before writing when the guard fails."""
+    the table side (its old one). One join of both tables, counted per partition value, gives
+    the counts, the guard and the set of such partitions; those partitions are rewritten from
+    the snapshot and every other one is kept by reference. An unchanged snapshot writes
+    nothing. Returns the merge counts, with those of each partition value under `partitions`
+    (a key that changes its partition counts in the new one); raises `SnapshotRefused` before
+    writing when the guard fails."""
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
     deduped = dedup_by_key(source.filter(not_null), keys, order_by)
-    target = state.read()
-    diff = snapshot_diff(deduped, target, keys)
-    s_part = deduped.select(*keys, state.partition_expr.alias("_ps"))
-    t_part = target.select(*keys, state.partition_expr.alias("_pt"))
-    changed = diff.join(s_part, keys, "left").join(t_part, keys, "left")
-    moving = F.col("change") != "unchanged"
-    row = changed.agg(
-        F.count_if(F.col("change") != "delete").cast("bigint").alias("source_rows"),
-        F.count_if(F.col("change") != "insert").cast("bigint").alias("rows_before"),
-        F.count_if(F.col("change") == "insert").cast("bigint").alias("inserted"),
-        F.count_if(F.col("change") == "update").cast("bigint").alias("updated"),
-        F.count_if(F.col("change") == "delete").cast("bigint").alias("deleted"),
-        F.collect_set(F.when(moving, F.col("_ps"))).alias("_new_parts"),
-        F.collect_set(F.when(moving, F.col("_pt"))).alias("_old_parts"),
-    ).first()
-    stats = {k: int(row[k]) for k in ("source_rows", "rows_before", "inserted", "updated", "deleted")}
+    diff = snapshot_diff(deduped, state.read(), keys, state.partition_expr)
+    counts = diff.groupBy(F.coalesce("new_partition", "old_partition").alias("partition")).agg(
+        *_merge_counts(), F.collect_set(F.when(F.col("change") != "unchanged", F.col("old_partition"))).alias("left")
+    ).collect()
+    partitions = {r["partition"]: {c: int(r[c]) for c in MERGE_COUNTS} for r in counts}
+    stats = {c: sum(p[c] for p in partitions.values()) for c in MERGE_COUNTS}
     if not guard_passes(stats["source_rows"], stats["rows_before"], min_ratio):
         raise SnapshotRefused(
             f"snapshot refused: {stats['source_rows']} distinct keys against {stats['rows_before']} target rows")
-    touched = sorted(set(row["_new_parts"]) | set(row["_old_parts"]))
+    touched = sorted({v for v, p in partitions.items() if p["inserted"] + p["updated"] + p["deleted"]}
+                     | {v for r in counts for v in r["left"]})
     if touched:
         rows = deduped.filter(state.partition_expr.isin(touched))
         state.replace(rows, touched, batch_id)
     elif batch_id is not None:
         state.mark_batch(batch_id)
-    stats["partitions_rewritten"] = len(touched)
-    return stats
+    return stats | {"partitions_rewritten": len(touched), "partitions": partitions}

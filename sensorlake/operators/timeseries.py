@@ -45,6 +45,21 @@ def telemetry_gaps(readings: DataFrame, ts: str = "recorded_at_utc", by: list[st
     )
 
 
+def count_within(spans: DataFrame, events: DataFrame, start: str, end: str, ts: str, by: list[str]) -> DataFrame:
+    """Each span with the number of events strictly between its ends, and the first and last of them.
+
+    Spans and events of one key meet by calendar day, so an event is compared only with the spans
+    that touch its day, and a key with many events is dealt over its days. Spans without events stay."""
+    by = list(by)
+    days = spans.select(*by, start, end, F.explode(F.sequence(F.to_date(start), F.to_date(end))).alias("_day"))
+    timed = events.select(*by, F.col(ts).alias("_at"), F.to_date(ts).alias("_day")).filter(F.col("_at").isNotNull())
+    inside = (F.col("_at") > F.col(start)) & (F.col("_at") < F.col(end))
+    found = timed.join(days, [*by, "_day"]).filter(inside).groupBy(*by, start, end).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_at").alias("first_event"), F.max("_at").alias("last_event"))
+    return spans.join(found, [*by, start, end], "left").select(
+        *spans.columns, F.coalesce("_n", F.lit(0)).cast("bigint").alias("events"), "first_event", "last_event")
+
+
 def hourly_coverage(readings: DataFrame, ts: str = "recorded_at_utc", by: list[str] = ("station_id",),
                     expected: int = settings.READINGS_PER_HOUR) -> DataFrame:
     """Distinct readings per key and hour against the expected count, empty hours included.

@@ -110,9 +110,6 @@ class StationLake:
         state.overwrite(prev.sensor_fact)
         return state
 
-    def previous_sensor_fact(self) -> DataFrame:
-        return self.previous_sensor_state("previous_sensor_fact").read()
-
     def sensor_fact_incremental(self, state: PartitionedTable | None = None) -> DataFrame:
         """Run the incremental step on `state` (default: a fresh copy of the previous
         refresh's state) and return the new state."""

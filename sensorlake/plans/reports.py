@@ -87,12 +87,6 @@ def hourly_activity(fact: DataFrame, start=None, end=None) -> DataFrame:
     )
 
 
-def keep_top_groups(rows: DataFrame, key: str, k: int) -> DataFrame:
-    """Semi-join to the k most frequent values of `key` (k rows: a proven small broadcast)."""
-    top = top_k(_species_counts(rows), _top_order(), k, "rank").select(key)
-    return rows.join(F.broadcast(top), on=key, how="left_semi")
-
-
 def species_hour_heatmap(fact: DataFrame, start=None, end=None, k: int = settings.HEATMAP_K) -> DataFrame:
     """Counts per (species, hour) for the k most detected species.
 

@@ -68,6 +68,12 @@ def lookback_floor(previous: DataFrame, days: int = settings.LOOKBACK_DAYS) -> d
     return newest - dt.timedelta(days=days)
 
 
+def stored_floor(state: PartitionedTable, days: int = settings.LOOKBACK_DAYS) -> dt.datetime:
+    """`lookback_floor` of a stored sensor fact, read from its newest date alone."""
+    newest = state.newest_value()
+    return lookback_floor(state.read([newest]) if newest else state.read(), days)
+
+
 def lookback_rows(fact: DataFrame, floor: dt.datetime) -> DataFrame:
     """Fact rows an incremental run recomputes: local time at or after the floor."""
     return fact.filter(F.col("detected_at") >= ntz_literal(floor))
@@ -113,8 +119,7 @@ def sensor_fact_incremental_into(state: PartitionedTable, fact_utc: DataFrame, t
     at or after the floor; the batch replaces rows of its ids and adds new ids, never
     deleting. Only the dates of the batch's rows and the dates holding earlier rows of
     its ids (found by an id-only scan) are rewritten. Returns the new state."""
-    newest = state.newest_value()
-    floor = lookback_floor(state.read([newest]) if newest else state.read(), days)
+    floor = stored_floor(state, days)
     batch = sensor_fact_build(lookback_rows(fact_utc, floor), bound_telemetry(telemetry, floor, tolerance_minutes),
                               tolerance_minutes)
     problems = schema_problems(batch.schema, state.schema)

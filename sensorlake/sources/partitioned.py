@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorlake.sources.writers import list_dirs, read_text_file, write_text_file
+from sensorlake.sources.writers import list_dirs, read_text_file, remove_folders, write_and_read, write_text_file
 
 _MANIFEST = "_manifest.json"
 # Partition value of rows whose partition expression is NULL.
@@ -39,6 +39,7 @@ class PartitionedTable:
         self.parts: dict[str, str] = {}
         self.version = 0
         self.batch = -1
+        self._written: set[str] = set()  # partition folders that this object wrote
         text = read_text_file(spark, f"{self.root}/{_MANIFEST}")
         if text is not None:
             body = json.loads(text)
@@ -47,9 +48,13 @@ class PartitionedTable:
     def read(self, values: list[str] | None = None) -> DataFrame:
         """The table, or only the partitions with the given values (as ISO text)."""
         wanted = self.parts if values is None else {v: self.parts[v] for v in values if v in self.parts}
-        if not wanted:
+        return self.read_folders(list(wanted.values()))
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """The rows of some partition folders, for example those of an earlier state."""
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*wanted.values())
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def read_from(self, lowest: str) -> DataFrame:
         """Only the partitions whose value is at least `lowest` (partition pruning by listing)."""
@@ -61,47 +66,59 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, values: list[str], batch: int | None = None) -> None:
         """Replace the partitions `values` with `rows` (whose partition values must be among
         them); a listed partition without rows disappears from the table."""
-        self.version += 1
-        folder = f"{self.root}/v{self.version:06d}-{uuid.uuid4().hex}"  # an attempt that stopped leaves its own
-        part = self.partition_expr
-        _balanced(rows.select(*[f.name for f in self.schema.fields], part.alias("_part"))).write.mode(
-            "errorifexists").partitionBy("_part").parquet(folder)
-        written = {d.split("=", 1)[1] for d in list_dirs(self.spark, folder) if d.startswith("_part=")}
-        for v in values:
-            if v in written:
-                self.parts[v] = f"{folder}/_part={v}"
-            else:
-                self.parts.pop(v, None)
-        if batch is not None:
-            self.batch = batch
-        write_text_file(self.spark, f"{self.root}/{_MANIFEST}",
-                        json.dumps({"parts": self.parts, "version": self.version, "batch": self.batch}))
+        written = self._write(rows)
+        kept = {v: folder for v, folder in self.parts.items() if v not in values}
+        self._publish(kept | {v: written[v] for v in values if v in written}, self.batch if batch is None else batch)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole table (every partition written in one job)."""
+        self._publish(self._write(rows), self.batch)
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows into a new folder; returns the partition values found with their folders."""
         self.version += 1
         folder = f"{self.root}/v{self.version:06d}-{uuid.uuid4().hex}"  # an attempt that stopped leaves its own
-        part = self.partition_expr
-        _balanced(rows.select(*[f.name for f in self.schema.fields], part.alias("_part"))).write.mode(
+        _balanced(rows.select(*self.schema.names, self.partition_expr.alias("_part"))).write.mode(
             "errorifexists").partitionBy("_part").parquet(folder)
-        self.parts = {d.split("=", 1)[1]: f"{folder}/{d}" for d in list_dirs(self.spark, folder)
-                      if d.startswith("_part=")}
+        written = {d.split("=", 1)[1]: f"{folder}/{d}" for d in list_dirs(self.spark, folder) if d.startswith("_part=")}
+        self._written.update(written.values())
+        return written
+
+    def _publish(self, parts: dict[str, str], batch: int) -> None:
         write_text_file(self.spark, f"{self.root}/{_MANIFEST}",
-                        json.dumps({"parts": self.parts, "version": self.version, "batch": self.batch}))
+                        json.dumps({"parts": parts, "version": self.version, "batch": batch}))
+        self.parts, self.batch = parts, batch
+
+    def drop_superseded(self) -> int:
+        """Delete the partition folders that this object wrote and has replaced since; returns their
+        number. The current version stays, as do folders that another run wrote. Frames of an earlier
+        state cannot be read afterwards."""
+        old = sorted(self._written - set(self.parts.values()))
+        remove_folders(self.spark, old)
+        self._written.difference_update(old)
+        return len(old)
 
     def mark_batch(self, batch: int) -> None:
         """Record a micro-batch that changed nothing."""
-        self.batch = batch
-        write_text_file(self.spark, f"{self.root}/{_MANIFEST}",
-                        json.dumps({"parts": self.parts, "version": self.version, "batch": self.batch}))
+        self._publish(self.parts, batch)
 
     def upsert(self, changes: DataFrame, keys: list[str], batch: int | None = None,
                removed: DataFrame | None = None, keys_stay_in_partition: bool = False) -> None:
         """Replace the rows of `changes`' keys, add new keys, and drop the keys in `removed`,
         rewriting only the touched partitions: those of the new rows, plus those holding
         earlier rows of the same keys (found by a key-only scan, skipped when keys never
-        change partition and nothing is removed)."""
+        change partition and nothing is removed). The changes are stored first, so that the steps
+        below read them instead of computing them again."""
         part = self.partition_expr
+        folder = f"{self.root}/changes-{uuid.uuid4().hex}"
+        changes = write_and_read(changes.select(*self.schema.names), folder)
+        try:
+            self._apply(changes, part, keys, batch, removed, keys_stay_in_partition)
+        finally:
+            remove_folders(self.spark, [folder])
+
+    def _apply(self, changes: DataFrame, part: Column, keys: list[str], batch: int | None, removed: DataFrame | None,
+               keys_stay_in_partition: bool) -> None:
         touched = {r[0] for r in changes.select(part.alias("_p")).distinct().collect()}
         key_rows = changes.select(*keys)
         if removed is not None:

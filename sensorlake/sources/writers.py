@@ -79,6 +79,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
 
+def remove_folders(spark: SparkSession, folders: list[str]) -> None:
+    """Delete folders; callers pass only folders that they wrote themselves in the same run."""
+    for folder in folders:
+        fs, p = _hadoop_fs(spark, folder)
+        fs.delete(p, True)
+
+
 def replace_table(df: DataFrame, table_dir: str, *, partition_by: list[str] | None = None,
                   check_empty: bool = True) -> str:
     """Publish `df` as the new version of the table at `table_dir`; returns the version path.

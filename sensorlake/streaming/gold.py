@@ -18,7 +18,7 @@ from sensorlake import schemas, settings
 from sensorlake.functions.time import ntz_literal
 from sensorlake.plans import layers
 from sensorlake.plans.alerts import alert_message
-from sensorlake.plans.sensor import bound_telemetry, lookback_floor, lookback_rows, sensor_fact_build
+from sensorlake.plans.sensor import bound_telemetry, stored_floor, lookback_rows, sensor_fact_build
 from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.streaming.state import BatchTable, use_rocksdb_state
 
@@ -132,8 +132,7 @@ def start_sensor_fact(spark: SparkSession, stream: DataFrame, labels: DataFrame,
             return
         if bronze.batch < batch_id:
             bronze.upsert(changed, ["id"], batch_id)
-        newest = sensor.newest_value()
-        floor = lookback_floor(sensor.read([newest]) if newest else sensor.read())
+        floor = stored_floor(sensor)
         # Local time is never more than a day away from UTC, so older UTC dates cannot
         # hold rows at or after the local floor.
         first_day = (floor - dt.timedelta(days=1)).date()

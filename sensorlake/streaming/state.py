@@ -46,12 +46,6 @@ class BatchTable:
         write_text_file(self.spark, f"{self.table_dir}/{_POINTER}", json.dumps(body))
         return self.spark.read.schema(self.schema).parquet(version)
 
-    def advance(self, batch_id: int) -> None:
-        """Record `batch_id` as applied without writing data (nothing changed)."""
-        p = self._pointer() or {"version": None}
-        write_text_file(self.spark, f"{self.table_dir}/{_POINTER}",
-                        json.dumps({"batch": batch_id, "version": p.get("version")}))
-
     def seed(self, df: DataFrame) -> None:
         """Publish an initial state as batch -1 (before any micro-batch)."""
         version = f"{self.table_dir}/v-initial"
