@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake import schemas
+from sensorlake import schemas, settings
 from sensorlake.plans import layers
 from sensorlake.plans.lake import StationLake
+from sensorlake.plans.sensor import sensor_state_table
+from sensorlake.plans.stored import reading_table
 from sensorlake.session import configure, new_run_dir
 from sensorlake.streaming import gold, monitoring
 from sensorlake.streaming import sync as stream_sync
@@ -22,16 +24,6 @@ from sensorlake.sources.writers import path_exists
 from sensorlake.streaming.state import BatchTable
 
 
-def land_table(df: DataFrame, folder: str, rows_per_file: int = 5000) -> str:
-    """Land a table in a watched folder as a sequence of files, in its row order, so a
-    file stream picks it up over several micro-batches. A folder that was landed whole
-    stays as it is, so that a job resumes from its checkpoint."""
-    if path_exists(df.sparkSession, f"{folder}/_SUCCESS"):
-        return folder
-    df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    return folder
-
-
 def _in_place(data_dir: str, name: str) -> str:
     """Path of a stored table for a file stream, which takes a single file only as a pattern."""
     folder, _, file = table_path(data_dir, name).rpartition("/")
@@ -53,7 +45,8 @@ def stream_snapshot_sync(spark: SparkSession, data_dir: str, run_dir: str | None
     if state.version == 0:
         state.overwrite(p.raw("bronze_detections"))
     landing = f"{run}/landing"
-    stream_sync.land_snapshot(p.raw("detections"), landing, 1)
+    if not path_exists(spark, f"{landing}/markers"):
+        stream_sync.land_snapshot(p.raw("detections"), landing, 1)
     _run(stream_sync.start_snapshot_sync(spark, landing, state, layers.DETECTION_KEY, f"{run}/_checkpoint",
                                          f"{run}/merge_reports", schemas.DETECTIONS))
     return state.read()
@@ -63,27 +56,27 @@ def _lookups(p: StationLake):
     return p.labels, p.taxonomy, p.seed
 
 
-def stream_detection_fact(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_detection_fact(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                          batch_bytes: int = settings.STREAM_BATCH_BYTES) -> DataFrame:
     """The gold detection fact kept current while detection rows stream in."""
     configure(spark)
     p = StationLake(spark, data_dir)
     run = run_dir or new_run_dir(spark, "stream_detection_fact")
     table = PartitionedTable(spark, f"{run}/detection_fact", schemas.DETECTION_FACT, F.to_date("detected_at"))
-    landed = land_table(p.raw("detections"), f"{run}/landing/detections")
-    stream = gold.read_detection_stream(spark, landed, max_files=1)
+    stream = gold.read_detection_stream(spark, _in_place(data_dir, "detections"), batch_bytes)
     labels, taxonomy, seed = _lookups(p)
     _run(gold.start_detection_fact(spark, stream, labels, taxonomy, seed, table, f"{run}/_checkpoint"))
     return table.read()
 
 
-def stream_first_sightings(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_first_sightings(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                           batch_bytes: int = settings.STREAM_BATCH_BYTES) -> DataFrame:
     """One new-species alert per species as detections stream in (first heard, if confident)."""
     configure(spark)
     p = StationLake(spark, data_dir)
     run = run_dir or new_run_dir(spark, "stream_first_sightings")
     sightings = BatchTable(spark, f"{run}/sightings", gold.SIGHTINGS_SCHEMA)
-    landed = land_table(p.raw("detections"), f"{run}/landing/detections")
-    stream = gold.read_detection_stream(spark, landed, max_files=1)
+    stream = gold.read_detection_stream(spark, _in_place(data_dir, "detections"), batch_bytes)
     labels, taxonomy, seed = _lookups(p)
     staged = layers.stage_detections(stream, labels, taxonomy, seed)
     fact = layers.detection_fact(layers.clean_detections(staged))
@@ -91,31 +84,20 @@ def stream_first_sightings(spark: SparkSession, data_dir: str, run_dir: str | No
     return gold.sighting_alerts(sightings.read())
 
 
-def stream_sensor_fact(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_sensor_fact(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                       batch_bytes: int = settings.STREAM_BATCH_BYTES) -> DataFrame:
     """The sensor fact kept current as readings and detections stream in."""
     configure(spark)
     p = StationLake(spark, data_dir)
     run = run_dir or new_run_dir(spark, "stream_sensor_fact")
-    telemetry = BatchTable(spark, f"{run}/bronze_telemetry", schemas.RAW_TELEMETRY)
-    bronze = PartitionedTable(spark, f"{run}/bronze_detections", schemas.DETECTIONS,
-                              F.to_date(F.timestamp_seconds("detected_at")))
-    sensor = PartitionedTable(spark, f"{run}/sensor_fact", schemas.SENSOR_FACT, F.to_date("detected_at"))
-    landed_readings = land_table(p.raw("raw_telemetry"), f"{run}/landing/raw_telemetry")
-    readings = spark.readStream.schema(schemas.RAW_TELEMETRY).option("maxFilesPerTrigger", 1).parquet(landed_readings)
-
-    def load_readings(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= telemetry.last_batch():
-            return
-        merged = telemetry.read().unionByName(batch)
-        telemetry.publish(layers.telemetry_bronze(merged), batch_id)
-
-    _run(readings.writeStream.foreachBatch(load_readings).option("checkpointLocation", f"{run}/_ckpt_readings")
-         .trigger(availableNow=True).start())
-    landed = land_table(p.raw("detections"), f"{run}/landing/detections")
-    stream = gold.read_detection_stream(spark, landed, max_files=1)
-    labels, taxonomy, seed = _lookups(p)
-    _run(gold.start_sensor_fact(spark, stream, labels, taxonomy, seed, bronze, telemetry, sensor,
-                                f"{run}/_ckpt_detections"))
+    telemetry = reading_table(spark, f"{run}/bronze_telemetry")
+    bronze = stream_sync.bronze_state_table(spark, f"{run}/bronze_detections", schemas.DETECTIONS)
+    sensor = sensor_state_table(spark, f"{run}/sensor_fact")
+    readings = spark.readStream.schema(schemas.RAW_TELEMETRY).option("maxBytesPerTrigger", batch_bytes).parquet(
+        _in_place(data_dir, "raw_telemetry"))
+    _run(gold.start_readings(spark, readings, *_lookups(p), bronze, telemetry, sensor, f"{run}/_ckpt_readings"))
+    stream = gold.read_detection_stream(spark, _in_place(data_dir, "detections"), batch_bytes)
+    _run(gold.start_sensor_fact(spark, stream, *_lookups(p), bronze, telemetry, sensor, f"{run}/_ckpt_detections"))
     return sensor.read()
 
 

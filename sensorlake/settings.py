@@ -48,3 +48,6 @@ TOP_SPECIES_K = 15
 HEATMAP_K = 10
 NEW_ARRIVALS_K = 5
 DEFAULT_SEARCH_TERM = "warbler"
+
+# Input that one micro-batch of a table stream takes.
+STREAM_BATCH_BYTES = 16 * 1024**3

@@ -9,6 +9,7 @@ and the gold table is upserted for exactly those ids.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +19,28 @@ from sensorlake import schemas, settings
 from sensorlake.functions.time import ntz_literal
 from sensorlake.plans import layers
 from sensorlake.plans.alerts import alert_message
-from sensorlake.plans.sensor import bound_telemetry, stored_floor, lookback_rows, sensor_fact_build
-from sensorlake.sources.partitioned import PartitionedTable
+from sensorlake.plans.sensor import bound_telemetry, lookback_rows, sensor_fact_build, stored_floor
+from sensorlake.sources.partitioned import NULL_PARTITION, PartitionedTable
+from sensorlake.sources.writers import remove_folders, write_and_read
 from sensorlake.streaming.state import BatchTable, use_rocksdb_state
 
 
-def read_detection_stream(spark: SparkSession, folder: str, max_files: int = 4) -> DataFrame:
-    """Detection rows arriving as Parquet files, with the explicit raw schema."""
-    return spark.readStream.schema(schemas.DETECTIONS).option("maxFilesPerTrigger", max_files).parquet(folder)
+def read_detection_stream(spark: SparkSession, folder: str, batch_bytes: int = settings.STREAM_BATCH_BYTES) -> DataFrame:
+    """Detection rows arriving as Parquet files; a micro-batch takes new files up to `batch_bytes`, at least one."""
+    return spark.readStream.schema(schemas.DETECTIONS).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+
+
+def _once(apply, root: str):
+    """A micro-batch handler that stores its rows under `root` while it runs, as it reads them several
+    times and the streaming state should be computed once."""
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{root}/batch-{uuid.uuid4().hex}"
+        try:
+            apply(write_and_read(batch, folder), batch_id)
+        finally:
+            remove_folders(batch.sparkSession, [folder])
+
+    return handler
 
 
 def bronze_reduction(stream: DataFrame) -> DataFrame:
@@ -58,7 +73,7 @@ def start_detection_fact(spark: SparkSession, stream: DataFrame, labels: DataFra
         ids = changed.select(F.col("id").alias("detection_id"))
         gold.upsert(fact, ["detection_id"], batch_id, removed=ids)
 
-    writer = (reduced.writeStream.outputMode("update").foreachBatch(apply)
+    writer = (reduced.writeStream.outputMode("update").foreachBatch(_once(apply, gold.root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -113,8 +128,36 @@ def start_first_sightings(spark: SparkSession, fact_stream: DataFrame, sightings
 
 # Sensor fact ------------------------------------------------------------------------------
 
+def _days_around(days: list[str], before: int, after: int) -> list[str]:
+    """The given dates and their neighbours; rows without a date have no neighbours."""
+    dates = [dt.date.fromisoformat(d) for d in days if d != NULL_PARTITION]
+    return sorted({(d + dt.timedelta(days=n)).isoformat() for d in dates for n in range(-before, after + 1)})
+
+
+def start_readings(spark: SparkSession, readings: DataFrame, labels: DataFrame, taxonomy: DataFrame, seed: DataFrame,
+                   bronze: PartitionedTable, telemetry: PartitionedTable, sensor: PartitionedTable, checkpoint: str,
+                   available_now: bool = True):
+    """Store readings as they arrive and pair the detections near them anew, so that a late reading
+    reaches its detections without waiting for new ones. Only the dates that a micro-batch touches are
+    read and written. The pairing also runs when a stopped micro-batch is repeated; it changes nothing twice."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        days = [r[0] for r in batch.select(telemetry.partition_expr).distinct().collect()]
+        if telemetry.batch < batch_id:
+            telemetry.replace(layers.telemetry_bronze(telemetry.read(days).unionByName(batch)), days, batch_id)
+        detections = bronze.read(_days_around(days, 1, 1))
+        staged = layers.stage_detections(detections, labels, taxonomy, seed)
+        near = layers.clean_telemetry(layers.stage_telemetry(telemetry.read(_days_around(days, 3, 3))))
+        fact_utc = layers.detection_fact_with_utc(layers.clean_detections(staged))
+        sensor.upsert(sensor_fact_build(fact_utc, near), ["detection_id"])
+
+    writer = readings.writeStream.foreachBatch(_once(apply, telemetry.root)).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def start_sensor_fact(spark: SparkSession, stream: DataFrame, labels: DataFrame, taxonomy: DataFrame,
-                      seed: DataFrame, bronze: PartitionedTable, telemetry_table: BatchTable,
+                      seed: DataFrame, bronze: PartitionedTable, telemetry: PartitionedTable,
                       sensor: PartitionedTable, checkpoint: str, available_now: bool = True):
     """Keep the sensor fact current as detections arrive.
 
@@ -144,11 +187,13 @@ def start_sensor_fact(spark: SparkSession, stream: DataFrame, labels: DataFrame,
         older = fact_utc.filter(F.col("detected_at") < ntz_literal(floor)).join(ids, "detection_id", "left_semi")
         fact_utc = lookback_rows(fact_utc, floor).unionByName(older)
         oldest = changed.agg(F.min(F.timestamp_seconds("detected_at").cast("timestamp_ntz"))).first()[0]
-        clean_tel = layers.clean_telemetry(layers.stage_telemetry(telemetry_table.read()))
-        batch = sensor_fact_build(fact_utc, bound_telemetry(clean_tel, min(floor, oldest or floor)))
+        lowest = min(floor, oldest or floor)
+        readings = telemetry.read_from((lowest - dt.timedelta(days=3)).date().isoformat())
+        clean_tel = layers.clean_telemetry(layers.stage_telemetry(readings))
+        batch = sensor_fact_build(fact_utc, bound_telemetry(clean_tel, lowest))
         sensor.upsert(batch, ["detection_id"], batch_id)
 
-    writer = (reduced.writeStream.outputMode("update").foreachBatch(apply)
+    writer = (reduced.writeStream.outputMode("update").foreachBatch(_once(apply, sensor.root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

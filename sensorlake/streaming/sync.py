@@ -11,6 +11,7 @@ never applies a snapshot twice or skips one.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ STATS_SCHEMA = "seq long, snapshot string, status string, source_rows long, rows
 def land_snapshot(df: DataFrame, landing_dir: str, seq: int) -> str:
     """Write a snapshot into the landing folder, then its marker (the snapshot is visible
     to the stream only once complete)."""
-    path = f"{landing_dir.rstrip('/')}/snapshots/snap-{seq:010d}"
+    path = f"{landing_dir.rstrip('/')}/snapshots/snap-{seq:010d}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     write_text_file(df.sparkSession, f"{landing_dir.rstrip('/')}/markers/{seq:010d}.json",
                     json.dumps({"seq": seq, "snapshot": path}) + "\n")

@@ -66,13 +66,40 @@ def test_detection_fact_stream_equals_batch(spark, sf0001):
 
 def test_detection_fact_stream_restart_adds_nothing(spark, sf0001):
     run = tempfile.mkdtemp(prefix="stream-fact-")
-    streams.stream_detection_fact(spark, sf0001, run_dir=run)
+    first = streams.stream_detection_fact(spark, sf0001, run_dir=run)
+    version = PartitionedTable(spark, f"{run}/detection_fact", schemas.DETECTION_FACT, F.to_date("detected_at")).version
+    assert same_rows(streams.stream_detection_fact(spark, sf0001, run_dir=run), first)
     table = PartitionedTable(spark, f"{run}/detection_fact", schemas.DETECTION_FACT, F.to_date("detected_at"))
-    before = table.read().count()
+    assert table.version == version
+
+
+def test_fact_streams_do_not_depend_on_the_cut_into_files(spark, sf0001, tmp_path):
     p = StationLake(spark, sf0001)
-    stream = gold.read_detection_stream(spark, f"{run}/landing/detections", max_files=1)
-    gold.start_detection_fact(spark, stream, p.labels, p.taxonomy, p.seed, table, f"{run}/_checkpoint").awaitTermination()
-    assert table.read().count() == before
+    for name in ("raw_telemetry", "species_labels", "taxonomy_feed", "species_common_names"):
+        p.raw(name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    # Newest rows first, so that nearly every detection after the first file comes late.
+    p.raw("detections").repartitionByRange(3, F.col("detected_at").desc()).write.parquet(str(tmp_path / "detections.parquet"))
+    streamed = streams.stream_detection_fact(spark, str(tmp_path), batch_bytes=1)
+    assert same_rows(streamed, streams.stream_detection_fact(spark, sf0001))
+    sensor = streams.stream_sensor_fact(spark, str(tmp_path), batch_bytes=1)
+    full = StationLake(spark, sf0001, bronze=dedup_by_key(p.raw("detections"), ["id"])).sensor_fact
+    assert {r[0] for r in sensor.select("detection_id").collect()} == {r[0] for r in full.select("detection_id").collect()}
+
+
+def test_late_reading_reaches_its_detection(spark, sf0001, tmp_path):
+    p = StationLake(spark, sf0001)
+    for name in ("detections", "species_labels", "taxonomy_feed", "species_common_names"):
+        p.raw(name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    full = StationLake(spark, sf0001, bronze=dedup_by_key(p.raw("detections"), ["id"])).sensor_fact
+    paired = F.col("enclosure_temp_f").isNotNull()
+    busiest = full.filter(paired).groupBy(F.to_date("detected_at").alias("day")).count().orderBy(F.desc("count"), "day").first()
+    readings, late = p.raw("raw_telemetry"), F.col("recorded_at").startswith(busiest["day"].isoformat())
+    readings.filter(~late).write.parquet(str(tmp_path / "raw_telemetry.parquet"))
+    run = str(tmp_path / "run")
+    before = streams.stream_sensor_fact(spark, str(tmp_path), run_dir=run).filter(paired).count()
+    readings.filter(late).write.mode("append").parquet(str(tmp_path / "raw_telemetry.parquet"))
+    after = streams.stream_sensor_fact(spark, str(tmp_path), run_dir=run)
+    assert before < after.filter(paired).count() == full.filter(paired).count()
 
 
 def test_hourly_coverage_stream_equals_batch(spark, sf0001):
