@@ -42,8 +42,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics and the keep-or-drop verdict of each document."""
     docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
-    table = quality.likeness_table(docs, quality.trusted_ids(labels))
-    return quality.score_documents(docs.select("doc_id", "text"), table).select("doc_id", "judged.*")
+    table, least = quality.fit_likeness(docs, labels)
+    return quality.score_documents(docs.select("doc_id", "text"), table, min_likeness=least).select("doc_id", "judged.*")
 
 
 def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
