@@ -93,7 +93,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, *, span_words: int = S
     )
     covered = F.aggregate(
         "spans", F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("n")),
-        lambda a, s: F.struct(s["end"].alias("end"),
+        lambda a, s: F.struct(F.greatest(a["end"], s["end"]).alias("end"),
                               (a["n"] + s["end"] - F.least(s["end"], F.greatest(a["end"], s["first"]))).alias("n")),
         lambda a: a["n"],
     )
