@@ -2,7 +2,8 @@
 
 The vocabulary has strict terms, of which one is enough to reject a URL, and soft terms, of which
 several different ones are needed. One Aho-Corasick automaton finds all terms in a single pass
-over the URL; a term counts only where no letter or digit touches it. Rules for hosts and their
+over the whole URL, query and fragment included, with its percent escapes resolved; a term counts
+only where no letter or digit touches it. Rules for hosts and their
 subdomains, with an optional path, come first: the longest one that fits decides."""
 
 from __future__ import annotations
@@ -10,16 +11,15 @@ from __future__ import annotations
 import functools
 import re
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Words that mark adult, gambling and drug spam by themselves, and words that do so together.
-STRICT_TERMS = ("casino", "escort", "hentai", "porn", "viagra", "xxx")
-SOFT_TERMS = ("adult", "ads", "bet", "bets", "bonus", "cheap", "click", "dating", "deal", "free", "loan", "pills", "poker",
-              "sex", "track", "win")
+from sensorlake.llm.url_terms import SOFT_TERMS, STRICT_TERMS
+
 MIN_SOFT = 2
 HOST_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -66,10 +66,10 @@ def count_terms(address: str, strict: tuple[str, ...], soft: tuple[str, ...]) ->
 def judge_urls(pages: DataFrame, *, rules: dict[str, str] = HOST_RULES, strict: tuple[str, ...] = STRICT_TERMS,
                soft: tuple[str, ...] = SOFT_TERMS, min_soft: int = MIN_SOFT) -> DataFrame:
     """Per row of `pages`: page_id, host, path, rule (or null), verdict (allow or block) and the
-    numbers of different strict and soft terms in host and path.
+    numbers of different strict and soft terms anywhere in the URL.
 
     Without a fitting rule a URL is blocked for one strict term or `min_soft` different soft
-    terms. Null and malformed URLs have an empty host and path and are allowed."""
+    terms. A URL without `://` has an empty host and path, but its terms count; null is allowed."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,7 +77,7 @@ def judge_urls(pages: DataFrame, *, rules: dict[str, str] = HOST_RULES, strict:
             for url in batch.column(1).to_pylist():
                 host, path = split_url(url)
                 rule = matching_rule(host, path, rules)
-                n_strict, n_soft = count_terms(host + path, strict, soft)
+                n_strict, n_soft = count_terms(unquote(url or ""), strict, soft)
                 own = "block" if n_strict or n_soft >= min_soft else "allow"
                 rows.append((host, path, rule, rules[rule] if rule else own, n_strict, n_soft))
             columns = list(zip(*rows)) if rows else [()] * 6
