@@ -53,11 +53,11 @@ def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the pages as WARC files and list the records that read back."""
+    """Archive the pages as WARC files and list the records that read back, by the payloads found there."""
     pages = read_table(spark, data_dir, "pages")
     folder = new_run_dir(spark, "warc")
     warc.archive_pages(pages, folder)
-    return warc.read_pages(spark, folder, payload=False).drop("payload", "url")
+    return warc.read_pages(spark, folder).drop("payload", "url")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@
     spark.read.format("warc").option("payload", "false").load(folder).filter("record_type = 'revisit'")
 
 Each file is one partition. A reader parses a record's headers first: if they fail a pushed
-filter, or if payloads are not asked for, the payload is skipped without being decoded. Files are
+filter, or if payloads are not asked for, the payload is skipped without being decoded. Where the payload of a response
+is read, its length and digest are computed from it, so that damage shows. Files are
 reached through pyarrow, so folders may lie on any store that it knows."""
 
 from __future__ import annotations
@@ -29,10 +30,14 @@ from sensorlake.llm.sizes import broadcast_if_small
 
 SCHEMA = """record_id string, record_type string, target_uri string, refers_to string, payload_bytes long,
             payload_digest string, payload binary"""
+ARROW_SCHEMA = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("target_uri", pa.string()),
+                          ("refers_to", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
+                          ("payload", pa.binary())])
 HEADER_COLUMNS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_uri": "WARC-Target-URI",
                   "refers_to": "WARC-Refers-To", "payload_digest": "WARC-Payload-Digest"}
 STAGING = "_staging"
 BATCH_BYTES = 8 << 20
+BATCH_ROWS = 10_000
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -40,11 +45,15 @@ def _headers(lines: Iterable[tuple[str, str | int]]) -> bytes:
     return "".join(f"{name}: {value}\r\n" for name, value in lines).encode() + b"\r\n"
 
 
+def payload_digest(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 def format_record(record_id: str, uri: str | None, refers_to: str | None, payload: bytes) -> bytes:
     """One WARC 1.1 record: a response with its payload, or a revisit that names the record with it.
 
     Both hold the HTTP headers, so the length of the payload is known for a revisit too."""
-    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    digest = payload_digest(payload)
     block = b"HTTP/1.1 200 OK\r\n" + _headers([("Content-Type", "text/html; charset=utf-8"), ("Content-Length", len(payload))])
     headers = [("WARC-Type", "revisit" if refers_to else "response"), ("WARC-Record-ID", f"<{record_id}>"),
                ("WARC-Date", "1970-01-01T00:00:00Z"), ("WARC-Payload-Digest", f"sha1:{digest}"),
@@ -85,10 +94,29 @@ def read_records(stream, wanted, with_payload: bool) -> Iterator[tuple]:
                 length = int(_read_headers(stream).get("content-length", end - stream.tell()))
             if with_payload and row["record_type"] != "revisit":
                 payload = stream.read(end - stream.tell())
+                if row["record_type"] == "response":
+                    length, row["payload_digest"] = len(payload), payload_digest(payload)
             yield (*[row[c] for c in ("record_id", "record_type", "target_uri", "refers_to")], length, row["payload_digest"], payload)
         stream.seek(end)
 
 
+def _batches(rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of SCHEMA that close once they hold BATCH_BYTES of payloads or BATCH_ROWS rows."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[-1] or b"")
+        if size >= BATCH_BYTES or len(held) >= BATCH_ROWS:
+            yield _batch(held)
+            held, size = [], 0
+    if held:
+        yield _batch(held)
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), ARROW_SCHEMA.types)], schema=ARROW_SCHEMA)
+
+
 @dataclass
 class WarcFile(InputPartition):
     path: str
@@ -107,10 +135,10 @@ class WarcReader(DataSourceReader):
         self.prefixes: list[tuple[str, str]] = []
 
     def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
-        """Takes equality, membership and prefix tests on header columns."""
+        """Takes equality, membership and prefix tests on columns that come from the headers."""
         for f in filters:
             column = f.attribute[0] if isinstance(f, (EqualTo, In, StringStartsWith)) else None
-            if column not in HEADER_COLUMNS:
+            if column not in HEADER_COLUMNS or column == "payload_digest" and self.with_payload:
                 yield f
             elif isinstance(f, StringStartsWith):
                 self.prefixes.append((column, f.value))
@@ -133,7 +161,7 @@ class WarcReader(DataSourceReader):
         store, _ = fs.FileSystem.from_uri(self.path)
         with store.open_input_file(partition.path) as raw:
             stream = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else raw
-            yield from read_records(stream, self._wanted, self.with_payload)
+            yield from _batches(read_records(stream, self._wanted, self.with_payload))
 
 
 class WarcWriter(DataSourceArrowWriter):
@@ -159,7 +187,7 @@ class WarcWriter(DataSourceArrowWriter):
 
 
 class WarcDataSource(DataSource):
-    """Option path: a folder. Option payload: `false` leaves the column payload null."""
+    """Option path: a folder. Option payload: `false` reads only headers and leaves the column payload null."""
 
     @classmethod
     def name(cls) -> str:
@@ -203,7 +231,10 @@ def archive_pages(pages: DataFrame, path: str, *, min_bytes: int = 0) -> None:
 
 def read_pages(spark: SparkSession, path: str, *, payload: bool = True) -> DataFrame:
     """The archived pages: page_id, payload_bytes, payload_digest, record_type, refers_to (a page_id
-    or null), url and payload (null for revisits, and for all if `payload` is false)."""
+    or null), url and payload (null for revisits, and for all if `payload` is false).
+
+    Length and digest of a response are those of its payload; if `payload` is false, and for
+    revisits, they are those that the headers name."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
     records = spark.read.format("warc").option("payload", str(payload).lower()).load(path)
