@@ -3,13 +3,15 @@ operator, with its production parameters, to the whole table."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import decontaminate, lines, mixing, quality, sharding, simhash, substrings, tokens, urls, warc
+from sensorlake.llm import decontaminate, languages, lines, mixing, quality, sharding, simhash, substrings, tokens, urls, vectors, warc
+from sensorlake.llm.sizes import broadcast_if_small
 from sensorlake.session import configure, new_run_dir
 from sensorlake.sources.tables import table_path
 
@@ -85,3 +87,25 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without the lines that many sources share."""
     return lines.remove_boilerplate(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of each document; a fifth of the documents, by id, teaches the model nothing."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    found = languages.identify_languages(docs, languages.fit_languages(docs.filter(~held_out)))
+    main = F.get("languages", F.lit(0))
+    return found.select("doc_id", held_out.alias("held_out"), F.coalesce(main["lang"], F.lit("und")).alias("lang_pred"),
+                        F.coalesce(main["share"], F.lit(0.0)).alias("score"), "languages")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector as a short code, with what the codes lose, per vector and per label."""
+    coded, books = vectors.compress_vectors(read_table(spark, data_dir, "embeddings"))
+    coded = coded.checkpoint()
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")).checkpoint()
+    found = coded.join(broadcast_if_small(labels, 100), F.col("label").eqNullSafe(F.col("of")))
+    digits = F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return found.select("vec_id", F.array_join(digits, "").alias("code"), "error", "label_error",
+                        F.lit(digest).alias("codebooks_sha256"), "label")
