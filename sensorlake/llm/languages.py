@@ -67,7 +67,7 @@ def fit_languages(docs: DataFrame, *, sample: int = SAMPLE, most_languages: int
 
     About `sample` documents of each language are counted, chosen by a hash. The most frequent
     `most_languages` langs are learned, which bounds the model to 25 MB."""
-    known = docs.filter("text is not null and lang is not null")
+    known = docs.select("doc_id", "text", "lang").filter("text is not null and lang is not null")
     sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
     sizes = {r["lang"]: r["count"] for r in sorted(sizes, key=lambda r: r["lang"])}
     names = list(sizes)

@@ -11,7 +11,7 @@ from sensorlake.llm import languages
 from sensorlake.llm.jobs import document_languages
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu", "ren"], "bb": ["schü", "er", "ung", "ach", "tz"], "cc": ["ци", "на", "ро", "вет"]}
-SCHEMA = "doc_id long, text string, lang string, languages int"
+SCHEMA = "doc_id long, text string, lang string, of int"
 
 
 def prose(draw: random.Random, lang: str, words: int) -> str:
