@@ -25,6 +25,7 @@ END_ID = 0
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
 KNOWN_PIECES = 400_000  # pieces of text whose ids a worker remembers
+WORDS_A_CALL = 8_000  # an encoding takes far more memory than its ids
 
 # Places where a cut before a single space could part a run of white space.
 _RISKY = re.compile(r"\s \s|\s \Z")
@@ -70,8 +71,9 @@ def encode_all(texts: list[str], tokenizer: str) -> list[bytes]:
     new = {p for pieces in cut for p in pieces if p not in known}
     words = [p for p in new if _ONE_WORD.fullmatch(p)]
     others = [p for p in new if not _ONE_WORD.fullmatch(p)]
-    if words:
-        known.update(zip(words, _encode_words(model, words)))
+    for at in range(0, len(words), WORDS_A_CALL):
+        some = words[at : at + WORDS_A_CALL]
+        known.update(zip(some, _encode_words(model, some)))
     known.update(zip(others, _encode_each(model, others)))
     return [_encode_each(model, [t])[0] if w else b"".join(map(known.__getitem__, pieces))
             for t, w, pieces in zip(texts, whole, cut)]
