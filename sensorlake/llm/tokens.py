@@ -68,20 +68,24 @@ def encode_all(texts: list[str], tokenizer: str) -> list[bytes]:
         known.clear()
     whole = [bool(_RISKY.search(t)) or "<|" in t for t in texts]
     cut = [[] if w else _cut(t) for t, w in zip(texts, whole)]
-    new = {p for pieces in cut for p in pieces if p not in known}
-    words = [p for p in new if _ONE_WORD.fullmatch(p)]
-    others = [p for p in new if not _ONE_WORD.fullmatch(p)]
+    new = set().union(*cut) - known.keys()
+    pieces = {p: p[:-1] if p.endswith(" ") else " " + p for p in new}
+    words = [p for p in new if _ONE_WORD.fullmatch(pieces[p])]
+    others = [p for p in new if not _ONE_WORD.fullmatch(pieces[p])]
     for at in range(0, len(words), WORDS_A_CALL):
         some = words[at : at + WORDS_A_CALL]
-        known.update(zip(some, _encode_words(model, some)))
-    known.update(zip(others, _encode_each(model, others)))
-    return [_encode_each(model, [t])[0] if w else b"".join(map(known.__getitem__, pieces))
-            for t, w, pieces in zip(texts, whole, cut)]
+        known.update(zip(some, _encode_words(model, [pieces[p] for p in some])))
+    known.update(zip(others, _encode_each(model, [pieces[p] for p in others])))
+    return [_encode_each(model, [t])[0] if w else b"".join(map(known.__getitem__, found))
+            for t, w, found in zip(texts, whole, cut)]
 
 
 def _cut(text: str) -> list[str]:
-    first, *rest = text.split(" ")
-    return [first, *[" " + p for p in rest]]
+    """The pieces of a text between its spaces. All but the first have a space before them; a space
+    after it marks the first."""
+    pieces = text.split(" ")
+    pieces[0] += " "
+    return pieces
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, *, end_id: int = END_ID) -> None:
