@@ -1,7 +1,9 @@
 """Words that mark unwanted web addresses, by subject and in several languages.
 
-A strict term marks an address by itself: it has hardly any other use. A soft term also has
-harmless uses and needs others beside it. Terms are in lower case and are matched as whole words."""
+A strict term marks an address by itself: it has hardly any other use. A soft term also stands in
+ordinary addresses, though seldom beside another one of its subject. Everyday words such as money,
+offer or drug are left out: they say nothing about an address. Terms are in lower case and are
+matched as whole words."""
 
 from __future__ import annotations
 
@@ -21,35 +23,30 @@ _STRICT = """
     adfly clickbank crackz fakeid fullz keygen keygens linkbuilding linkfarm linkfarms paydayloan paydayloans
     pyramidscheme serialz warez
 """
-_SOFT = """
-    adult adults amateur amateurs anal ass babe babes bikini bitch bondage breast breasts busty cam cams chat cheating
-    chicks cock cocks companion cum dating desire dirty exotic explicit fetish flirt fuck hardcore hooker hookers
-    hookup hookups horny hot incest intimate kink kinky latex lingerie lonely lust masturbate masturbation mature
-    naked naughty nipples nude nudes nudity orgasm orgy panties penis pron prostitute prostitutes pussy putas seduce
-    sensual sex sexe sexo sexual sexy shaved singles strip stripper strippers sugardaddy swinger swingers taboo tits
-    uncensored vagina voyeur webcam webcams whore whores
-
-    baccarat bet bets betting bingo blackjack bookie bookmaker bookmakers chips craps dice gamble gambler gambling
-    holdem jackpot jackpots jeux juego juegos lottery lotto odds payout poker prize prizes punters raffle roulette
-    slot slots spins stake stakes sweepstakes tipster wager wagering wagers wetten win winner winners winning wins
-
-    adderall alprazolam ambien amoxil anabolic ativan cannabis cbd clenbuterol clomid codeine detox diazepam diet
-    dosage drug drugs enhancement enlargement ephedrine erectile fentanyl generic hemp herbal hydrocodone klonopin
-    kratom lorazepam marijuana medication meds modafinil muscle nootropic otc oxycodone oxycontin percocet pharma
-    pharmacy phentermine pill pills potency prescription propecia sildenafil slimming steroids supplement supplements
-    tadalafil testosterone tramadol valium vape vardenafil vicodin weed weightloss xanax zolpidem zopiclone
-
-    bargain bargains billig binary bitcoin bonus borrow cash cashback cheap cheapest clearance coupon coupons credit
-    crypto deal deals debt discount discounts earn exclusive fake fast forex free freebie freebies gift giveaway
-    gratis gratuit guaranteed income instant invest investment kredit loan loans luxury millionaire money mortgage
-    offer offers outlet payday profit profits promo promotion quick refinance replica replicas rich risk sale trading
-    unlimited unsecured voucher vouchers wholesale
-
-    ad ads adserver affiliate affiliates backlink backlinks bot botnet bots bulk buy carding click clickbait clicks
-    cloaking crack cracked cracks cvv darknet doorway download downloads exploit farm followers hack hacked hackforums
-    hacks keylogger likes links malware mlm nulled phisher phishing ponzi popunder popup popups proxy rank ranking
-    ransomware redirect scam scammer scams seo serial serials shoplifting spam spambot spammer spammers spamming
-    sponsored spoof spyware stresser torrent torrents track tracker tracking traffic trojan unlock unlocked viral
-"""
+_SOFT = {
+    "sex": """
+        adult amateur babe babes bondage busty cum dating erotico fetish fuck fucking girls hardcore hooker hookers hookup
+        hookups horny incest kinky naked nude nudes nudity orgasm orgy panties prostitutes pussy putas sex sexe sexo
+        sexual sexy sluts strippers sugardaddy swinger swingers taboo tits uncensored voyeur webcam whore whores x xx
+    """,
+    "gambling": """
+        baccarat bet bets betting bingo blackjack bookie bookies bookmaker bookmakers craps free gambler gambling holdem
+        jackpot jackpots juegos lotto payout poker punters roulette slot slots spins stakes sweepstakes tipster wager
+        wagering wagers wetten
+    """,
+    "pills": """
+        adderall alprazolam ambien amoxil anabolic ativan buy cheap clenbuterol clomid codeine diazepam enlargement
+        erectile fentanyl hydrocodone klonopin kratom lorazepam modafinil oxycodone oxycontin percocet phentermine pill
+        pills propecia sildenafil steroids tadalafil tramadol valium vardenafil vicodin xanax zolpidem zopiclone
+    """,
+    "money": """
+        binary bitcoin cashback forex guaranteed instant kredit millionaire payday profit profits refinance replica
+        replicas unsecured
+    """,
+    "abuse": """
+        adserver backlinks botnet carding clickbait cloaking crack cracked cracks cvv darknet doorway farm hacked
+        hackforums keylogger nulled phisher ponzi popunder serial spam spambot spammer spammers spamming stresser trojan
+    """,
+}
 STRICT_TERMS = tuple(_STRICT.split())
-SOFT_TERMS = tuple(_SOFT.split())
+SOFT_TERMS = {subject: tuple(terms.split()) for subject, terms in _SOFT.items()}

@@ -1,7 +1,7 @@
 """URL filters: host rules and a weighted vocabulary.
 
 The vocabulary has strict terms, of which one is enough to reject a URL, and soft terms, of which
-several different ones are needed. One Aho-Corasick automaton finds all terms in a single pass
+several different ones of the same subject are needed. One Aho-Corasick automaton finds all terms in a single pass
 over the whole URL, query and fragment included, with its percent escapes resolved; a term counts
 only where no letter or digit touches it. Rules for hosts and their
 subdomains, with an optional path, come first: the longest one that fits decides."""
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import re
+from collections import Counter
 from collections.abc import Iterator
 from urllib.parse import unquote
 
@@ -42,34 +43,42 @@ def matching_rule(host: str, path: str, rules: dict[str, str]) -> str | None:
 
 
 @functools.lru_cache(maxsize=8)
-def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Automaton:
+def _automaton(strict: tuple[str, ...], soft: tuple[tuple[str, tuple[str, ...]], ...]) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
-    for term in (*soft, *strict):
-        automaton.add_word(term, (term, term in strict))
+    for subject, terms in (*soft, (None, strict)):
+        for term in terms:
+            automaton.add_word(term, (term, subject))
     automaton.make_automaton()
     return automaton
 
 
-def count_terms(address: str, strict: tuple[str, ...], soft: tuple[str, ...]) -> tuple[int, int]:
-    """How many different strict and soft terms stand in `address` as whole words."""
-    if not strict and not soft:
+def count_terms(address: str, strict: tuple[str, ...] = STRICT_TERMS, soft: dict[str, tuple[str, ...]] = SOFT_TERMS) -> tuple[int, int]:
+    """How many different strict terms stand in `address` as whole words, and how many soft ones of
+    the subject that has most."""
+    if not strict and not any(soft.values()):
         return 0, 0
     text, found = address.translate(_UPPER), set()
-    for end, (term, is_strict) in _automaton(strict, soft).iter(text):
+    for end, (term, subject) in _automaton(strict, tuple(soft.items())).iter(text):
         before, after = text[end - len(term) : end - len(term) + 1] if end >= len(term) else "", text[end + 1 : end + 2]
         if not before.isalnum() and not after.isalnum():
-            found.add((term, is_strict))
-    n_strict = sum(is_strict for _, is_strict in found)
-    return n_strict, len(found) - n_strict
+            found.add((term, subject))
+    counts = Counter(subject for _, subject in found)
+    return counts.pop(None, 0), max(counts.values(), default=0)
+
+
+def is_unwanted(url: str | None, *, min_soft: int = MIN_SOFT) -> bool:
+    """Whether the vocabulary rejects a URL."""
+    n_strict, n_soft = count_terms(unquote(url or ""))
+    return n_strict > 0 or n_soft >= min_soft
 
 
 def judge_urls(pages: DataFrame, *, rules: dict[str, str] = HOST_RULES, strict: tuple[str, ...] = STRICT_TERMS,
-               soft: tuple[str, ...] = SOFT_TERMS, min_soft: int = MIN_SOFT) -> DataFrame:
+               soft: dict[str, tuple[str, ...]] = SOFT_TERMS, min_soft: int = MIN_SOFT) -> DataFrame:
     """Per row of `pages`: page_id, host, path, rule (or null), verdict (allow or block) and the
-    numbers of different strict and soft terms anywhere in the URL.
+    numbers of different terms anywhere in the URL: strict ones, and soft ones of the subject with most.
 
     Without a fitting rule a URL is blocked for one strict term or `min_soft` different soft
-    terms. A URL without `://` has an empty host and path, but its terms count; null is allowed."""
+    terms of one subject. A URL without `://` has an empty host and path, but its terms count; null is allowed."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
