@@ -16,8 +16,9 @@ from sensorlake.plans.lake import StationLake
 from sensorlake.plans.sensor import sensor_state_table
 from sensorlake.plans.stored import reading_table
 from sensorlake.session import configure, new_run_dir
-from sensorlake.streaming import gold, monitoring
+from sensorlake.streaming import gold, monitoring, sensor
 from sensorlake.streaming import sync as stream_sync
+from sensorlake.sources.keyed import KeyedTable
 from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.sources.tables import table_path
 from sensorlake.sources.writers import path_exists
@@ -62,7 +63,7 @@ def stream_detection_fact(spark: SparkSession, data_dir: str, run_dir: str | Non
     configure(spark)
     p = StationLake(spark, data_dir)
     run = run_dir or new_run_dir(spark, "stream_detection_fact")
-    table = PartitionedTable(spark, f"{run}/detection_fact", schemas.DETECTION_FACT, F.to_date("detected_at"))
+    table = KeyedTable(spark, f"{run}/detection_fact", schemas.DETECTION_FACT, F.to_date("detected_at"), "detection_id")
     stream = gold.read_detection_stream(spark, _in_place(data_dir, "detections"), batch_bytes)
     labels, taxonomy, seed = _lookups(p)
     _run(gold.start_detection_fact(spark, stream, labels, taxonomy, seed, table, f"{run}/_checkpoint"))
@@ -86,19 +87,18 @@ def stream_first_sightings(spark: SparkSession, data_dir: str, run_dir: str | No
 
 def stream_sensor_fact(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                        batch_bytes: int = settings.STREAM_BATCH_BYTES) -> DataFrame:
-    """The sensor fact kept current as readings and detections stream in."""
+    """The sensor fact kept current as readings and detections stream in together."""
     configure(spark)
     p = StationLake(spark, data_dir)
     run = run_dir or new_run_dir(spark, "stream_sensor_fact")
-    telemetry = reading_table(spark, f"{run}/bronze_telemetry")
-    bronze = stream_sync.bronze_state_table(spark, f"{run}/bronze_detections", schemas.DETECTIONS)
-    sensor = sensor_state_table(spark, f"{run}/sensor_fact")
+    table = sensor_state_table(spark, f"{run}/sensor_fact")
     readings = spark.readStream.schema(schemas.RAW_TELEMETRY).option("maxBytesPerTrigger", batch_bytes).parquet(
         _in_place(data_dir, "raw_telemetry"))
-    _run(gold.start_readings(spark, readings, *_lookups(p), bronze, telemetry, sensor, f"{run}/_ckpt_readings"))
-    stream = gold.read_detection_stream(spark, _in_place(data_dir, "detections"), batch_bytes)
-    _run(gold.start_sensor_fact(spark, stream, *_lookups(p), bronze, telemetry, sensor, f"{run}/_ckpt_detections"))
-    return sensor.read()
+    detections = gold.read_detection_stream(spark, _in_place(data_dir, "detections"), batch_bytes)
+    _run(sensor.start_sensor_fact(
+        sensor.arrivals(detections, readings), *_lookups(p), sensor.bronze_table(spark, f"{run}/bronze_detections"),
+        reading_table(spark, f"{run}/bronze_telemetry"), table, f"{run}/_checkpoint"))
+    return table.read()
 
 
 def stream_hourly_coverage(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ version; the diff gives the counts and tells whether anything needs writing at a
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -190,7 +191,8 @@ def incremental_upsert(previous: DataFrame, batch: DataFrame, key: str) -> DataF
 
 
 def snapshot_merge_into(source: DataFrame, state, keys: list[str], order_by: list[str] | None = None,
-                        min_ratio: float = settings.GUARD_MIN_RATIO, batch_id: int | None = None) -> dict:
+                        min_ratio: float = settings.GUARD_MIN_RATIO, batch_id: int | None = None,
+                        report: Callable[[dict], None] | None = None) -> dict:
     """Merge a full snapshot into a keyed table stored as a `PartitionedTable`, rewriting
     only the partitions that change.
 
@@ -201,7 +203,8 @@ def snapshot_merge_into(source: DataFrame, state, keys: list[str], order_by: lis
     the snapshot and every other one is kept by reference. An unchanged snapshot writes
     nothing. Returns the merge counts, with those of each partition value under `partitions`
     (a key that changes its partition counts in the new one); raises `SnapshotRefused` before
-    writing when the guard fails."""
+    writing when the guard fails. `report` gets the counts before anything is written, so a
+    report that must exist for every merge can be stored first."""
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
@@ -217,6 +220,8 @@ def snapshot_merge_into(source: DataFrame, state, keys: list[str], order_by: lis
             f"snapshot refused: {stats['source_rows']} distinct keys against {stats['rows_before']} target rows")
     touched = sorted({v for v, p in partitions.items() if p["inserted"] + p["updated"] + p["deleted"]}
                      | {v for r in counts for v in r["left"]})
+    if report is not None:
+        report(stats)
     if touched:
         rows = deduped.filter(state.partition_expr.isin(touched))
         state.replace(rows, touched, batch_id)

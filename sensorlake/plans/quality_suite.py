@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import settings
 from sensorlake.functions.time import as_naive_utc, ntz_literal
-from sensorlake.session import CALLER_ZONE
+from sensorlake.session import caller_zone
 
 
 @dataclass(frozen=True)
@@ -115,12 +115,9 @@ def table_checks(spark: SparkSession, table: str, df: DataFrame, tables: dict[st
 
 def session_check(spark: SparkSession) -> DataFrame:
     """Fails if the session was not in UTC when it came, although jobs then run in UTC."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    if zone == "UTC":
-        zone = spark.conf.get(CALLER_ZONE, zone)
     return spark.range(1).select(
         F.lit("tz:session.zone").alias("check_name"),
-        F.lit(int(zone not in ("UTC", "Etc/UTC"))).cast("bigint").alias("failures"))
+        F.lit(int(caller_zone(spark) not in ("UTC", "Etc/UTC"))).cast("bigint").alias("failures"))
 
 
 def run_suite(spark: SparkSession, tables: dict[str, DataFrame], as_of: dt.datetime = settings.DEFAULT_AS_OF) -> DataFrame:

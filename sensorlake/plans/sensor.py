@@ -20,6 +20,7 @@ from sensorlake.operators.joins import nearest_join
 from sensorlake.operators.quality import schema_problems
 from sensorlake.operators.sync import incremental_upsert
 from sensorlake.schemas import SENSOR_FACT as SENSOR_FACT_SCHEMA
+from sensorlake.sources.keyed import KeyedTable
 from sensorlake.sources.partitioned import PartitionedTable
 
 SENSOR_COLUMNS = ["detection_id", "detected_at", "common_name", "scientific_name", "confidence_score",
@@ -103,9 +104,9 @@ def sensor_fact_incremental(previous: DataFrame, fact_utc: DataFrame, telemetry:
     return incremental_upsert(previous.select(*SENSOR_COLUMNS), batch, "detection_id")
 
 
-def sensor_state_table(spark, root: str) -> PartitionedTable:
-    """The sensor fact kept as one folder per local date of `detected_at`."""
-    return PartitionedTable(spark, root, SENSOR_FACT_SCHEMA, F.to_date("detected_at"))
+def sensor_state_table(spark, root: str) -> KeyedTable:
+    """The sensor fact kept as one folder per local date of `detected_at`, with a lookup of its ids."""
+    return KeyedTable(spark, root, SENSOR_FACT_SCHEMA, F.to_date("detected_at"), "detection_id")
 
 
 def sensor_fact_incremental_into(state: PartitionedTable, fact_utc: DataFrame, telemetry: DataFrame,
@@ -118,7 +119,7 @@ def sensor_fact_incremental_into(state: PartitionedTable, fact_utc: DataFrame, t
     state (read from its newest date alone) minus `days`; the batch rebuilds the fact rows
     at or after the floor; the batch replaces rows of its ids and adds new ids, never
     deleting. Only the dates of the batch's rows and the dates holding earlier rows of
-    its ids (found by an id-only scan) are rewritten. Returns the new state."""
+    its ids (found through the table's lookup) are rewritten. Returns the new state."""
     floor = stored_floor(state, days)
     batch = sensor_fact_build(lookback_rows(fact_utc, floor), bound_telemetry(telemetry, floor, tolerance_minutes),
                               tolerance_minutes)

@@ -15,11 +15,12 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-# Keeps the time zone that the session had before `configure` set it to UTC.
+# Keeps the time zone that the session had before `configure` changed it to UTC.
 CALLER_ZONE = "sensorlake.caller.timeZone"
+# UTC by its other name, so that a caller who sets the zone to UTC later can be told apart.
+_OWN_UTC = "Etc/UTC"
 
 _SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -31,8 +32,9 @@ def configure(spark: SparkSession) -> SparkSession:
     """Pin the session to UTC, enable adaptive execution, make sure reliable checkpoints
     have a folder and that executors can import this package (idempotent)."""
     zone = spark.conf.get("spark.sql.session.timeZone")
-    if zone != "UTC" or spark.conf.get(CALLER_ZONE, None) is None:
+    if zone not in ("UTC", _OWN_UTC):
         spark.conf.set(CALLER_ZONE, zone)
+        spark.conf.set("spark.sql.session.timeZone", _OWN_UTC)
     for key, value in _SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
@@ -41,6 +43,12 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def caller_zone(spark: SparkSession) -> str:
+    """The session's time zone as the caller last set it."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    return spark.conf.get(CALLER_ZONE, zone) if zone == _OWN_UTC else zone
+
+
 _SHIPPED: set[str] = set()
 
 

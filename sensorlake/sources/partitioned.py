@@ -106,7 +106,7 @@ class PartitionedTable:
                removed: DataFrame | None = None, keys_stay_in_partition: bool = False) -> None:
         """Replace the rows of `changes`' keys, add new keys, and drop the keys in `removed`,
         rewriting only the touched partitions: those of the new rows, plus those holding
-        earlier rows of the same keys (found by a key-only scan, skipped when keys never
+        earlier rows of the same keys (see `rows_near`; not looked for when keys never
         change partition and nothing is removed). The changes are stored first, so that the steps
         below read them instead of computing them again."""
         part = self.partition_expr
@@ -117,6 +117,15 @@ class PartitionedTable:
         finally:
             remove_folders(self.spark, [folder])
 
+    def rows_near(self, keys: DataFrame) -> DataFrame:
+        """Partitions that may hold any of the given keys: here, all of them."""
+        return self.read()
+
+    def parts_holding(self, key_rows: DataFrame, keys: list[str]) -> list[str]:
+        """Values of the partitions that hold rows with the given keys."""
+        old = self.rows_near(key_rows).join(key_rows, keys, "left_semi")
+        return [r[0] for r in old.select(self.partition_expr.alias("_p")).distinct().collect()]
+
     def _apply(self, changes: DataFrame, part: Column, keys: list[str], batch: int | None, removed: DataFrame | None,
                keys_stay_in_partition: bool) -> None:
         touched = {r[0] for r in changes.select(part.alias("_p")).distinct().collect()}
@@ -125,8 +134,7 @@ class PartitionedTable:
             key_rows = key_rows.unionByName(removed.select(*keys))
         key_rows = key_rows.distinct()
         if self.parts and (removed is not None or not keys_stay_in_partition):
-            old = self.read().join(key_rows, keys, "left_semi")
-            touched |= {r[0] for r in old.select(part.alias("_p")).distinct().collect()}
+            touched |= set(self.parts_holding(key_rows, keys))
         touched.discard(None)
         if not touched:
             if batch is not None:

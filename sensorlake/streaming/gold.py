@@ -1,4 +1,4 @@
-"""Streaming gold tables: the detection fact, first-sighting alerts and the sensor fact.
+"""Streaming gold tables: the detection fact and first-sighting alerts.
 
 Detection rows may arrive repeated, re-scored and out of order. The bronze reduction
 (one row per id, the first in column order) is a streaming aggregation whose state
@@ -8,7 +8,6 @@ and the gold table is upserted for exactly those ids.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from sensorlake import schemas, settings
-from sensorlake.functions.time import ntz_literal
 from sensorlake.plans import layers
 from sensorlake.plans.alerts import alert_message
-from sensorlake.plans.sensor import bound_telemetry, lookback_rows, sensor_fact_build, stored_floor
-from sensorlake.sources.partitioned import NULL_PARTITION, PartitionedTable
+from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.sources.writers import remove_folders, write_and_read
 from sensorlake.streaming.state import BatchTable, use_rocksdb_state
 
@@ -30,7 +27,7 @@ def read_detection_stream(spark: SparkSession, folder: str, batch_bytes: int = s
     return spark.readStream.schema(schemas.DETECTIONS).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
-def _once(apply, root: str):
+def stored_once(apply, root: str):
     """A micro-batch handler that stores its rows under `root` while it runs, as it reads them several
     times and the streaming state should be computed once."""
     def handler(batch: DataFrame, batch_id: int) -> None:
@@ -59,9 +56,9 @@ def start_detection_fact(spark: SparkSession, stream: DataFrame, labels: DataFra
     bronze row changed in the micro-batch (all rows of an id are replaced together).
 
     The table is partitioned by local date; a batch rewrites only the dates of its new
-    rows and the dates that held earlier rows of the same ids (found by an id-only scan),
-    so the cost of a batch follows its changes, not the table. An id whose new row no
-    longer passes the gold filter loses its old rows."""
+    rows and the dates that held earlier rows of the same ids, so the cost of a batch
+    follows its changes, not the table. An id whose new row no longer passes the gold
+    filter loses its old rows."""
     use_rocksdb_state(spark)
     reduced = bronze_reduction(stream)
 
@@ -73,7 +70,7 @@ def start_detection_fact(spark: SparkSession, stream: DataFrame, labels: DataFra
         ids = changed.select(F.col("id").alias("detection_id"))
         gold.upsert(fact, ["detection_id"], batch_id, removed=ids)
 
-    writer = (reduced.writeStream.outputMode("update").foreachBatch(_once(apply, gold.root))
+    writer = (reduced.writeStream.outputMode("update").foreachBatch(stored_once(apply, gold.root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -124,76 +121,3 @@ def start_first_sightings(spark: SparkSession, fact_stream: DataFrame, sightings
     writer = fact_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-# Sensor fact ------------------------------------------------------------------------------
-
-def _days_around(days: list[str], before: int, after: int) -> list[str]:
-    """The given dates and their neighbours; rows without a date have no neighbours."""
-    dates = [dt.date.fromisoformat(d) for d in days if d != NULL_PARTITION]
-    return sorted({(d + dt.timedelta(days=n)).isoformat() for d in dates for n in range(-before, after + 1)})
-
-
-def start_readings(spark: SparkSession, readings: DataFrame, labels: DataFrame, taxonomy: DataFrame, seed: DataFrame,
-                   bronze: PartitionedTable, telemetry: PartitionedTable, sensor: PartitionedTable, checkpoint: str,
-                   available_now: bool = True):
-    """Store readings as they arrive and pair the detections near them anew, so that a late reading
-    reaches its detections without waiting for new ones. Only the dates that a micro-batch touches are
-    read and written. The pairing also runs when a stopped micro-batch is repeated; it changes nothing twice."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        days = [r[0] for r in batch.select(telemetry.partition_expr).distinct().collect()]
-        if telemetry.batch < batch_id:
-            telemetry.replace(layers.telemetry_bronze(telemetry.read(days).unionByName(batch)), days, batch_id)
-        detections = bronze.read(_days_around(days, 1, 1))
-        staged = layers.stage_detections(detections, labels, taxonomy, seed)
-        near = layers.clean_telemetry(layers.stage_telemetry(telemetry.read(_days_around(days, 3, 3))))
-        fact_utc = layers.detection_fact_with_utc(layers.clean_detections(staged))
-        sensor.upsert(sensor_fact_build(fact_utc, near), ["detection_id"])
-
-    writer = readings.writeStream.foreachBatch(_once(apply, telemetry.root)).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def start_sensor_fact(spark: SparkSession, stream: DataFrame, labels: DataFrame, taxonomy: DataFrame,
-                      seed: DataFrame, bronze: PartitionedTable, telemetry: PartitionedTable,
-                      sensor: PartitionedTable, checkpoint: str, available_now: bool = True):
-    """Keep the sensor fact current as detections arrive.
-
-    Each micro-batch upserts the changed bronze rows (bronze is partitioned by UTC date),
-    then runs the incremental step: the floor is the newest local time of the sensor
-    state minus two days, read from its newest date only; the batch is the gold rows at
-    or after the floor and those of every changed id, however old, so that a late detection
-    is never lost. It is paired with the readings stored so far (so late readings are picked
-    up by the lookback) and upserted by id without deletes, rewriting only the dates it touches."""
-    use_rocksdb_state(spark)
-    reduced = bronze_reduction(stream)
-
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        if batch_id <= sensor.batch:
-            return
-        if bronze.batch < batch_id:
-            bronze.upsert(changed, ["id"], batch_id)
-        floor = stored_floor(sensor)
-        # Local time is never more than a day away from UTC, so older UTC dates cannot
-        # hold rows at or after the local floor.
-        first_day = (floor - dt.timedelta(days=1)).date()
-        recent = bronze.read_from(first_day.isoformat())
-        late = changed.filter(F.to_date(F.timestamp_seconds("detected_at")) < F.lit(first_day))
-        staged = layers.stage_detections(recent.unionByName(late), labels, taxonomy, seed)
-        fact_utc = layers.detection_fact_with_utc(layers.clean_detections(staged))
-        ids = changed.select(F.col("id").alias("detection_id"))
-        older = fact_utc.filter(F.col("detected_at") < ntz_literal(floor)).join(ids, "detection_id", "left_semi")
-        fact_utc = lookback_rows(fact_utc, floor).unionByName(older)
-        oldest = changed.agg(F.min(F.timestamp_seconds("detected_at").cast("timestamp_ntz"))).first()[0]
-        lowest = min(floor, oldest or floor)
-        readings = telemetry.read_from((lowest - dt.timedelta(days=3)).date().isoformat())
-        clean_tel = layers.clean_telemetry(layers.stage_telemetry(readings))
-        batch = sensor_fact_build(fact_utc, bound_telemetry(clean_tel, lowest))
-        sensor.upsert(batch, ["detection_id"], batch_id)
-
-    writer = (reduced.writeStream.outputMode("update").foreachBatch(_once(apply, sensor.root))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()

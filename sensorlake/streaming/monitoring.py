@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
+from sensorlake.functions.time import iso_to_utc
 from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.streaming.state import BatchTable, upsert, use_rocksdb_state
 
@@ -15,11 +16,12 @@ LAST_SEEN_SCHEMA = "station_id long, last_reading_utc timestamp_ntz, readings lo
 
 def read_telemetry_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Readings arriving as Parquet files, with the event time parsed as an instant
-    (watermarks need an instant type, not a naive timestamp). A micro-batch takes up to
+    (watermarks need an instant type, not a naive timestamp); text that is not an ISO-8601
+    time with an offset stops the stream. A micro-batch takes up to
     `max_files` files, by default all that are new."""
     reader = spark.readStream.schema(schemas.RAW_TELEMETRY)
     raw = (reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)).parquet(folder)
-    return raw.withColumn("event_time", F.to_timestamp("recorded_at"))
+    return raw.withColumn("event_time", iso_to_utc("recorded_at").cast("timestamp"))
 
 
 def start_hourly_coverage(spark: SparkSession, readings: DataFrame, table: PartitionedTable, checkpoint: str,

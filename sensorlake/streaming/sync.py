@@ -3,9 +3,10 @@
 Snapshots are full copies of the upstream table, so they must never be unioned (that
 would resurrect deleted keys). The stream watches a folder of small landing markers,
 one JSON line per snapshot written after the snapshot's files are complete; each
-micro-batch applies its snapshots one at a time, oldest first, with the guard. The
-state table records the last applied marker, so a replayed micro-batch or a restart
-never applies a snapshot twice or skips one.
+micro-batch applies its snapshots one at a time, oldest first, with the guard. A
+snapshot's report is stored first; then the state table takes in the snapshot and its
+number in one step. So wherever a run stops, the next one applies and reports every
+snapshot once.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators.sync import SnapshotRefused, snapshot_merge_into
+from sensorlake.operators.sync import MERGE_COUNTS, SnapshotRefused, snapshot_merge_into
 from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.sources.writers import write_text_file
 
@@ -49,24 +50,24 @@ def start_snapshot_sync(spark: SparkSession, landing_dir: str, state: Partitione
         .json(f"{landing_dir.rstrip('/')}/markers")
     )
 
+    def apply_one(seq: int, path: str) -> None:
+        def report(stats: dict, status: str = "applied") -> None:
+            row = (seq, path, status, *[stats.get(c) for c in MERGE_COUNTS])
+            spark.createDataFrame([row], STATS_SCHEMA).write.mode("overwrite").parquet(
+                f"{stats_dir.rstrip('/')}/snapshot-{seq:010d}")
+
+        snapshot = spark.read.schema(snapshot_schema).parquet(path)
+        try:
+            snapshot_merge_into(snapshot, state, keys, order_by, batch_id=seq, report=report)
+        except SnapshotRefused:
+            report({}, "refused")
+            state.mark_batch(seq)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= state.batch:
-            return
         # One marker per snapshot: a handful of rows per micro-batch.
-        landed = sorted((r["seq"], r["snapshot"]) for r in batch.collect())
-        report = []
-        for seq, path in landed:
-            snap = spark.read.schema(snapshot_schema).parquet(path)
-            try:
-                st = snapshot_merge_into(snap, state, keys, order_by)
-            except SnapshotRefused:
-                report.append((seq, path, "refused", None, None, None, None, None))
-                continue
-            report.append((seq, path, "applied", st["source_rows"], st["rows_before"], st["inserted"],
-                           st["updated"], st["deleted"]))
-        state.mark_batch(batch_id)
-        spark.createDataFrame(report, STATS_SCHEMA).write.mode("overwrite").parquet(
-            f"{stats_dir.rstrip('/')}/batch-{batch_id:010d}")
+        for seq, path in sorted((r["seq"], r["snapshot"]) for r in batch.collect()):
+            if seq > state.batch:  # else it was applied before a stop, or a newer snapshot was
+                apply_one(seq, path)
 
     writer = markers.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

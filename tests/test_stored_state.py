@@ -11,6 +11,7 @@ from sensorlake.operators.joins import band_join
 from sensorlake.plans.quality_suite import session_check
 from sensorlake.session import configure
 from sensorlake.sources import partitioned
+from sensorlake.sources.keyed import KeyedTable
 from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.sources.tables import scan_table
 from sensorlake.sources.writers import replace_table
@@ -62,11 +63,11 @@ def test_session_check_sees_the_zone_that_the_caller_set(spark):
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
         configure(spark)
-        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
-        assert session_check(spark).first()["failures"] == 1
+        assert spark.sql("select string(timestamp_seconds(0))").first()[0] == "1970-01-01 00:00:00"
+        assert session_check(configure(spark)).first()["failures"] == 1
     finally:
-        spark.conf.unset("sensorlake.caller.timeZone")
-    assert session_check(configure(spark)).first()["failures"] == 0
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert session_check(spark).first()["failures"] == session_check(configure(spark)).first()["failures"] == 0
 
 
 def test_band_join_with_zero_tolerance_finds_equal_times(spark):
@@ -79,3 +80,24 @@ def test_fallback_names(spark):
     cases = {"Engine_Engine": "Engine Engine", "PARUS MAJOR": "Parus Major", "corvus corax": "Corvus Corax", "a": "A"}
     found = spark.createDataFrame([(k,) for k in cases], "n string").select("n", title_case_name("n").alias("c")).collect()
     assert {r.n: r.c for r in found} == cases
+
+
+def test_upsert_reads_only_the_dates_of_its_ids(spark, tmp_path):
+    schema = "id long, day string, note string"
+
+    def table():
+        return KeyedTable(spark, str(tmp_path / "t"), schema, F.col("day"), "id", keys_in_block=100)
+
+    days = [f"2026-09-{d:02d}" for d in range(1, 31)]
+    PartitionedTable(spark, str(tmp_path / "t"), schema, F.col("day")).overwrite(  # stored without a lookup
+        spark.createDataFrame([(100 * d + i, day, "old") for d, day in enumerate(days) for i in range(5)], schema))
+    wanted = spark.createDataFrame([(302,), (1104,), (9999,)], "id long")
+    read = lambda t, ids: sorted({f.split("_part=")[1].split("/")[0] for f in t.rows_near(ids).inputFiles()})
+    assert read(table(), wanted) == [days[3], days[11]]
+    moved = spark.createDataFrame([(302, days[20], "new"), (9999, days[0], "new")], schema)
+    table().upsert(moved, ["id"])
+    rows = {r.id: (r.day, r.note) for r in table().read().collect()}
+    assert len(rows) == 151 and rows[302] == (days[20], "new") and rows[9999] == (days[0], "new")
+    assert sorted(table().parts_holding(wanted, ["id"])) == [days[0], days[11], days[20]]
+    table().upsert(moved.limit(0), ["id"], removed=wanted)
+    assert table().read().count() == 148

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from reference_check import rows_of
@@ -13,6 +14,8 @@ from sensorlake.operators.sync import dedup_by_key
 from sensorlake.plans import layers
 from sensorlake.plans.lake import StationLake
 from sensorlake.streaming import gold
+from sensorlake.streaming import sync as stream_sync
+from sensorlake.sources.keyed import KeyedTable
 from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake import schemas
 
@@ -26,11 +29,9 @@ def test_snapshot_sync_stream_equals_batch_and_restarts_cleanly(spark, sf0001):
     run = tempfile.mkdtemp(prefix="stream-sync-")
     first = streams.stream_snapshot_sync(spark, sf0001, run_dir=run)
     assert same_rows(first, bronze.detections_snapshot_sync(spark, sf0001))
-    from sensorlake.streaming import sync as stream_sync
     table = stream_sync.bronze_state_table(spark, f"{run}/bronze_detections", schemas.DETECTIONS)
     applied = table.batch
     # Same landing folder and checkpoint again: the landed snapshot is not applied twice.
-    from sensorlake.streaming import sync as stream_sync
     q = stream_sync.start_snapshot_sync(spark, f"{run}/landing", table, ["id"], f"{run}/_checkpoint",
                                         f"{run}/merge_reports", schemas.DETECTIONS)
     q.awaitTermination()
@@ -43,7 +44,6 @@ def test_snapshot_sync_stream_equals_batch_and_restarts_cleanly(spark, sf0001):
 def test_second_snapshot_applies_on_top(spark, sf0001):
     run = tempfile.mkdtemp(prefix="stream-sync2-")
     streams.stream_snapshot_sync(spark, sf0001, run_dir=run)
-    from sensorlake.streaming import sync as stream_sync
     p = StationLake(spark, sf0001)
     smaller = p.raw("detections").filter(F.col("id") % 50 != 0)
     stream_sync.land_snapshot(smaller, f"{run}/landing", 2)
@@ -55,6 +55,48 @@ def test_second_snapshot_applies_on_top(spark, sf0001):
     assert table.version == version + 1
 
 
+def test_snapshots_are_applied_and_reported_once_despite_stops(spark, sf0001, tmp_path, monkeypatch):
+    snapshots = [StationLake(spark, sf0001).raw("detections").filter(F.col("id") % 40 > n) for n in range(3)]
+    for seq, snapshot in enumerate(snapshots, 1):
+        stream_sync.land_snapshot(snapshot, str(tmp_path / "landing"), seq)
+    merged, replace = [], PartitionedTable.replace
+
+    def replace_and_stop(table, rows, values, batch=None):
+        """Stop before the second snapshot is stored, then right after it is."""
+        if batch == 2 and len(merged) == 1:
+            merged.append("stop")
+            raise KeyError("stopped")
+        replace(table, rows, values, batch)
+        merged.append(batch)
+        if batch == 2:
+            raise KeyError("stopped")
+
+    monkeypatch.setattr(PartitionedTable, "replace", replace_and_stop)
+
+    def run():
+        table = stream_sync.bronze_state_table(spark, str(tmp_path / "bronze"), schemas.DETECTIONS)
+        stream_sync.start_snapshot_sync(spark, str(tmp_path / "landing"), table, ["id"], str(tmp_path / "ckpt"),
+                                        str(tmp_path / "reports"), schemas.DETECTIONS).awaitTermination()
+        return table
+
+    for _ in range(2):
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    assert same_rows(run().read(), dedup_by_key(snapshots[2], ["id"])) and merged == [1, "stop", 2, 3]
+    ids = [s.select("id").distinct().count() for s in snapshots]
+    reports = stream_sync.merge_reports(spark, str(tmp_path / "reports")).collect()
+    assert [(r.seq, r.status, r.source_rows, r.rows_before, r.deleted) for r in reports] == [
+        (1, "applied", ids[0], 0, 0), (2, "applied", ids[1], ids[0], ids[0] - ids[1]), (3, "applied", ids[2], ids[1], ids[1] - ids[2])]
+
+
+def test_telemetry_streams_stop_at_a_time_without_an_offset(spark, sf0001, tmp_path):
+    readings = StationLake(spark, sf0001).raw("raw_telemetry").limit(5)
+    readings.withColumn("recorded_at", F.lit("2026-09-01T10:00:00")).write.parquet(str(tmp_path / "raw_telemetry.parquet"))
+    for job in (streams.stream_hourly_coverage, streams.stream_station_last_seen):
+        with pytest.raises(Exception, match="not an ISO-8601 time"):
+            job(spark, str(tmp_path))
+
+
 def test_detection_fact_stream_equals_batch(spark, sf0001):
     streamed = streams.stream_detection_fact(spark, sf0001)
     p = StationLake(spark, sf0001)
@@ -81,9 +123,8 @@ def test_fact_streams_do_not_depend_on_the_cut_into_files(spark, sf0001, tmp_pat
     p.raw("detections").repartitionByRange(3, F.col("detected_at").desc()).write.parquet(str(tmp_path / "detections.parquet"))
     streamed = streams.stream_detection_fact(spark, str(tmp_path), batch_bytes=1)
     assert same_rows(streamed, streams.stream_detection_fact(spark, sf0001))
-    sensor = streams.stream_sensor_fact(spark, str(tmp_path), batch_bytes=1)
     full = StationLake(spark, sf0001, bronze=dedup_by_key(p.raw("detections"), ["id"])).sensor_fact
-    assert {r[0] for r in sensor.select("detection_id").collect()} == {r[0] for r in full.select("detection_id").collect()}
+    assert same_rows(streams.stream_sensor_fact(spark, str(tmp_path), batch_bytes=1), full)
 
 
 def test_late_reading_reaches_its_detection(spark, sf0001, tmp_path):
@@ -156,13 +197,29 @@ def test_first_sightings_stream_in_time_order_matches_batch_rule(spark, tmp_path
     assert sorted(tuple(r) for r in seen.collect()) == sorted(tuple(r) for r in first_seen(batch).collect())
 
 
-def test_sensor_fact_stream_matches_full_build(spark, sf0001):
-    streamed = streams.stream_sensor_fact(spark, sf0001)
-    p = StationLake(spark, sf0001, bronze=dedup_by_key(StationLake(spark, sf0001).raw("detections"), ["id"]))
-    full = p.sensor_fact
-    streamed_ids = {r[0] for r in streamed.select("detection_id").collect()}
-    full_ids = {r[0] for r in full.select("detection_id").collect()}
-    assert streamed_ids == full_ids
+def test_sensor_fact_takes_in_detections_and_readings_together(spark, sf0001, tmp_path, monkeypatch):
+    p = StationLake(spark, sf0001)
+    for name in ("species_labels", "taxonomy_feed", "species_common_names"):
+        p.raw(name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    # Every micro-batch brings a file of each, and neither comes in the order of time.
+    p.raw("detections").repartition(3, "clip_name").write.parquet(str(tmp_path / "detections.parquet"))
+    p.raw("raw_telemetry").repartition(3, "temperature_c").write.parquet(str(tmp_path / "raw_telemetry.parquet"))
+    full = StationLake(spark, sf0001, bronze=dedup_by_key(p.raw("detections"), ["id"])).sensor_fact
+    stops = iter([True, False, True])
+    upsert = KeyedTable.upsert
+
+    def stopped(table, changes, keys, batch=None, **more):
+        """Stop now and then after the detections and before the sensor fact."""
+        if keys == ["detection_id"] and next(stops, False):
+            raise KeyError("stopped")
+        upsert(table, changes, keys, batch, **more)
+
+    monkeypatch.setattr(KeyedTable, "upsert", stopped)
+    run = lambda: streams.stream_sensor_fact(spark, str(tmp_path), run_dir=str(tmp_path / "run"), batch_bytes=1)
+    for _ in range(2):
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    assert same_rows(run(), full)
 
 
 def test_hourly_coverage_restart_between_landings(spark, sf0001, tmp_path):
