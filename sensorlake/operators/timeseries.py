@@ -8,7 +8,7 @@ stations x days, not readings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake import settings
@@ -78,3 +78,28 @@ def hourly_coverage(readings: DataFrame, ts: str = "recorded_at_utc", by: list[s
         F.lit(expected).cast("int").alias("expected"),
         (F.coalesce("readings", F.lit(0)).cast("double") / F.lit(float(expected))).alias("coverage"),
     )
+
+
+def runs(events: DataFrame, ts: str, by: list[str], gap_minutes: float, measures: dict[str, Column]) -> DataFrame:
+    """Longest runs of events of one key in which each comes at most `gap_minutes` after the one before.
+
+    Returns the key, `started_at`, `ended_at`, `events` and the highest value of each measure. Runs are
+    found within each day first and then joined across midnight, so a key with many events is dealt over
+    its days. Events without a time are left out."""
+    by, gap = list(by), F.lit(int(gap_minutes * 60_000_000))
+
+    def joined(rows: DataFrame, keys: list, order: str, end: str, sums: list[Column]) -> DataFrame:
+        before = Window.partitionBy(*keys).orderBy(order)
+        pause = micros(order) - micros(F.lag(end).over(before))
+        marked = rows.withColumn("_new", F.coalesce(pause > gap, F.lit(True)).cast("int"))
+        numbered = marked.withColumn("_run", F.sum("_new").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+        return numbered.groupBy(*keys, "_run").agg(*sums)
+
+    timed = events.filter(F.col(ts).isNotNull()).select(
+        *by, F.col(ts).alias("_at"), F.to_date(ts).alias("_day"), *[m.alias(name) for name, m in measures.items()])
+    highest = [F.max(name).alias(name) for name in measures]
+    daily = joined(timed, [*by, "_day"], "_at", "_at", [
+        F.min("_at").alias("started_at"), F.max("_at").alias("ended_at"), F.count(F.lit(1)).alias("events"), *highest])
+    whole = joined(daily, by, "started_at", "ended_at", [
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("events").alias("events"), *highest])
+    return whole.select(*by, "started_at", "ended_at", "events", *measures)

@@ -52,13 +52,17 @@ class StoredLake:
 
     def merge(self, detections: DataFrame, readings: DataFrame) -> None:
         """Merge both snapshots into bronze; a snapshot that the guard refuses raises before it writes."""
-        snapshot_merge_into(detections, self.detections, layers.DETECTION_KEY)
+        self.merge_detections(detections)
         snapshot_merge_into(readings, self.telemetry, layers.TELEMETRY_KEY, layers.TELEMETRY_ORDER)
 
+    def merge_detections(self, detections: DataFrame) -> dict:
+        """Merge the detection snapshot alone; returns the merge counts."""
+        return snapshot_merge_into(detections, self.detections, layers.DETECTION_KEY)
+
     def refresh(self, detections: DataFrame, readings: DataFrame) -> None:
         """Merge both snapshots and bring the gold tables up to date."""
         self.merge(detections, readings)
-        self._update_detection_fact()
+        self.update_detection_fact()
         # Local time is less than a day away from UTC, and so is a time text with another offset.
         first_day = (stored_floor(self.sensor_fact) - dt.timedelta(days=3)).date().isoformat()
         readings = layers.clean_telemetry(layers.stage_telemetry(self.telemetry.read_from(first_day)))
@@ -68,7 +72,7 @@ class StoredLake:
         """Delete the table versions that this object wrote and has replaced since."""
         return sum(table.drop_superseded() for table in self.tables.values())
 
-    def _update_detection_fact(self) -> None:
+    def update_detection_fact(self) -> None:
         """Rebuild the dates whose bronze folder, or every date if a lookup, changed since the last build."""
         record = f"{self.root}/detection_fact/_built_from.json"
         built = json.loads(read_text_file(self.spark, record) or '{"lookups": null, "parts": {}}')
