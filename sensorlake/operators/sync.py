@@ -110,7 +110,7 @@ def snapshot_diff(source: DataFrame, target: DataFrame, keys: list[str], partiti
 MERGE_COUNTS = ["source_rows", "rows_before", "inserted", "updated", "deleted"]
 
 
-def _merge_counts() -> list[Column]:
+def merge_counts() -> list[Column]:
     change = F.col("change")
     counted = [change != "delete", change != "insert", change == "insert", change == "update", change == "delete"]
     return [F.count_if(c).cast("bigint").alias(name) for name, c in zip(MERGE_COUNTS, counted)]
@@ -118,7 +118,7 @@ def _merge_counts() -> list[Column]:
 
 def merge_stats(diff: DataFrame) -> DataFrame:
     """Source rows, rows before, and inserted / updated / deleted counts, in one aggregate."""
-    return diff.agg(*_merge_counts())
+    return diff.agg(*merge_counts())
 
 
 @dataclass
@@ -211,7 +211,7 @@ def snapshot_merge_into(source: DataFrame, state, keys: list[str], order_by: lis
     deduped = dedup_by_key(source.filter(not_null), keys, order_by)
     diff = snapshot_diff(deduped, state.read(), keys, state.partition_expr)
     counts = diff.groupBy(F.coalesce("new_partition", "old_partition").alias("partition")).agg(
-        *_merge_counts(), F.collect_set(F.when(F.col("change") != "unchanged", F.col("old_partition"))).alias("left")
+        *merge_counts(), F.collect_set(F.when(F.col("change") != "unchanged", F.col("old_partition"))).alias("left")
     ).collect()
     partitions = {r["partition"]: {c: int(r[c]) for c in MERGE_COUNTS} for r in counts}
     stats = {c: sum(p[c] for p in partitions.values()) for c in MERGE_COUNTS}
