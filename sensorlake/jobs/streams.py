@@ -7,6 +7,8 @@ the same checkpoint and table folders resumes where it stopped.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from sensorlake.plans.lake import StationLake
 from sensorlake.plans.sensor import sensor_state_table
 from sensorlake.plans.stored import reading_table
 from sensorlake.session import configure, new_run_dir
-from sensorlake.streaming import gold, monitoring, sensor
+from sensorlake.streaming import gold, monitoring, sensor, silence
 from sensorlake.streaming import sync as stream_sync
 from sensorlake.sources.keyed import KeyedTable
 from sensorlake.sources.partitioned import PartitionedTable
@@ -122,3 +124,17 @@ def stream_station_last_seen(spark: SparkSession, data_dir: str, run_dir: str |
     readings = monitoring.read_telemetry_stream(spark, _in_place(data_dir, "raw_telemetry"))
     _run(monitoring.start_station_last_seen(spark, readings, table, f"{run}/_checkpoint"))
     return table.read()
+
+
+def stream_silence_alarms(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                          as_of: dt.datetime = settings.DEFAULT_AS_OF,
+                          batch_bytes: int = settings.STREAM_BATCH_BYTES) -> DataFrame:
+    """One alarm for each time that a station sent neither readings nor detections, open while it lasts."""
+    configure(spark)
+    run = run_dir or new_run_dir(spark, "stream_silence_alarms")
+    log = silence.SignalLog(spark, run)
+    readings = spark.readStream.schema(schemas.RAW_TELEMETRY).option("maxBytesPerTrigger", batch_bytes).parquet(
+        _in_place(data_dir, "raw_telemetry"))
+    detections = gold.read_detection_stream(spark, _in_place(data_dir, "detections"), batch_bytes)
+    _run(silence.start_silence_watch(silence.signals(detections, readings), log, f"{run}/_checkpoint"))
+    return log.alarms(as_of)

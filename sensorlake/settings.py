@@ -51,3 +51,6 @@ DEFAULT_SEARCH_TERM = "warbler"
 
 # Input that one micro-batch of a table stream takes.
 STREAM_BATCH_BYTES = 16 * 1024**3
+
+# A station that sends nothing for longer than this (minutes) is silent.
+SILENCE_MINUTES = 30

@@ -13,7 +13,7 @@ from sensorlake.jobs import bronze, streams
 from sensorlake.operators.sync import dedup_by_key
 from sensorlake.plans import layers
 from sensorlake.plans.lake import StationLake
-from sensorlake.streaming import gold
+from sensorlake.streaming import gold, silence
 from sensorlake.streaming import sync as stream_sync
 from sensorlake.sources.keyed import KeyedTable
 from sensorlake.sources.partitioned import PartitionedTable
@@ -261,3 +261,32 @@ def test_hourly_coverage_keeps_readings_in_any_file_order(spark, sf0001, tmp_pat
 def test_first_sightings_job_resumes_in_its_run_folder(spark, sf0001, tmp_path):
     first = streams.stream_first_sightings(spark, sf0001, run_dir=str(tmp_path))
     assert same_rows(streams.stream_first_sightings(spark, sf0001, run_dir=str(tmp_path)), first)
+
+
+def test_silent_station_raises_one_alarm_without_new_rows(spark, tmp_path):
+    """Made-up signals of three stations, in any order and partly late."""
+    start = dt.datetime(2026, 9, 1, 23, 0)
+    at = lambda minute: start + dt.timedelta(minutes=minute)
+    log = lambda: silence.SignalLog(spark, str(tmp_path))
+    add = lambda batch, *rows: log().add(spark.createDataFrame([(s, at(m)) for s, m in rows], silence.SIGNALS), batch)
+    alarms = lambda minute: sorted((r.station_id, r.silent_since, r.raised_at, r.resolved_at or at(0)) for r in log().alarms(at(minute)).collect())
+    alarm = lambda station, since, until=0: (station, at(since), at(since + 30), at(until))
+    add(0, (1, 0), (1, 30), (2, 0), (2, 200), (3, 4000), (2, 0))
+    assert alarms(60) == [alarm(2, 0, 200)]
+    assert alarms(61) == [alarm(1, 30), alarm(2, 0, 200)]  # no row came meanwhile
+    add(1, (1, 90), (2, 100), (2, 125))
+    add(1, (1, 61))  # the same micro-batch again
+    assert alarms(100) == [alarm(1, 30, 90), alarm(2, 0, 100), alarm(2, 125, 200)]
+    add(2, (1, 60), (2, 25), (2, 75), (2, 150), (2, 175))
+    assert alarms(100) == [alarm(2, 25, 75)]
+    assert alarms(5000)[-1] == alarm(3, 4000)
+
+
+def test_silence_alarms_do_not_depend_on_the_cut_into_files(spark, sf0001, tmp_path):
+    p = StationLake(spark, sf0001)
+    for name in ("detections", "raw_telemetry"):
+        p.raw(name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    run = str(tmp_path / "run")
+    first = streams.stream_silence_alarms(spark, str(tmp_path), run_dir=run, batch_bytes=1)
+    assert same_rows(first, streams.stream_silence_alarms(spark, sf0001))
+    assert same_rows(streams.stream_silence_alarms(spark, str(tmp_path), run_dir=run), first)
