@@ -18,6 +18,12 @@ def epoch_seconds_to_utc(col: Column | str) -> Column:
     return F.timestamp_seconds(F.col(col) if isinstance(col, str) else col).cast("timestamp_ntz")
 
 
+def iso_instant(col: Column | str) -> Column:
+    """ISO-8601 text with an offset to an instant; NULL for any other text."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.rlike(_ISO_INSTANT), F.try_to_timestamp(c))
+
+
 def iso_to_utc(col: Column | str) -> Column:
     """ISO-8601 text with an offset to a naive UTC timestamp, microseconds kept.
 
@@ -26,8 +32,7 @@ def iso_to_utc(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     wrong = F.raise_error(F.concat(F.lit("not an ISO-8601 time with an offset: "), c)).cast("timestamp")
-    instant = F.when(c.rlike(_ISO_INSTANT), F.try_to_timestamp(c))
-    return F.when(c.isNotNull(), F.coalesce(instant, wrong)).cast("timestamp_ntz")
+    return F.when(c.isNotNull(), F.coalesce(iso_instant(c), wrong)).cast("timestamp_ntz")
 
 
 def to_local(col: Column | str, zone: str = settings.LOCAL_ZONE) -> Column:

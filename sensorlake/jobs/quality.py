@@ -15,9 +15,11 @@ from sensorlake.plans.quality_suite import run_suite
 
 
 def suite_tables(p: StationLake, as_of: dt.datetime = settings.DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The checked tables of one refresh. The layers stay lazy: all 29 checks run as one
-    query, in which Spark reuses each layer's shuffles across the checks that read it;
-    only the incremental sensor fact is stored, as its step updates a stored state."""
+    """The checked tables of one refresh. The staged tables and the gold fact are stored first, so that
+    the checks read them instead of computing every layer anew."""
+    p.staged_detections = p.publish(p.staged_detections, "staged_detections")
+    p.staged_telemetry = p.publish(p.staged_telemetry, "staged_telemetry")
+    p.fact_utc = p.publish(p.fact_utc, "detection_fact_utc")
     return {
         "staged_detections": p.staged_detections,
         "staged_telemetry": p.staged_telemetry,

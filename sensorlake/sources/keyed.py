@@ -48,7 +48,10 @@ class KeyedTable(PartitionedTable):
             self._learn(list(self.parts.values()))
 
     def _learn(self, folders: list[str]) -> None:
-        stored = self.read_folders(folders).select(F.col(self.key).alias("key"), self.partition_expr.alias("part")).distinct()
+        stored = self.read_folders(folders).select(F.col(self.key).alias("key"), self.partition_expr.alias("part"))
+        if not self.places.parts:
+            self.places.overwrite(stored)
+            return
         new = stored.join(self.places.read(self._blocks(stored)), ["key", "part"], "left_anti")
         if blocks := self._blocks(new):
             self.places.replace(self.places.read(blocks).unionByName(new), blocks)

@@ -100,10 +100,15 @@ def replace_table(df: DataFrame, table_dir: str, *, partition_by: list[str] | No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
-    write_text_file(spark, f"{table_dir.rstrip('/')}/{_POINTER}", json.dumps({"version": version}))
+    publish_version(spark, table_dir, version)
     return version
 
 
+def publish_version(spark: SparkSession, table_dir: str, version: str) -> None:
+    """Make the Parquet folder `version` what readers of the table at `table_dir` see."""
+    write_text_file(spark, f"{table_dir.rstrip('/')}/{_POINTER}", json.dumps({"version": version}))
+
+
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the published version of a table, or None if none was published."""
     text = read_text_file(spark, f"{table_dir.rstrip('/')}/{_POINTER}")
