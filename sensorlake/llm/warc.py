@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import io
 import hashlib
 import uuid
 from collections.abc import Iterable, Iterator
@@ -160,7 +161,7 @@ class WarcReader(DataSourceReader):
             return
         store, _ = fs.FileSystem.from_uri(self.path)
         with store.open_input_file(partition.path) as raw:
-            stream = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else raw
+            stream = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else io.BufferedReader(raw)
             yield from _batches(read_records(stream, self._wanted, self.with_payload))
 
 
