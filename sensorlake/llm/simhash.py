@@ -13,6 +13,7 @@ one that it reaches), so large groups never become all their pairs."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ MAX_DISTANCE = 3
 BITS = 64
 SEED = 42
 LEAF = 8  # nodes with at most so many fingerprints are compared directly
+SUBTREE = 1 << 20  # fingerprints that a task walks together; larger subtrees are divided
 STEP = 1 << 20  # node pairs that are walked at once, which bounds a task's memory
 
 
@@ -69,26 +71,59 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return rows.mapInArrow(run, "doc_id long, text_key long, fingerprint long")
 
 
-def near_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def near_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE, most: int = SUBTREE) -> DataFrame:
     """Links (a, b) that connect all nodes whose fingerprints differ in at most `max_distance` bits.
 
     `nodes` has the long columns node and fingerprint, each fingerprint once. Chains of the
     returned links connect exactly the nodes that chains of near pairs connect."""
-    width = BITS // (max_distance + 1)
-    shifts = F.array(*[F.lit(k * width) for k in range(max_distance + 1)])
-    turned = nodes.select("node", "fingerprint", F.explode(shifts).alias("turn")).select(
-        "node", "turn",
-        F.expr(f"shiftleft(fingerprint, turn) | if(turn = 0, 0, shiftrightunsigned(fingerprint, {BITS} - turn))").alias("bits"),
-    )
-    turned = turned.withColumn("top", F.shiftrightunsigned("bits", BITS - width))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for top, bits, node in _whole_subtrees(batches):
-            a, b = _link_stars(top, bits, node, width, max_distance)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    sorted_rows = turned.repartition("turn", "top").sortWithinPartitions("turn", "top")
-    return sorted_rows.select("turn", "top", "bits", "node").mapInArrow(run, "a long, b long")
+    def walk(depth: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for top, bits, node in _whole_subtrees(batches):
+                a, b = _link_stars(top, bits, node, depth, max_distance)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+        return run
+
+    found = []
+    for rows, depth in subtrees(nodes, max_distance, most):
+        sorted_rows = rows.repartition("turn", "top").sortWithinPartitions("turn", "top")
+        found.append(sorted_rows.select("turn", "top", "bits", "node").mapInArrow(walk(depth), "a long, b long"))
+    return reduce(DataFrame.unionAll, found)
+
+
+def subtrees(nodes: DataFrame, max_distance: int = MAX_DISTANCE, most: int = SUBTREE) -> Iterator[tuple[DataFrame, int]]:
+    """The subtrees that are walked alone: tables of turn, top, bits and node, with the depth of their roots.
+
+    turn and top tell a subtree, and bits are the fingerprint with the subtree's prefix in front. A
+    subtree with more than `most` fingerprints, such as a family of pages from one template, is divided
+    by the same rule: near fingerprints also agree in one of (max_distance + 1) blocks of the bits
+    below its root."""
+    rows, depth = nodes.select("node", F.col("fingerprint").alias("bits"), F.lit(0).cast("long").alias("turn")), 0
+    while True:
+        left = BITS - depth
+        width = left // (max_distance + 1)
+        places = F.explode(F.array(*[F.lit(k) for k in range(max_distance + 1)]))
+        rows = rows.select("node", "bits", "turn", places.alias("k")).select(
+            "node", (F.col("turn") * (max_distance + 1) + F.col("k")).alias("turn"),
+            F.expr(_turned(left, [k * width for k in range(max_distance + 1)])).alias("bits"))
+        depth += width
+        rows = rows.withColumn("top", F.shiftrightunsigned("bits", BITS - depth))
+        large = rows.groupBy("turn", "top").count().filter(F.col("count") > most).drop("count").checkpoint()
+        if large.isEmpty() or BITS - depth <= 8 * (max_distance + 1):
+            yield rows, depth
+            return
+        # At most (max_distance + 1) / most of the fingerprints' number.
+        yield rows.join(F.broadcast(large), ["turn", "top"], "left_anti"), depth
+        rows = rows.join(F.broadcast(large), ["turn", "top"], "left_semi")
+
+
+def _turned(left: int, shifts: list[int]) -> str:
+    """SQL that turns the lowest `left` of `bits` to the left by the k-th of `shifts`."""
+    mask = (1 << left) - 1
+    low, high = f"(bits & {mask}L)" if left < BITS else "bits", f"(bits & {~mask}L)" if left < BITS else "0L"
+    turned = lambda by: f"{high} | (shiftleft({low}, {by}){f' & {mask}L' if left < BITS else ''}) | shiftrightunsigned({low}, {left - by})"
+    return "case k " + " ".join(f"when {k} then {turned(by) if by else 'bits'}" for k, by in enumerate(shifts)) + " end"
 
 
 def _whole_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
