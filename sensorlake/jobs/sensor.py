@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sensorlake import schemas, settings
 from sensorlake.functions.formatting import crc32_text, double_text, timestamp_text
 from sensorlake.operators.joins import band_join, nearest_join
+from sensorlake.operators.parity import differing_rows
 from sensorlake.operators.quality import enforce_contract
 from sensorlake.operators.rows import side_by_side
 from sensorlake.plans.lake import StationLake
@@ -107,13 +108,14 @@ def sensor_fact_rerun_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_parity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows that differ between the full and the incremental build, as multisets."""
+    """Rows that differ between the full and the incremental build, as multisets. Dates with equal
+    checksums are not compared row by row."""
     p = StationLake(spark, data_dir)
-    full = p.publish(p.sensor_fact, "parity_full").select(*SENSOR_COLUMNS)
-    inc = p.sensor_fact_incremental().select(*SENSOR_COLUMNS)
-    only_full = full.exceptAll(inc).select(F.lit("full").alias("side"), *SENSOR_COLUMNS)
-    only_inc = inc.exceptAll(full).select(F.lit("incremental").alias("side"), *SENSOR_COLUMNS)
-    return only_full.unionByName(only_inc)
+    full = PartitionedTable(spark, f"{p.run_dir}/parity_full", schemas.SENSOR_FACT, F.to_date("detected_at"))
+    full.overwrite(p.sensor_fact)
+    state = p.previous_sensor_state()
+    p.sensor_fact_incremental(state)
+    return differing_rows(full, state, "full", "incremental").select("side", *SENSOR_COLUMNS)
 
 
 def clock_alignment_audit(spark: SparkSession, data_dir: str, shifts=CLOCK_SHIFTS_HOURS,

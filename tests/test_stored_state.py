@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.text import title_case_name
 from sensorlake.functions.time import iso_to_utc
 from sensorlake.operators.joins import band_join
+from sensorlake.operators.parity import differing_dates, differing_rows
 from sensorlake.plans.quality_suite import session_check
 from sensorlake.session import configure
 from sensorlake.sources import partitioned
@@ -101,3 +102,19 @@ def test_upsert_reads_only_the_dates_of_its_ids(spark, tmp_path):
     assert sorted(table().parts_holding(wanted, ["id"])) == [days[0], days[11], days[20]]
     table().upsert(moved.limit(0), ["id"], removed=wanted)
     assert table().read().count() == 148
+
+
+def test_only_dates_that_differ_are_compared(spark, tmp_path):
+    schema = "a double, b double, day string"
+
+    def table(name, rows):
+        t = PartitionedTable(spark, str(tmp_path / name), schema, F.col("day"))
+        t.overwrite(spark.createDataFrame(rows, schema).repartition(3))
+        return t
+
+    rows = [(float(i % 7), None if i % 3 else 1.0, f"d{i % 5}") for i in range(100)]
+    x = table("x", rows + [(None, 5.0, "d1"), (2.0, 2.0, "d2"), (2.0, 2.0, "d2")])
+    y = table("y", rows[::-1] + [(5.0, None, "d1"), (2.0, 2.0, "d2"), (9.0, 9.0, "new")])
+    assert differing_dates(x, y) == ["d1", "d2", "new"] and differing_dates(x, x) == []
+    found = sorted(map(str, map(tuple, differing_rows(x, y, "x", "y").collect())))
+    assert found == ["('x', 2.0, 2.0, 'd2')", "('x', None, 5.0, 'd1')", "('y', 5.0, None, 'd1')", "('y', 9.0, 9.0, 'new')"]
