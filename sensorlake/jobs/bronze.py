@@ -11,6 +11,7 @@ from sensorlake.operators import sync
 from sensorlake.plans import layers
 from sensorlake.plans.lake import StationLake
 from sensorlake.session import new_run_dir
+from sensorlake.sources.bucketed import replace_bucketed
 from sensorlake.sources.writers import check_non_empty, replace_table, write_csv_lookup
 
 
@@ -47,17 +48,15 @@ def sync_snapshot(spark: SparkSession, source: DataFrame, target: DataFrame, key
     """Merge a snapshot into the keyed table published at `table_dir`.
 
     Guard first; the new state is written as a new table version only when the merge
-    changes something, so a rerun on an unchanged snapshot writes nothing. Returns the
-    published state and the merge counts.
+    changes something, so a rerun on an unchanged snapshot writes nothing. Versions are
+    bucketed by the key, so the next merge shuffles its snapshot but not the table. Returns
+    the published state and the merge counts.
     """
     result = sync.snapshot_merge(source, target, keys, order_by)
     _log.info("sync %s: %s", table_dir, {k: result.stats[k] for k in
                                           ("source_rows", "rows_before", "inserted", "updated", "deleted")})
-    if result.changed:
-        version = replace_table(result.state, table_dir, check_empty=False)
-        state = spark.read.schema(result.state.schema).parquet(version)
-    else:
-        state = target
+    state = replace_bucketed(result.state, table_dir, keys) if result.changed else target
+    result.state.unpersist()
     return state, result.stats
 
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import settings
 from sensorlake.functions.time import hours_in_local_day, to_local
 from sensorlake.operators import metrics
+from sensorlake.plans import sketches
 from sensorlake.plans.lake import StationLake
+from sensorlake.session import new_run_dir
 
 
 def metrics_by_species(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,31 +66,47 @@ def station_day_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_species_by_station_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct common names per station and local day. A station hears few species in a day, so the
-    names themselves, reduced to one each before the shuffle, take less room than a sketch of the same
-    precision would; the count is exact."""
-    fact = StationLake(spark, data_dir).detection_fact
-    return fact.groupBy("station_id", F.to_date("detected_at").alias("detection_date")).agg(
-        F.count_distinct("common_name").cast("bigint").alias("approx_species"))
+def _stored_sketches(spark: SparkSession, root: str | None, schema: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The daily sketches kept at `root`, built on first use."""
+    table = sketches.sketch_table(spark, root or new_run_dir(spark, "sketches"), schema)
+    if table.version == 0:
+        table.overwrite(build())
+    return table.read()
 
 
-def approx_confidence_quantiles_by_species(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of confidence per species (Greenwald-Khanna sketch)."""
-    fact = StationLake(spark, data_dir).detection_fact.filter(F.col("confidence_score").isNotNull())
-    return fact.groupBy("common_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.percentile_approx("confidence_score", 0.5, accuracy).alias("p50"),
-        F.percentile_approx("confidence_score", 0.9, accuracy).alias("p90"),
-    )
+def approx_distinct_species_by_station_day(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """About how many species each station heard per local day, from stored daily sketches (exact up to about
+    2,000 species)."""
+    lake = StationLake(spark, data_dir)
+    days = _stored_sketches(spark, root, sketches.SPECIES_DAYS, lambda: sketches.species_days(lake.detection_fact))
+    return sketches.merged_names(days, "station_id", F.col("day").alias("detection_date")).select(
+        "station_id", "detection_date", F.col("distinct").alias("approx_species"))
+
+
+def approx_confidence_quantiles_by_species(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Approximate median and 90th percentile of confidence per species, merged from stored daily sketches."""
+    lake = StationLake(spark, data_dir)
+    days = _stored_sketches(spark, root, sketches.CONFIDENCE_DAYS, lambda: sketches.confidence_days(lake.detection_fact))
+    return sketches.merged_quantiles(days, {"p50": 0.5, "p90": 0.9}, "common_name")
 
 
 def approx_temperature_quantiles_by_station_day(spark: SparkSession, data_dir: str,
-                                                accuracy: int = 10000) -> DataFrame:
-    """Approximate daily 5th, 50th and 95th percentile of enclosure temperature per station."""
-    tel = StationLake(spark, data_dir).clean_telemetry.filter(F.col("enclosure_temp_c").isNotNull())
-    q = F.percentile_approx("enclosure_temp_c", [0.05, 0.5, 0.95], accuracy)
-    return tel.groupBy("station_id", F.to_date("recorded_at_utc").alias("utc_date")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("_q")
-    ).select("station_id", "utc_date", "n", F.col("_q")[0].alias("p05"), F.col("_q")[1].alias("p50"),
-             F.col("_q")[2].alias("p95"))
+                                                root: str | None = None) -> DataFrame:
+    """Approximate daily 5th, 50th and 95th percentile of enclosure temperature per station, from stored sketches."""
+    lake = StationLake(spark, data_dir)
+    days = _stored_sketches(spark, root, sketches.TEMPERATURE_DAYS,
+                            lambda: sketches.temperature_days(lake.clean_telemetry))
+    return sketches.merged_quantiles(days, {"p05": 0.05, "p50": 0.5, "p95": 0.95}, "station_id",
+                                     F.col("day").alias("utc_date"))
+
+
+def approx_species_by_month(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Detections and about how many species each station heard per month, and the whole fleet (station_id NULL),
+    merged from the daily sketches: a month costs its days' sketches, not its detections."""
+    lake = StationLake(spark, data_dir)
+    days = _stored_sketches(spark, root, sketches.SPECIES_DAYS, lambda: sketches.species_days(lake.detection_fact))
+    month = F.trunc("day", "month").alias("month")
+    stations = sketches.merged_names(days, "station_id", month)
+    fleet = sketches.merged_names(days, month).select(F.lit(None).cast("bigint").alias("station_id"), "month", "n", "distinct")
+    return stations.unionByName(fleet).select(
+        "station_id", "month", F.col("n").alias("detections"), F.col("distinct").alias("approx_species"))

@@ -25,7 +25,8 @@ from sensorlake.plans.lake import StationLake
 from sensorlake.plans.quality_suite import SUITE, session_check, table_checks
 from sensorlake.plans.sensor import sensor_fact_incremental_into, sensor_state_table
 from sensorlake.plans.stored import StoredLake, changed_rows
-from sensorlake.sources.writers import EmptyReplacementError, check_non_empty, read_current, replace_table
+from sensorlake.sources.bucketed import read_version
+from sensorlake.sources.writers import EmptyReplacementError, check_non_empty, current_version, replace_table
 from sensorlake.session import new_run_dir
 
 _log = logging.getLogger("sensorlake.refresh")
@@ -91,7 +92,8 @@ def gold_refresh_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = se
 
     # Bronze syncs and reference tables.
     def sync(name: str, snapshot: DataFrame, first_target: DataFrame, keys: list[str], order=None) -> None:
-        stored = read_current(spark, f"{lake}/{name}", snapshot.schema)
+        version = current_version(spark, f"{lake}/{name}")
+        stored = None if version is None else read_version(spark, version, snapshot.schema)
         try:
             state, stats = sync_snapshot(spark, snapshot, first_target if stored is None else stored, keys,
                                          f"{lake}/{name}", order)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -142,17 +143,19 @@ def snapshot_merge(source: DataFrame, target: DataFrame, keys: list[str],
     one aggregate over the diff (the target is a keyed table, one row per key), so the
     snapshot is scanned once before the decision. Raises `SnapshotRefused` when the
     guard fails; nothing has been written at that point. Rows with a NULL key can never
-    match a target row and are left out of the source.
+    match a target row and are left out of the source. The new state is kept on the executors'
+    disks, so that writing it doesn't deduplicate the snapshot again; callers `unpersist` it.
     """
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    deduped = dedup_by_key(source.filter(not_null), keys, order_by)
+    deduped = dedup_by_key(source.filter(not_null), keys, order_by).persist(StorageLevel.DISK_ONLY)
     diff = snapshot_diff(deduped, target, keys)
     stats = merge_stats(diff).first().asDict()
     verdict = GuardVerdict(int(stats["source_rows"]), int(stats["rows_before"]),
                            guard_passes(int(stats["source_rows"]), int(stats["rows_before"]), min_ratio))
     if not verdict.passed:
+        deduped.unpersist()
         raise SnapshotRefused(
             f"snapshot refused: {verdict.source_rows} distinct keys against {verdict.target_rows} target rows"
         )

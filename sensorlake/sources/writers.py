@@ -115,14 +115,6 @@ def current_version(spark: SparkSession, table_dir: str) -> str | None:
     return json.loads(text)["version"] if text else None
 
 
-def read_current(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
-    version = current_version(spark, table_dir)
-    if version is None:
-        return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(version)
-
-
 def write_and_read(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> DataFrame:
     """Write `df` as Parquet at a new path and return the table read back.
 

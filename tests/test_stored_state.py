@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.text import title_case_name
 from sensorlake.functions.time import iso_to_utc
+from sensorlake.jobs.bronze import sync_snapshot
 from sensorlake.operators.joins import band_join
 from sensorlake.operators.parity import differing_dates, differing_rows
+from sensorlake.operators.sync import dedup_by_key, snapshot_diff
 from sensorlake.plans.quality_suite import session_check
 from sensorlake.session import configure
 from sensorlake.sources import partitioned
+from sensorlake.sources.bucketed import read_version
 from sensorlake.sources.keyed import KeyedTable
 from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.sources.tables import scan_table
-from sensorlake.sources.writers import replace_table
+from sensorlake.sources.writers import current_version, replace_table
 
 
 def test_partitioned_table_goes_on_after_a_stop_before_the_manifest(spark, tmp_path, monkeypatch):
@@ -118,3 +121,30 @@ def test_only_dates_that_differ_are_compared(spark, tmp_path):
     assert differing_dates(x, y) == ["d1", "d2", "new"] and differing_dates(x, x) == []
     found = sorted(map(str, map(tuple, differing_rows(x, y, "x", "y").collect())))
     assert found == ["('x', 2.0, 2.0, 'd2')", "('x', None, 5.0, 'd1')", "('y', 5.0, None, 'd1')", "('y', 9.0, 9.0, 'new')"]
+
+
+def test_merge_does_not_shuffle_the_stored_table(spark, tmp_path):
+    """The one exchange below the join is the snapshot's; the name in the catalog is gone."""
+    schema = "id long, note string"
+    rows = lambda ids, note: spark.createDataFrame([(i, note) for i in ids], schema)
+    table = str(tmp_path / "it's a table")
+    _, stats = sync_snapshot(spark, rows(range(200), "old"), rows([], ""), ["id"], table)
+    assert stats["inserted"] == 200
+    version = current_version(spark, table)
+    assert scan_table(spark, table).count() == 200
+    assert len(scan_table(spark, table).inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = read_version(spark, version, rows([], "").schema)
+    snapshot = rows(range(190), "old").union(rows(range(300, 310), "new")).union(rows([5], "old"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = snapshot_diff(dedup_by_key(snapshot, ["id"]), stored, ["id"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("bucketed_")]
+    state, stats = sync_snapshot(spark, snapshot, stored, ["id"], table)
+    assert (stats["inserted"], stats["updated"], stats["deleted"]) == (10, 0, 10)
+    assert sorted(r.id for r in state.collect()) == [*range(190), *range(300, 310)]
+    again, stats = sync_snapshot(spark, snapshot, state, ["id"], table)
+    assert again is state and len(list((tmp_path / "it's a table").glob("v-*"))) == 2
