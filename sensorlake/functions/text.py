@@ -43,3 +43,11 @@ def contains_ignore_case(col: Column | str, term: str) -> Column:
     """Case-insensitive substring test; NULL fields never match."""
     c = _c(col)
     return F.coalesce(F.lower(c).contains(term.lower()), F.lit(False))
+
+
+def contains_in_any(columns: list[str], term: str) -> Column:
+    """Whether `term` is a part of any of the columns, ignoring case."""
+    found = F.lit(False)
+    for c in columns:
+        found = found | contains_ignore_case(c, term)
+    return found

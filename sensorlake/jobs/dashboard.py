@@ -12,6 +12,7 @@ from sensorlake.plans import reports
 from sensorlake.plans.lake import StationLake
 from sensorlake.plans.published import dashboard_figures, publish_gold
 from sensorlake.session import new_run_dir
+from sensorlake.sources.searchable import SearchableTable
 from sensorlake.sources.writers import replace_table
 
 
@@ -83,6 +84,17 @@ def visitor_log_search(spark: SparkSession, data_dir: str, term: str = settings.
     return reports.search_log(visitor_log(spark, data_dir), term)
 
 
+def visitor_log_indexed_search(spark: SparkSession, data_dir: str, term: str = settings.DEFAULT_SEARCH_TERM,
+                               log_dir: str | None = None) -> DataFrame:
+    """The rows of `visitor_log_search`, from a log that is stored with an index of its text.
+
+    The first search with a `log_dir` stores the log there; later ones read only the files that can match."""
+    log = SearchableTable(spark, log_dir or new_run_dir(spark, "visitor_log"), reports.LOG_TEXT_COLUMNS)
+    if not log.exists():
+        log.store(visitor_log(spark, data_dir), near="common_name", order="position")
+    return log.search(term)
+
+
 def first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest local detection time of every scientific name."""
     return alert_plans.first_seen(StationLake(spark, data_dir).detection_fact)

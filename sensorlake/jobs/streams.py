@@ -116,12 +116,14 @@ def stream_hourly_coverage(spark: SparkSession, data_dir: str, run_dir: str | No
     return table.read()
 
 
-def stream_station_last_seen(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Each station's latest reading and distinct reading count as readings stream in."""
+def stream_station_last_seen(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                             batch_bytes: int = settings.STREAM_BATCH_BYTES) -> DataFrame:
+    """Each station's latest reading and distinct reading count as readings stream in. A backlog is taken in
+    batches by size, so a stop loses no more than one of them."""
     configure(spark)
     run = run_dir or new_run_dir(spark, "stream_station_last_seen")
     table = BatchTable(spark, f"{run}/last_seen", monitoring.LAST_SEEN_SCHEMA)
-    readings = monitoring.read_telemetry_stream(spark, _in_place(data_dir, "raw_telemetry"))
+    readings = monitoring.read_telemetry_stream(spark, _in_place(data_dir, "raw_telemetry"), batch_bytes=batch_bytes)
     _run(monitoring.start_station_last_seen(spark, readings, table, f"{run}/_checkpoint"))
     return table.read()
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import settings
 from sensorlake.functions.formatting import headline_time, log_time
-from sensorlake.functions.text import contains_ignore_case
+from sensorlake.functions.text import contains_in_any
 from sensorlake.operators.ranking import global_positions, top_k
 from sensorlake.operators.rows import side_by_side
 
@@ -147,10 +147,7 @@ LOG_TEXT_COLUMNS = ["log_time", "common_name", "scientific_name", "confidence_ti
 
 def search_log(log: DataFrame, term: str = settings.DEFAULT_SEARCH_TERM) -> DataFrame:
     """Rows where `term` is a substring of any text column, ignoring case."""
-    cond = F.lit(False)
-    for c in LOG_TEXT_COLUMNS:
-        cond = cond | contains_ignore_case(c, term)
-    return log.filter(cond)
+    return log.filter(contains_in_any(LOG_TEXT_COLUMNS, term))
 
 
 def live_stats(fact: DataFrame, telemetry: DataFrame) -> DataFrame:

@@ -14,13 +14,18 @@ COVERAGE_SCHEMA = "station_id long, window_start timestamp_ntz, readings long"
 LAST_SEEN_SCHEMA = "station_id long, last_reading_utc timestamp_ntz, readings long"
 
 
-def read_telemetry_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def read_telemetry_stream(spark: SparkSession, folder: str, max_files: int | None = None,
+                          batch_bytes: int | None = None) -> DataFrame:
     """Readings arriving as Parquet files, with the event time parsed as an instant
     (watermarks need an instant type, not a naive timestamp); text that is not an ISO-8601
     time with an offset stops the stream. A micro-batch takes up to
-    `max_files` files, by default all that are new."""
+    `max_files` files or about `batch_bytes` bytes, by default all files that are new."""
     reader = spark.readStream.schema(schemas.RAW_TELEMETRY)
-    raw = (reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)).parquet(folder)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    raw = reader.parquet(folder)
     return raw.withColumn("event_time", iso_to_utc("recorded_at").cast("timestamp"))
 
 
