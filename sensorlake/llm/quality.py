@@ -18,8 +18,7 @@ from __future__ import annotations
 import json
 import math
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.llm.words import split_words, with_grams, word_hashes
@@ -27,7 +26,7 @@ from sensorlake.llm.words import split_words, with_grams, word_hashes
 MAX_GRAM = 2
 BUCKETS = 1 << 16
 TRUSTED_DOCUMENTS = 50_000
-HELD_OUT_DOCUMENTS = 20_000
+SCORE_STEPS = 1000
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEATED_PERCENT = 20
@@ -59,26 +58,46 @@ def fit_likeness(docs: DataFrame, labels: DataFrame) -> tuple[list[float], float
     return table, likeness_threshold(docs, labels.filter(held_out | (F.col("quality") == 0)), table)
 
 
-def likeness_threshold(docs: DataFrame, labels: DataFrame, table: list[float], limit: int = HELD_OUT_DOCUMENTS) -> float:
+def likeness_threshold(docs: DataFrame, labels: DataFrame, table: list[float]) -> float:
     """The likeness at which the shares of good documents below and bad documents above have the
-    smallest sum, over about `limit` labelled documents that pass the other rules.
+    smallest sum, over all labelled documents that pass the other rules.
 
     Good documents that are toxic do not count. Without good documents everything passes."""
     toxic = F.coalesce(F.col("toxic"), F.lit(0)) != 0
     known = labels.filter((F.col("quality") == 0) | (F.col("quality") == 1) & ~toxic)
     known = known.select(F.col("doc_id").alias("held_id"), (F.col("quality") == 1).alias("good")).distinct()
-    found = docs.join(F.broadcast(_about(known, "held_id", limit)), F.col("doc_id") == F.col("held_id")).select("text", "good")
-    rows = score_documents(found, table).select("judged.likeness", "good", "judged.base_failed").collect()
-    rows = sorted((r.likeness, r.good) for r in rows if not r.base_failed)
-    score, good = np.array([r[0] for r in rows]), np.array([r[1] for r in rows], bool)
-    if not good.any():
+    found = docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("held_id")).select("text", "good")
+    judged = score_documents(found, table).select("judged.likeness", "good", "judged.base_failed")
+    scores = judged.groupBy("likeness").agg(F.count_if(~F.col("base_failed") & F.col("good")).alias("good"),
+                                            F.count_if(~F.col("base_failed") & ~F.col("good")).alias("bad"))
+    scores = scores.filter("good + bad > 0").withColumn("step", F.floor(F.col("likeness") * SCORE_STEPS)).persist()
+    try:
+        return _cheapest_cut(scores)
+    finally:
+        scores.unpersist()
+
+
+def _cheapest_cut(scores: DataFrame) -> float:
+    """The cut with the smallest cost among the counts `good` and `bad` of each `likeness`.
+
+    Only the sums of each `step` of the scale reach the driver, and their number follows the width
+    of the scale; the scores within a step are added up where they lie."""
+    steps = scores.groupBy("step").agg(F.sum("good"), F.sum("bad")).orderBy("step").collect()
+    n_good, n_bad = sum(r[1] for r in steps), sum(r[2] for r in steps)
+    if not n_good:
         return -math.inf
-    # Entry i is the cost of keeping the documents from i on; equal scores can only be parted before the first.
-    lost, kept = np.cumsum(good) - good, np.cumsum(~good[::-1])[::-1]
-    cost = lost / good.sum() + kept / max(1, (~good).sum())
-    cost[1:][score[1:] == score[:-1]] = math.inf
-    best = int(np.argmin(cost))
-    return float(score[max(0, best - 1)] + score[best]) / 2
+    before, good, bad = [], 0, 0
+    for step, in_good, in_bad in steps:
+        before.append((step, good, bad))
+        good, bad = good + in_good, bad + in_bad
+    starts = scores.sparkSession.createDataFrame(before, "step long, good_before long, bad_before long")
+    lower = Window.partitionBy("step").orderBy("likeness").rowsBetween(Window.unboundedPreceding, -1)
+    lost = F.col("good_before") + F.coalesce(F.sum("good").over(lower), F.lit(0))
+    kept = n_bad - F.col("bad_before") - F.coalesce(F.sum("bad").over(lower), F.lit(0))
+    costs = scores.join(F.broadcast(starts), "step").select("likeness", (lost / n_good + kept / max(1, n_bad)).alias("cost"))
+    best = costs.agg(F.min(F.struct("cost", "likeness"))["likeness"]).first()[0]
+    below = scores.filter(F.col("likeness") < best).agg(F.max("likeness")).first()[0]
+    return ((best if below is None else below) + best) / 2
 
 
 def likeness_table(docs: DataFrame, trusted: DataFrame, *, max_gram: int = MAX_GRAM, buckets: int = BUCKETS) -> list[float]:

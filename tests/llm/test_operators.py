@@ -144,6 +144,21 @@ def test_quality_verdicts_on_documents_not_trained_on(spark, sf001):
     assert rates[1] > 0.95 and rates[0] < 0.1
 
 
+def test_quality_threshold_counts_every_labelled_document(spark):
+    """Invented texts with more labels than a driver should list, against the costs of all cuts in numpy."""
+    draw = random.Random(8)
+    rows = [(i, " ".join(f"v{min(draw.randrange(300), draw.randrange(300 + 40 * (i % 3)))}" for _ in range(10)), int(i % 3 > 0), 0)
+            for i in range(24_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
+    table = [round(draw.gauss(0, 1), 4) for _ in range(256)]
+    judged = quality.score_documents(docs, table).select("judged.likeness", "quality", "judged.base_failed").collect()
+    score, good = np.array(sorted((r.likeness, r.quality) for r in judged if not r.base_failed)).T
+    cuts, first = np.unique(score, return_index=True)
+    lost, kept = np.append(0, np.cumsum(good))[first], np.cumsum((1 - good)[::-1])[::-1][first]
+    best = int(np.argmin(lost / good.sum() + kept / (1 - good).sum()))
+    assert quality.likeness_threshold(docs.select("doc_id", "text"), docs.drop("text"), table) == (cuts[max(0, best - 1)] + cuts[best]) / 2
+
+
 def test_quality_sees_the_order_of_common_words(spark):
     """Made-up texts: good ones count on from word to word, bad ones hold the same words shuffled."""
     draw, rows = random.Random(3), []
