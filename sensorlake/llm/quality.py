@@ -25,27 +25,16 @@ from sensorlake.llm.words import split_words, with_grams, word_hashes
 
 MAX_GRAM = 2
 BUCKETS = 1 << 16
-TRUSTED_DOCUMENTS = 50_000
 SCORE_STEPS = 1000
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEATED_PERCENT = 20
 
 
-def trusted_ids(labels: DataFrame, limit: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """Ids of documents labelled good and not toxic: all of them, or about `limit` chosen by
-    the hash of the id where there are more. Null labels are not trusted."""
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled good and not toxic. Null labels are not trusted."""
     good = labels.filter((F.col("quality") == 1) & (F.coalesce(F.col("toxic"), F.lit(0)) == 0))
-    good = good.select(F.col("doc_id").alias("trusted_id")).filter("trusted_id is not null").distinct()
-    return _about(good, "trusted_id", limit)
-
-
-def _about(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """All of `rows`, or about `limit` chosen by the hash of `key` where there are more."""
-    count = rows.count()
-    if count > limit:
-        rows = rows.filter(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < int(limit / count * (1 << 20)))
-    return rows
+    return good.select(F.col("doc_id").alias("trusted_id")).filter("trusted_id is not null").distinct()
 
 
 def fit_likeness(docs: DataFrame, labels: DataFrame) -> tuple[list[float], float]:
@@ -104,10 +93,10 @@ def likeness_table(docs: DataFrame, trusted: DataFrame, *, max_gram: int = MAX_G
     """Log ratio of trusted to corpus frequency for each bucket of hashed runs of up to `max_gram` words.
 
     Counts every document. All ratios are zero when no document is trusted, so that every
-    document then passes. `trusted` has one column, trusted_id, and is broadcast."""
-    grams = docs.select("doc_id", word_hashes(split_words(F.col("text"))).alias("hashes"))
-    grams = _with_short_grams(grams, max_gram)
-    grams = grams.join(F.broadcast(trusted), F.col("doc_id") == F.col("trusted_id"), "left")
+    document then passes. `trusted` has one column, trusted_id, without repeats."""
+    # Joined before the grams exist: should the ids be too many to broadcast, the texts are the smaller rows to shuffle.
+    marked = docs.select("doc_id", "text").join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
+    grams = _with_short_grams(marked.select("trusted_id", word_hashes(split_words(F.col("text"))).alias("hashes")), max_gram)
     # The outer form, because a plain explode adds a filter that computes the grams twice.
     rows = grams.select("trusted_id", F.explode_outer("grams").alias("gram")).filter("gram is not null")
     found = rows.groupBy(_bucket(F.col("gram"), buckets)).agg(F.count("*"), F.count("trusted_id")).collect()

@@ -159,6 +159,11 @@ def test_quality_threshold_counts_every_labelled_document(spark):
     assert quality.likeness_threshold(docs.select("doc_id", "text"), docs.drop("text"), table) == (cuts[max(0, best - 1)] + cuts[best]) / 2
 
 
+def test_quality_trusts_every_good_document(spark):
+    labels = spark.range(60_000).selectExpr("id doc_id", "1 quality", "if(id % 10 = 0, 1, null) toxic")
+    assert quality.trusted_ids(labels).count() == 54_000
+
+
 def test_quality_sees_the_order_of_common_words(spark):
     """Made-up texts: good ones count on from word to word, bad ones hold the same words shuffled."""
     draw, rows = random.Random(3), []
