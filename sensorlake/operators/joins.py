@@ -1,22 +1,21 @@
 """Time range joins.
 
 Spark has no range or as-of join strategy; an inequality-only join condition plans a
-nested-loop join. The band join here turns the tolerance into an equi-join on
-(`by` keys, time bucket): both times become integer microseconds, the bucket width is
-the tolerance, and each right row is copied into its own bucket and both neighbours.
-Every pair within the tolerance then shares a bucket, and the exact distance is a
-residual predicate. The join is a sort-merge (or shuffled hash) join partitioned on
-(`by`, bucket), so a station holding a large share of the rows is still spread over
-all of its time buckets, and AQE splits any skewed bucket.
-
-The nearest join keeps, per left row, the candidate with the smallest distance (then
-the earlier right time, then the smallest values) with a `min(struct)` aggregate
-grouped by the join partitioning plus the left row key, which needs no further shuffle.
+nested-loop join. The joins here turn the tolerance into an equi-join on (`by` keys, time
+bucket): both times become integer microseconds, a bucket is four tolerances wide, and a
+right row is copied into the one or two buckets that its tolerance reaches. Every pair
+within the tolerance then shares a bucket, and the exact distance is checked there. A
+station holding a large share of the rows is still spread over all of its time buckets.
+
+The band join lists the pairs. The nearest join first gathers the right rows of each bucket
+in an array, so that a left row meets one row at most and picks the candidate with the
+smallest distance (then the earlier right time, then the smallest values) from it: no pairs
+are sorted or grouped after the join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake import settings
@@ -27,25 +26,27 @@ def _tolerance_us(tolerance_minutes: float) -> int:
     return int(round(tolerance_minutes * 60 * 1_000_000))
 
 
-def _bucketed(left: DataFrame, right: DataFrame, left_ts: str, right_ts: str, tol_us: int,
-              right_cols: list[str], by: list[str]):
-    width = max(1, tol_us)  # a tolerance of zero still needs buckets
-    lt = "_lt_us"
-    rt = "_rt_us"
-    l = left.withColumn(lt, micros(left_ts)).withColumn("_bucket", F.floor(F.col(lt) / F.lit(width)))
-    r = (
-        right.select(*[F.col(b).alias(f"_r_{b}") for b in by], F.col(right_ts).alias("_r_ts"),
-                     *[F.col(c).alias(f"_r_{c}") for c in right_cols])
-        .withColumn(rt, micros("_r_ts"))
-        .withColumn("_b0", F.floor(F.col(rt) / F.lit(width)))
-        .withColumn("_r_bucket", F.explode(F.array(F.col("_b0") - 1, F.col("_b0"), F.col("_b0") + 1)))
-        .drop("_b0")
-    )
+def _width(tol_us: int) -> int:
+    return max(1, 4 * tol_us)  # a tolerance of zero still needs buckets
+
+
+def _with_bucket(left: DataFrame, left_ts: str, tol_us: int) -> DataFrame:
+    return left.withColumn("_lt_us", micros(left_ts)).withColumn("_bucket", F.floor(F.col("_lt_us") / F.lit(_width(tol_us))))
+
+
+def _copied(right: DataFrame, right_ts: str, tol_us: int, right_cols: list[str], by: list[str]) -> DataFrame:
+    """The right rows, once for each bucket within their tolerance."""
+    us, width = micros("_r_ts"), F.lit(_width(tol_us))
+    reached = F.sequence(F.floor((us - tol_us) / width), F.floor((us + tol_us) / width))
+    return right.select(*[F.col(b).alias(f"_r_{b}") for b in by], F.col(right_ts).alias("_r_ts"),
+                        *[F.col(c).alias(f"_r_{c}") for c in right_cols]).withColumn("_r_bucket", F.explode(reached))
+
+
+def _same_bucket(by: list[str]) -> Column:
     cond = F.col("_bucket") == F.col("_r_bucket")
     for b in by:
         cond = cond & (F.col(b) == F.col(f"_r_{b}"))
-    cond = cond & (F.abs(F.col(lt) - F.col(rt)) <= F.lit(tol_us))
-    return l.join(r, on=cond, how="left")
+    return cond
 
 
 def band_join(left: DataFrame, right: DataFrame, left_ts: str, right_ts: str,
@@ -60,7 +61,9 @@ def band_join(left: DataFrame, right: DataFrame, left_ts: str, right_ts: str,
     """
     by = list(by)
     tol = _tolerance_us(tolerance_minutes)
-    j = _bucketed(left, right, left_ts, right_ts, tol, list(right_cols), by)
+    near = _copied(right, right_ts, tol, list(right_cols), by).withColumn("_rt_us", micros("_r_ts"))
+    within = F.abs(F.col("_lt_us") - F.col("_rt_us")) <= F.lit(tol)
+    j = _with_bucket(left, left_ts, tol).join(near, on=_same_bucket(by) & within, how="left")
     return j.select(
         *[F.col(c) for c in left.columns],
         F.col("_r_ts").alias(f"match_{right_ts}"),
@@ -83,18 +86,18 @@ def nearest_join(left: DataFrame, right: DataFrame, left_key: list[str], left_ts
     by = list(by)
     right_cols = list(right_cols)
     tol = _tolerance_us(tolerance_minutes)
-    j = _bucketed(left, right, left_ts, right_ts, tol, right_cols, by)
-    best = F.min(
-        F.struct(
-            F.abs(F.col("_rt_us") - F.col("_lt_us")).alias("d"),
-            F.col("_r_ts").alias("t"),
-            *[F.col(f"_r_{c}").alias(f"v_{c}") for c in right_cols],
-        )
-    ).alias("_best")
-    group_cols = by + ["_bucket"] + [k for k in left_key if k not in by]
-    others = [c for c in left.columns if c not in group_cols]
-    agg = j.groupBy(*group_cols).agg(best, *[F.first(c).alias(c) for c in others])
-    return agg.select(
+    keys = [f"_r_{b}" for b in by] + ["_r_bucket"]
+    # Dealt out as plain rows, which are smaller to shuffle than arrays of one row each.
+    near = _copied(right, right_ts, tol, right_cols, by).dropna(subset=keys).repartition(*keys)
+    values = [F.col(f"_r_{c}").alias(f"v_{c}") for c in right_cols]
+    near = near.groupBy(*keys).agg(F.collect_list(F.struct(micros("_r_ts").alias("us"), F.col("_r_ts").alias("t"), *values)).alias("_near"))
+
+    def candidate(r: Column) -> Column:
+        distance = F.abs(r["us"] - F.col("_lt_us"))
+        return F.when(distance <= tol, F.struct(distance.alias("d"), r["t"].alias("t"), *[r[f"v_{c}"].alias(f"v_{c}") for c in right_cols]))
+
+    j = _with_bucket(left, left_ts, tol).join(near, on=_same_bucket(by), how="left")
+    return j.select(*[F.col(c) for c in left.columns], F.array_min(F.transform("_near", candidate)).alias("_best")).select(
         *[F.col(c) for c in left.columns],
         F.col("_best.t").alias(f"match_{right_ts}"),
         F.col("_best.d").alias("distance_us"),

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from hypothesis import given, settings as hsettings, strategies as st
+from pyspark.sql import functions as F
 
+from sensorlake.jobs import sensor
 from sensorlake.operators.joins import nearest_join
 from sensorlake.plans.lake import StationLake
+from sensorlake.plans.sensor import pair_readings
 
 
 def plan_text(df) -> str:
@@ -19,6 +23,31 @@ def test_nearest_join_plans_equi_join(spark, sf0001):
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
+def test_nearest_join_sorts_no_pairs(spark, sf0001):
+    """What follows the join picks from arrays; before, the pairs were grouped, which sorts them."""
+    p = StationLake(spark, sf0001)
+    left = p.raw("detections").select("id", "station_id", F.timestamp_seconds("detected_at").cast("timestamp_ntz").alias("at"))
+    right = left.select("station_id", F.col("at").alias("read_at"))
+    plan = plan_text(nearest_join(left, right, ["id"], "at", "read_at", by=["station_id"]))
+    assert "SortAggregate" not in plan
+
+
+def test_replayed_days_are_not_broadcast(spark, sf0001, monkeypatch):
+    plans = []
+
+    class Seen(Exception):
+        pass
+
+    def paired(*args, **kwargs):
+        plans.append(plan_text(pair_readings(*args, **kwargs)))
+        raise Seen
+
+    monkeypatch.setattr(sensor, "pair_readings", paired)
+    with pytest.raises(Seen):
+        sensor.sensor_fact_daily_replay(spark, sf0001)
+    assert "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+
+
 def test_lookups_are_broadcast(spark, sf0001):
     plan = plan_text(StationLake(spark, sf0001).staged_detections)
     assert plan.count("BroadcastHashJoin") >= 3
