@@ -111,9 +111,8 @@ def build_parity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that differ between the full and the incremental build, as multisets. Dates with equal
     checksums are not compared row by row."""
     p = StationLake(spark, data_dir)
-    full = PartitionedTable(spark, f"{p.run_dir}/parity_full", schemas.SENSOR_FACT, F.to_date("detected_at"))
-    full.overwrite(p.sensor_fact)
     state = p.previous_sensor_state()
+    full = p.publish(p.sensor_fact, "parity_full")
     p.sensor_fact_incremental(state)
     return differing_rows(full, state, "full", "incremental").select("side", *SENSOR_COLUMNS)
 

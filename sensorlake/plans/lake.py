@@ -104,8 +104,11 @@ class StationLake:
 
     def previous_sensor_state(self, name: str = "sensor_fact_state") -> PartitionedTable:
         """The sensor fact as the previous refresh left it: built from the bronze table as
-        the previous sync left it and stored as a date-partitioned table."""
+        the previous sync left it and stored as a date-partitioned table. The readings are stored
+        first: this refresh pairs with them too."""
+        self.clean_telemetry = self.publish(self.clean_telemetry, f"{name}_readings")
         prev = StationLake(self.spark, self.data_dir, bronze=self.raw("bronze_detections"), run_dir=self.run_dir)
+        prev.clean_telemetry = self.clean_telemetry
         state = sensor_state_table(self.spark, f"{self.run_dir}/{name}")
         state.overwrite(prev.sensor_fact)
         return state
