@@ -207,11 +207,20 @@ def snapshot_merge_into(source: DataFrame, state, keys: list[str], order_by: lis
     nothing. Returns the merge counts, with those of each partition value under `partitions`
     (a key that changes its partition counts in the new one); raises `SnapshotRefused` before
     writing when the guard fails. `report` gets the counts before anything is written, so a
-    report that must exist for every merge can be stored first."""
+    report that must exist for every merge can be stored first. The deduplicated snapshot is kept on
+    the executors' disks meanwhile, so that writing it doesn't deduplicate it again."""
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    deduped = dedup_by_key(source.filter(not_null), keys, order_by)
+    deduped = dedup_by_key(source.filter(not_null), keys, order_by).persist(StorageLevel.DISK_ONLY)
+    try:
+        return _merge_rows(deduped, state, keys, min_ratio, batch_id, report)
+    finally:
+        deduped.unpersist()
+
+
+def _merge_rows(deduped: DataFrame, state, keys: list[str], min_ratio: float, batch_id: int | None,
+                report: Callable[[dict], None] | None) -> dict:
     diff = snapshot_diff(deduped, state.read(), keys, state.partition_expr)
     counts = diff.groupBy(F.coalesce("new_partition", "old_partition").alias("partition")).agg(
         *merge_counts(), F.collect_set(F.when(F.col("change") != "unchanged", F.col("old_partition"))).alias("left")

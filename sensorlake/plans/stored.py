@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlake import schemas
+from sensorlake.operators.parity import row_hashes
 from sensorlake.operators.sync import snapshot_merge_into
 from sensorlake.plans import layers
 from sensorlake.plans.sensor import sensor_fact_incremental_into, sensor_state_table, stored_floor
@@ -83,7 +84,8 @@ class StoredLake:
         if not days:
             return
         staged = layers.stage_detections(self.detections.read(sorted(days)), self.labels, self.taxonomy, self.seed)
-        self.detection_fact.replace(layers.detection_fact_with_utc(layers.clean_detections(staged)), sorted(days))
+        fact = layers.detection_fact_with_utc(layers.clean_detections(staged))
+        self.detection_fact.replace(fact, sorted(days), gathered=True)  # bronze lies by the same dates
         write_text_file(self.spark, record, json.dumps(now))
 
     def _stored_lookups(self) -> str:
@@ -105,10 +107,11 @@ class StoredLake:
 
 def changed_rows(table: PartitionedTable, earlier: dict[str, str], columns: list[str]) -> tuple[int, int]:
     """Rows (added, removed) since the state whose `parts` were `earlier`, compared as multisets of
-    whole rows. Dates kept by reference are equal, so only replaced ones are read."""
+    whole rows by their hashes. Dates kept by reference are equal, so only replaced ones are read."""
     new, old = set(table.parts.values()), set(earlier.values())
-    sides = [table.read_folders(sorted(folders)).select(*columns, F.lit(weight).alias("_n"))
+    hashes = [h.alias(f"_h{n}") for n, h in enumerate(row_hashes(columns))]
+    sides = [table.read_folders(sorted(folders)).select(*hashes, F.lit(weight).alias("_n"))
              for folders, weight in ((new - old, 1), (old - new, -1))]
-    surplus = sides[0].unionByName(sides[1]).groupBy(*columns).agg(F.sum("_n").alias("_n"))
+    surplus = sides[0].unionByName(sides[1]).groupBy("_h0", "_h1").agg(F.sum("_n").alias("_n"))
     row = surplus.agg(F.sum(F.greatest("_n", F.lit(0))), F.sum(F.greatest(-F.col("_n"), F.lit(0)))).first()
     return int(row[0] or 0), int(row[1] or 0)

@@ -36,9 +36,9 @@ class KeyedTable(PartitionedTable):
     def drop_superseded(self) -> int:
         return super().drop_superseded() + self.places.drop_superseded()
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, gathered: bool = False) -> dict[str, str]:
         self._learn_all()
-        written = super()._write(rows)
+        written = super()._write(rows, gathered)
         self._learn(list(written.values()))
         return written
 

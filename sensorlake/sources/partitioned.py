@@ -63,10 +63,11 @@ class PartitionedTable:
     def newest_value(self) -> str | None:
         return max((v for v in self.parts if v != NULL_PARTITION), default=None)
 
-    def replace(self, rows: DataFrame, values: list[str], batch: int | None = None) -> None:
+    def replace(self, rows: DataFrame, values: list[str], batch: int | None = None, gathered: bool = False) -> None:
         """Replace the partitions `values` with `rows` (whose partition values must be among
-        them); a listed partition without rows disappears from the table."""
-        written = self._write(rows)
+        them); a listed partition without rows disappears from the table. Rows that are `gathered`,
+        each task holding few partition values already, are written without a shuffle."""
+        written = self._write(rows, gathered)
         kept = {v: folder for v, folder in self.parts.items() if v not in values}
         self._publish(kept | {v: written[v] for v in values if v in written}, self.batch if batch is None else batch)
 
@@ -74,12 +75,12 @@ class PartitionedTable:
         """Make `rows` the whole table (every partition written in one job)."""
         self._publish(self._write(rows), self.batch)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, gathered: bool = False) -> dict[str, str]:
         """Write rows into a new folder; returns the partition values found with their folders."""
         self.version += 1
         folder = f"{self.root}/v{self.version:06d}-{uuid.uuid4().hex}"  # an attempt that stopped leaves its own
-        _balanced(rows.select(*self.schema.names, self.partition_expr.alias("_part"))).write.mode(
-            "errorifexists").partitionBy("_part").parquet(folder)
+        placed = rows.select(*self.schema.names, self.partition_expr.alias("_part"))
+        (placed if gathered else _balanced(placed)).write.mode("errorifexists").partitionBy("_part").parquet(folder)
         written = {d.split("=", 1)[1]: f"{folder}/{d}" for d in list_dirs(self.spark, folder) if d.startswith("_part=")}
         self._written.update(written.values())
         return written
@@ -108,7 +109,10 @@ class PartitionedTable:
         rewriting only the touched partitions: those of the new rows, plus those holding
         earlier rows of the same keys (see `rows_near`; not looked for when keys never
         change partition and nothing is removed). The changes are stored first, so that the steps
-        below read them instead of computing them again."""
+        below read them instead of computing them again; in an empty table they are all there is."""
+        if not self.parts:
+            self._publish(self._write(changes), self.batch if batch is None else batch)
+            return
         part = self.partition_expr
         folder = f"{self.root}/changes-{uuid.uuid4().hex}"
         changes = write_and_read(changes.select(*self.schema.names), folder)

@@ -10,6 +10,7 @@ from sensorlake.functions.time import iso_to_utc
 from sensorlake.jobs.bronze import sync_snapshot
 from sensorlake.operators.joins import band_join
 from sensorlake.operators.parity import differing_dates, differing_rows
+from sensorlake.operators.sync import snapshot_merge_into
 from sensorlake.operators.sync import dedup_by_key, snapshot_diff
 from sensorlake.plans.quality_suite import session_check
 from sensorlake.session import configure
@@ -123,6 +124,30 @@ def test_only_dates_that_differ_are_compared(spark, tmp_path):
     assert found == ["('x', 2.0, 2.0, 'd2')", "('x', None, 5.0, 'd1')", "('y', 5.0, None, 'd1')", "('y', 9.0, 9.0, 'new')"]
 
 
+def test_two_tables_are_compared_in_one_grouping(spark, tmp_path):
+    x, y = (PartitionedTable(spark, str(tmp_path / n), "a long, day string", F.col("day")) for n in "xy")
+    x.overwrite(spark.createDataFrame([(1, "d"), (1, "d"), (2, "d")], x.schema))
+    y.overwrite(spark.createDataFrame([(1, "d"), (3, "d")], y.schema))
+    found = differing_rows(x, y, "x", "y")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(tuple, found.collect())) == [("x", 1, "d"), ("x", 2, "d"), ("y", 3, "d")]
+    assert sorted(map(tuple, differing_rows(x.read(), y, "x", "y").collect())) == sorted(map(tuple, found.collect()))
+
+
+def test_merge_reads_the_snapshot_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = [(i, f"d{i % 3}") for i in range(60)]
+    snapshot = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "id long, day string")
+    table = PartitionedTable(spark, str(tmp_path / "t"), "id long, day string", F.col("day"))
+    assert snapshot_merge_into(snapshot, table, ["id"])["inserted"] == 60
+    assert read.value == 60 and sorted(map(tuple, table.read().collect())) == rows
+
+
 def test_merge_does_not_shuffle_the_stored_table(spark, tmp_path):
     """The one exchange below the join is the snapshot's; the name in the catalog is gone."""
     schema = "id long, note string"
