@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import schemas, settings
 from sensorlake.functions.formatting import crc32_text, double_text, timestamp_text
+from sensorlake.functions.time import ntz_literal, to_local
 from sensorlake.operators.joins import band_join, nearest_join
 from sensorlake.operators.parity import differing_rows
 from sensorlake.operators.quality import enforce_contract
@@ -18,6 +19,8 @@ from sensorlake.plans.sensor import (
     SENSOR_COLUMNS,
     lookback_floor,
     lookback_rows,
+    one_row_per_detection,
+    pair_readings,
     sensor_fact_build as build_sensor_fact,
     stored_floor,
 )
@@ -149,32 +152,36 @@ def clock_alignment_audit(spark: SparkSession, data_dir: str, shifts=CLOCK_SHIFT
 def sensor_fact_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the sensor fact by replaying the incremental step once per local day.
 
-    The fact, the readings and the state are kept as one folder per date (`PartitionedTable`),
-    so a run reads only the days within its lookback. Each run computes
-    the floor from the newest date's folder, builds the batch of rows at or after the
-    floor, and rewrites only the dates the batch touches: the replayed fact is fixed, so
-    a detection id keeps one time and its previous row sits in the same date as its new
-    one. A run therefore writes about three days of rows, whatever the size of the
-    state, and no lineage carries over between runs. Only the list of days (one value
-    per calendar day) reaches the driver."""
+    The fact (one row per detection), the readings and the state are kept as one folder per
+    local date (`PartitionedTable`), so a run reads only the days within its lookback. Each run
+    computes the floor from the newest date's folder, pairs the fact's rows at or after the floor
+    with their readings, and rewrites only the dates from the floor on. The replayed fact is
+    fixed, so a detection keeps one time: the upsert replaces just the state's rows at or after
+    the floor. A run therefore writes about three days of rows, whatever the size of the state,
+    and no lineage carries over between runs.
+
+    The readings are joined by a merge: a broadcast is cheap once, but here it would pass every
+    day's readings through the driver. Only the list of days (one value per calendar day)
+    reaches it."""
     p = StationLake(spark, data_dir)
-    day = F.to_date("detected_at")
-    fact = PartitionedTable(spark, f"{p.run_dir}/replay_fact", p.fact_utc.schema, day)
-    fact.overwrite(p.fact_utc)
-    telemetry = PartitionedTable(spark, f"{p.run_dir}/replay_telemetry", p.clean_telemetry.schema,
-                                 F.to_date("recorded_at_utc"))
+    day, local_reading = F.to_date("detected_at"), to_local("recorded_at_utc")
+    rows = one_row_per_detection(p.fact_utc)
+    fact = PartitionedTable(spark, f"{p.run_dir}/replay_fact", rows.schema, day)
+    fact.overwrite(rows)
+    telemetry = PartitionedTable(spark, f"{p.run_dir}/replay_telemetry", p.clean_telemetry.schema, F.to_date(local_reading))
     telemetry.overwrite(p.clean_telemetry)
     days = sorted(fact.parts)
     state = PartitionedTable(spark, f"{p.run_dir}/replay_state", schemas.SENSOR_FACT, day)
+    margin = dt.timedelta(hours=2, minutes=settings.TOLERANCE_MINUTES)  # local clocks jump by up to two hours
     for d in days:
         floor = stored_floor(state)
-        # The batch's rows lie on fact days between the floor's date and d; rewriting a
-        # listed day without batch rows just carries its stored rows over.
+        # The batch's rows lie on fact days between the floor's date and d.
         touched = [x for x in days if floor.date().isoformat() <= x <= d]
-        # UTC dates of readings that can pair with those days.
-        near = [dt.date.fromisoformat(x) + dt.timedelta(days=n) for x in touched for n in (-1, 0, 1, 2)]
-        readings = telemetry.read(sorted({x.isoformat() for x in near}))
-        batch = build_sensor_fact(lookback_rows(fact.read(touched), floor), readings)
-        kept = state.read(touched).join(batch.select("detection_id"), "detection_id", "left_anti")
-        state.replace(kept.unionByName(batch), touched)
+        first = max(floor, dt.datetime.fromisoformat(touched[0])) - margin
+        last = dt.datetime.fromisoformat(d) + dt.timedelta(days=1) + margin
+        near = [x for x in telemetry.parts if first.date().isoformat() <= x <= last.date().isoformat()]
+        readings = telemetry.read(near).filter(local_reading.between(ntz_literal(first), ntz_literal(last)))
+        batch = pair_readings(lookback_rows(fact.read(touched), floor), readings.hint("merge"))
+        kept = state.read(touched).filter(F.col("detected_at") < ntz_literal(floor))
+        state.replace(kept.unionByName(batch), touched, gathered=True)
     return state.read()
