@@ -8,8 +8,10 @@ are dictionary-encoded where that is smaller, else delta-encoded."""
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -18,74 +20,65 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from sensorlake.llm.words import text_slices
 
 END_ID = 0
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
-KNOWN_PIECES = 400_000  # pieces of text whose ids a worker remembers
-WORDS_A_CALL = 8_000  # an encoding takes far more memory than its ids
+KNOWN_PARTS = 400_000  # parts of texts whose ids a worker remembers
 
-# Places where a cut before a single space could part a run of white space.
-_RISKY = re.compile(r"\s \s|\s \Z")
-_ONE_WORD = re.compile(r" ?\S+")
+# How GPT-2 and its kin cut text before they merge bytes: contractions, then runs of letters, digits or other
+# signs, each with a space before it, then white space. Sure of ASCII, Latin and Cyrillic letters only; text
+# near any other character is left in one part, up to the next white space.
+_LETTER, _SIGN, _SPACE = "A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ", r"!-/:-@\[-`{-~", r" \t-\r"
+_OTHER = f"[^{_LETTER}0-9{_SIGN}{_SPACE}]"
+_PARTS = re.compile(
+    rf"'(?:s|t|re|ve|m|ll|d)| ?(?:[{_LETTER}]++|[0-9]++|[{_SIGN}]++)(?!{_OTHER})"
+    rf"|[{_SPACE}]+(?=[{_SPACE}]|\Z)(?![{_SPACE}]*{_OTHER})|[\t-\r](?![{_SPACE}]|{_OTHER})"
+    rf"|(?s:.)+?(?=(?<=\S)[{_SPACE}]|\Z)"
+)
+_WORD = re.compile(rf" ?(?:[{_LETTER}]+|[0-9]+|[{_SIGN}]+)")
+_USUAL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
 
-@functools.lru_cache(maxsize=2)
-def _load(tokenizer: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-    return Tokenizer.from_str(tokenizer), {}
+class _KnownParts(dict):
+    """Remembers the ids of each part of a text, as little-endian 32-bit integers."""
 
+    def __init__(self, definition: str) -> None:
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
+        self.tokenizer, described = Tokenizer.from_str(definition), json.loads(definition)
+        self.cuts_as_usual = not described.get("normalizer") and _USUAL.items() <= (described.get("pre_tokenizer") or {}).items()
+        self.merge, self.spell = self.tokenizer.model.tokenize, ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
-def _encode_each(model: Tokenizer, texts: list[str]) -> list[bytes]:
-    return [np.array(e.ids, "<u4").tobytes() for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+    def __missing__(self, part: str) -> bytes:
+        if _WORD.fullmatch(part):  # nothing is left to cut, and the model alone takes a fraction of the time
+            ids = [t.id for t in self.merge("Ġ" + part[1:] if part.isascii() and part[0] == " " else self.spell(part)[0][0])]
+            value = self[part] = struct.pack(f"<{len(ids)}I", *ids)
+        else:
+            value = self[part] = self.encode_whole(part)
+        return value
 
+    def encode_whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-def _encode_words(model: Tokenizer, words: list[str]) -> list[bytes]:
-    """Ids of many single words, encoded as the lines of one text, which saves most of the time."""
-    (line_end,) = model.encode("\n", add_special_tokens=False).ids
-    ids = _encode_each(model, ["\n".join(words)])[0]
-    ends = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == line_end)
-    if len(ends) != len(words) - 1:  # this tokenizer joins line ends to words
-        return _encode_each(model, words)
-    return [ids[a:b] for a, b in zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(ids)])]
 
-
-def encode(text: str, tokenizer: str) -> bytes:
-    """Token ids of `text` as little-endian 32-bit integers."""
-    return encode_all([text], tokenizer)[0]
+_load = functools.lru_cache(maxsize=2)(_KnownParts)
 
 
-def encode_all(texts: list[str], tokenizer: str) -> list[bytes]:
-    """Token ids of each text as little-endian 32-bit integers.
-
-    `tokenizer` is the JSON definition of a byte-level tokenizer, which never joins text across
-    the start of a space-led word. So texts are cut there, and each distinct piece is encoded
-    once per worker."""
-    model, known = _load(tokenizer)
-    if len(known) > KNOWN_PIECES:
+def encode(text: str, tokenizer: str) -> bytes:
+    """Token ids of `text` as little-endian 32-bit integers.
+
+    `tokenizer` is the JSON definition of a tokenizer. One that cuts text as GPT-2 does never joins
+    bytes across its cuts, so each distinct part is encoded once per worker. Others encode the whole text."""
+    known = _load(tokenizer)
+    if not known.cuts_as_usual or "<|" in text:
+        return known.encode_whole(text)
+    if len(known) > KNOWN_PARTS:
         known.clear()
-    whole = [bool(_RISKY.search(t)) or "<|" in t for t in texts]
-    cut = [[] if w else _cut(t) for t, w in zip(texts, whole)]
-    new = set().union(*cut) - known.keys()
-    pieces = {p: p[:-1] if p.endswith(" ") else " " + p for p in new}
-    words = [p for p in new if _ONE_WORD.fullmatch(pieces[p])]
-    others = [p for p in new if not _ONE_WORD.fullmatch(pieces[p])]
-    for at in range(0, len(words), WORDS_A_CALL):
-        some = words[at : at + WORDS_A_CALL]
-        known.update(zip(some, _encode_words(model, [pieces[p] for p in some])))
-    known.update(zip(others, _encode_each(model, [pieces[p] for p in others])))
-    return [_encode_each(model, [t])[0] if w else b"".join(map(known.__getitem__, found))
-            for t, w, found in zip(texts, whole, cut)]
-
-
-def _cut(text: str) -> list[str]:
-    """The pieces of a text between its spaces. All but the first have a space before them; a space
-    after it marks the first."""
-    pieces = text.split(" ")
-    pieces[0] += " "
-    return pieces
+    return b"".join(map(known.__getitem__, _PARTS.findall(text)))
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, *, end_id: int = END_ID) -> None:
@@ -98,7 +91,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, *, end_id: int = EN
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1):
-            found = [ids + end for ids in encode_all([t or "" for t in batch.column(1).to_pylist()], tokenizer)]
+            found = [encode(t or "", tokenizer) + end for t in batch.column(1).to_pylist()]
             counts = np.fromiter((len(b) // 4 for b in found), np.int64, len(found))
             ids = pa.ListArray.from_arrays(
                 pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32))

@@ -265,6 +265,25 @@ def test_tokens_round_trip(spark, docs, texts):
         at += r.n_tokens
 
 
+def test_tokens_of_mixed_scripts_and_signs():
+    """Random texts, made up to mix letters, signs and white space of every kind."""
+    from tokenizers import Tokenizer
+
+    definition = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
+    model, draw = Tokenizer.from_str(definition), random.Random(5)
+    signs = [*"aBéßЖ中α ɏɐǅ19½².,'_-\n\t\r\x00\x1c\x85\xa0\u2003\u0301", " ", " ", "🙂", "<|", "'s", "'ll", "don't"]
+    for text in ("".join(draw.choices(signs, k=draw.randrange(14))) for _ in range(20_000)):
+        assert np.frombuffer(tokens.encode(text, definition), "<u4").tolist() == model.encode(text, add_special_tokens=False).ids
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    definition = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
+    known = tokens._load(definition)
+    known.clear()
+    tokens.encode("".join(f" {word}{sign}" for word in ("river", "été", "дом") for sign in ".,;:!?"), definition)
+    assert len(known) == 3 + 6
+
+
 def test_urls():
     rules = urls.HOST_RULES
     assert urls.split_url("http://A.Example.NET/En/?q#x") == ("a.example.net", "/En/")
