@@ -11,7 +11,7 @@ put where the share lost of these and the share kept of the bad documents have t
 
 Everything runs as column expressions. One aggregation counts the n-grams of all documents
 into a fixed number of buckets; later scans look ratios up in that table, row by row,
-without a shuffle."""
+without a shuffle. Of the texts, only those of labelled documents are ever shuffled."""
 
 from __future__ import annotations
 
@@ -21,6 +21,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.llm.rows import join_by_id
 from sensorlake.llm.words import split_words, with_grams, word_hashes
 
 MAX_GRAM = 2
@@ -94,12 +95,14 @@ def likeness_table(docs: DataFrame, trusted: DataFrame, *, max_gram: int = MAX_G
 
     Counts every document. All ratios are zero when no document is trusted, so that every
     document then passes. `trusted` has one column, trusted_id, without repeats."""
-    # Joined before the grams exist: should the ids be too many to broadcast, the texts are the smaller rows to shuffle.
-    marked = docs.select("doc_id", "text").join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
-    grams = _with_short_grams(marked.select("trusted_id", word_hashes(split_words(F.col("text"))).alias("hashes")), max_gram)
+    # Trusted documents are counted once more by themselves, so that the texts of all others stay where they are.
+    good_texts = join_by_id(docs.select("doc_id", "text"), trusted, "trusted_id").select("text", F.lit(True).alias("good"))
+    texts = docs.select("text", F.lit(False).alias("good")).union(good_texts)
+    grams = _with_short_grams(texts.select("good", word_hashes(split_words(F.col("text"))).alias("hashes")), max_gram)
     # The outer form, because a plain explode adds a filter that computes the grams twice.
-    rows = grams.select("trusted_id", F.explode_outer("grams").alias("gram")).filter("gram is not null")
-    found = rows.groupBy(_bucket(F.col("gram"), buckets)).agg(F.count("*"), F.count("trusted_id")).collect()
+    rows = grams.select("good", F.explode_outer("grams").alias("gram")).filter("gram is not null")
+    counts = F.count_if(~F.col("good")), F.count_if("good")
+    found = rows.groupBy(_bucket(F.col("gram"), buckets)).agg(*counts).collect()
     corpus, good = sum(r[1] for r in found), sum(r[2] for r in found)
     table = [0.0] * buckets
     if good:

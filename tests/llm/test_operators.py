@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from sensorlake.llm import decontaminate, lines, mixing, quality, sharding, simhash, substrings, tokens, urls, warc
+from sensorlake.llm import decontaminate, lines, mixing, quality, rows, sharding, simhash, substrings, tokens, urls, warc
 from sensorlake.llm.components import connected_components
 from sensorlake.session import configure, new_run_dir
 
@@ -164,6 +164,16 @@ def test_quality_trusts_every_good_document(spark):
     assert quality.trusted_ids(labels).count() == 54_000
 
 
+def test_labelled_documents_are_found_without_moving_the_others(spark):
+    docs = spark.range(20_000).selectExpr("id * 7919 doc_id", "'text' text")
+    listed = spark.range(0, 30_000, 20).selectExpr("int(id) * 7919 held_id", "id % 3 = 0 good")
+    likely = rows.likely_among(docs, listed, "held_id")
+    assert likely.columns == docs.columns and 1_000 <= likely.count() < 3_000
+    assert rows.likely_among(docs, listed, "held_id", most_slots=64).count() >= 1_000
+    for found in (rows.join_by_id(docs, listed, "held_id"), rows.join_by_id(docs, listed, "held_id", most_bytes=0)):
+        assert sorted(r.doc_id for r in found.collect()) == [7919 * i for i in range(0, 20_000, 20)]
+
+
 def test_quality_sees_the_order_of_common_words(spark):
     """Made-up texts: good ones count on from word to word, bad ones hold the same words shuffled."""
     draw, rows = random.Random(3), []
