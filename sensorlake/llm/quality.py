@@ -56,7 +56,7 @@ def likeness_threshold(docs: DataFrame, labels: DataFrame, table: list[float]) -
     toxic = F.coalesce(F.col("toxic"), F.lit(0)) != 0
     known = labels.filter((F.col("quality") == 0) | (F.col("quality") == 1) & ~toxic)
     known = known.select(F.col("doc_id").alias("held_id"), (F.col("quality") == 1).alias("good")).distinct()
-    found = docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("held_id")).select("text", "good")
+    found = join_by_id(docs.select("doc_id", "text"), known, "held_id").select("text", "good")
     judged = score_documents(found, table).select("judged.likeness", "good", "judged.base_failed")
     scores = judged.groupBy("likeness").agg(F.count_if(~F.col("base_failed") & F.col("good")).alias("good"),
                                             F.count_if(~F.col("base_failed") & ~F.col("good")).alias("bad"))
