@@ -11,6 +11,7 @@ import functools
 import json
 import os
 import re
+import string
 import struct
 import zlib
 from collections.abc import Iterator
@@ -20,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from sensorlake.llm.words import text_slices
 
@@ -28,6 +28,7 @@ END_ID = 0
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
 KNOWN_PARTS = 400_000  # parts of texts whose ids a worker remembers
+BATCH_BYTES = 8 << 20  # texts in which each distinct part is looked up once
 
 # How GPT-2 and its kin cut text before they merge bytes: contractions, then runs of letters, digits or other
 # signs, each with a space before it, then white space. Sure of ASCII, Latin and Cyrillic letters only; text
@@ -40,6 +41,25 @@ _PARTS = re.compile(
     rf"|(?s:.)+?(?=(?<=\S)[{_SPACE}]|\Z)"
 )
 _WORD = re.compile(rf" ?(?:[{_LETTER}]+|[0-9]+|[{_SIGN}]+)")
+
+# The same cuts, as far as two neighbouring bytes of UTF-8 show them: a byte of the first kind, then one of the
+# second. Cuts that they do not show are left to the tokenizer.
+_BYTES = np.arange(256, dtype=np.uint8)
+_IS_LETTER = np.isin(_BYTES, np.frombuffer(string.ascii_letters.encode(), np.uint8))
+_IS_VISIBLE = (_BYTES > 32) & (_BYTES < 127)
+_IS_WHITE = (_BYTES == 32) | (_BYTES >= 9) & (_BYTES <= 13)
+_IS_SIGN = _IS_VISIBLE & ~_IS_LETTER  # digits too
+_ENDS_BEFORE = _IS_LETTER[:, None] & _IS_SIGN | _IS_VISIBLE[:, None] & _IS_WHITE
+_ENDS_BEFORE |= ((_IS_SIGN | _IS_WHITE) & ~np.isin(_BYTES, [32, 39]))[:, None] & _IS_LETTER  # "'" may begin a contraction
+_ENDS_BEFORE = _ENDS_BEFORE.ravel()
+_STARTS_WORD = _IS_VISIBLE | (_BYTES >= 0xC3) & (_BYTES <= 0xDF)  # no white space starts with these
+# Two-byte letters, Latin or Cyrillic; the second bytes of the signs × and ÷ are left out.
+_LETTER_LEAD = np.isin(_BYTES, [*range(0xC3, 0xC9), 0xD0, 0xD1])
+_LETTER_TAIL = (_BYTES >= 0x80) & (_BYTES < 0xC0) & ~np.isin(_BYTES, [0x97, 0xB7])
+
+# Byte-level vocabularies write each byte as a visible character: those that have none of their own from U+0100 on.
+_SPELLING = np.arange(256, dtype="<u2")
+_SPELLING[[*range(33), *range(127, 161), 173]] = range(256, 324)
 _USUAL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
 
@@ -51,15 +71,39 @@ class _KnownParts(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer, described = Tokenizer.from_str(definition), json.loads(definition)
         self.cuts_as_usual = not described.get("normalizer") and _USUAL.items() <= (described.get("pre_tokenizer") or {}).items()
-        self.merge, self.spell = self.tokenizer.model.tokenize, ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.merge = self.tokenizer.model.tokenize
 
     def __missing__(self, part: str) -> bytes:
-        if _WORD.fullmatch(part):  # nothing is left to cut, and the model alone takes a fraction of the time
-            ids = [t.id for t in self.merge("Ġ" + part[1:] if part.isascii() and part[0] == " " else self.spell(part)[0][0])]
-            value = self[part] = struct.pack(f"<{len(ids)}I", *ids)
+        if _WORD.fullmatch(part):
+            self.learn([part])
         else:
-            value = self[part] = self.encode_whole(part)
-        return value
+            self[part] = self.encode_whole(part)
+        return self[part]
+
+    def learn(self, words: list[str]) -> None:
+        """Nothing is left to cut in `words`, and the model alone takes a fraction of the tokenizer's time."""
+        text = np.frombuffer("\n".join(words).encode(), np.uint8)
+        for word, spelled in zip(words, _SPELLING[text].tobytes().decode("utf-16-le").split("Ċ")):
+            ids = [t.id for t in self.merge(spelled)]
+            self[word] = struct.pack(f"<{len(ids)}I", *ids)
+
+    def look_up(self, parts: list[str]) -> list[bytes]:
+        """The ids of each of some distinct parts. When room runs out, those that came again stay known."""
+        found = list(map(self.get, parts))
+        new = [part for part, ids in zip(parts, found) if ids is None]
+        if len(self) + len(new) > KNOWN_PARTS:
+            self.clear()
+            self.update((part, ids) for part, ids in zip(parts, found) if ids)
+        if self.cuts_as_usual:
+            self.learn([part for part in new if _WORD.fullmatch(part) and "<|" not in part])
+        return [ids or self.get(part) or self.encode(part) for part, ids in zip(parts, found)]
+
+    def encode(self, text: str) -> bytes:
+        if not self.cuts_as_usual or "<|" in text:
+            return self.encode_whole(text)
+        if len(self) > KNOWN_PARTS:
+            self.clear()
+        return b"".join(map(self.__getitem__, _PARTS.findall(text)))
 
     def encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -73,12 +117,41 @@ def encode(text: str, tokenizer: str) -> bytes:
 
     `tokenizer` is the JSON definition of a tokenizer. One that cuts text as GPT-2 does never joins
     bytes across its cuts, so each distinct part is encoded once per worker. Others encode the whole text."""
-    known = _load(tokenizer)
-    if not known.cuts_as_usual or "<|" in text:
-        return known.encode_whole(text)
-    if len(known) > KNOWN_PARTS:
-        known.clear()
-    return b"".join(map(known.__getitem__, _PARTS.findall(text)))
+    return _load(tokenizer).encode(text)
+
+
+def encode_all(texts: list[bytes], tokenizer: str) -> tuple[np.ndarray, np.ndarray]:
+    """Encode UTF-8 texts: where the ids of each text end, and the ids of all texts in a row.
+
+    Gives the ids that `encode` gives, but looks up each distinct part of the texts once."""
+    known, joined = _load(tokenizer), b"".join(texts)
+    starts = np.cumsum([0, *map(len, texts)])
+    cuts = _cuts(np.frombuffer(joined, np.uint8)) if known.cuts_as_usual else np.zeros(len(joined) + 1, bool)
+    cuts[starts[1:] - 1] = False  # found by looking at the next text
+    for i, text in enumerate(texts):
+        if b"<|" in text:
+            cuts[starts[i] : starts[i + 1]] = False
+    cuts[starts] = True
+    bounds = np.flatnonzero(cuts)
+    parts = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(joined))
+    parts = parts.dictionary_encode()
+    found = known.look_up(parts.dictionary.to_pylist())
+    counts = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    ids = pa.LargeListArray.from_arrays(
+        pa.array(np.concatenate(([0], np.cumsum(counts)))), pa.array(np.frombuffer(b"".join(found), np.int32))
+    )
+    upto = np.concatenate(([0], np.cumsum(counts[np.asarray(parts.indices)])))
+    return upto[np.searchsorted(bounds, starts[1:])], np.asarray(ids.take(parts.indices).flatten())
+
+
+def _cuts(text: np.ndarray) -> np.ndarray:
+    """For each byte of a UTF-8 text, and its end, whether a part surely starts there."""
+    cuts = np.zeros(len(text) + 1, bool)
+    before, after = text[:-1], text[1:]
+    cuts[1:-1] = _ENDS_BEFORE[before.astype(np.uint16) << 8 | after]
+    cuts[2:-1] |= _LETTER_LEAD[text[:-2]] & _LETTER_TAIL[text[1:-1]] & (_IS_SIGN | _IS_WHITE)[text[2:]]
+    cuts[:-2] |= _IS_WHITE[before] & _STARTS_WORD[after]  # the last white space before a word stands apart or joins it
+    return cuts
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, *, end_id: int = END_ID) -> None:
@@ -87,16 +160,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, *, end_id: int = EN
     `tokenizer` is the JSON definition, not a path, because tasks may run on other machines. A
     null text counts as empty and has only the end id; a null doc_id comes first; equal ids
     follow each other."""
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 1):
-            found = [encode(t or "", tokenizer) + end for t in batch.column(1).to_pylist()]
-            counts = np.fromiter((len(b) // 4 for b in found), np.int64, len(found))
-            ids = pa.ListArray.from_arrays(
-                pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32))
-            )
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts), ids], ["doc_id", "n_tokens", "tokens"])
+        for batch in text_slices(batches, 1, BATCH_BYTES):
+            ends, ids = encode_all([t or b"" for t in batch.column(1).cast(pa.large_binary()).to_pylist()], tokenizer)
+            offsets = np.concatenate(([0], ends + np.arange(1, len(ends) + 1)))
+            ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.insert(ids, ends, end_id)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(offsets)), ids], ["doc_id", "n_tokens", "tokens"])
 
     # Sorted before encoding, so that the sample that finds the ranges encodes nothing.
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id")

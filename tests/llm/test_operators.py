@@ -294,6 +294,23 @@ def test_a_word_is_encoded_once_whatever_follows_it():
     assert len(known) == 3 + 6
 
 
+def test_texts_encoded_together_look_up_each_part_once(monkeypatch):
+    """Random texts, made up to mix letters, signs and white space of every kind, and more parts than are remembered."""
+    from tokenizers import Tokenizer
+
+    definition = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
+    model, known, draw, asked = Tokenizer.from_str(definition), tokens._load(definition), random.Random(6), []
+    look_up = known.look_up
+    monkeypatch.setattr(known, "look_up", lambda parts: asked.append(parts) or look_up(parts))
+    monkeypatch.setattr(tokens, "KNOWN_PARTS", 3000)
+    signs = [*"aBéßЖ中α ɏɐǅ19½²×÷ķ.,'_-\n\t\r\x00\x1c\x85\xa0\u2003\u0301", " ", " ", "🙂", "'s", "'ll", "don't"]
+    for more in ([], [], ["<|", "<|endoftext|>"]):
+        texts = ["".join(draw.choices(signs + more, k=draw.randrange(14))) for _ in range(3000)] + ["The river, the river. "] * 500
+        ends, ids = tokens.encode_all([t.encode() for t in texts], definition)
+        assert [part.tolist() for part in np.split(ids, ends[:-1])] == [model.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(asked) == 3 and all(len(parts) == len(set(parts)) for parts in asked)
+
+
 def test_urls():
     rules = urls.HOST_RULES
     assert urls.split_url("http://A.Example.NET/En/?q#x") == ("a.example.net", "/En/")
