@@ -5,19 +5,18 @@ sketch, and the sketches are merged piece by piece. A merged count is never too
 whose count stays below two occurs once and is done with. The second pass sends only the other
 windows through a shuffle, which groups them exactly.
 
-The sketch has a fixed size that fits in every task's memory. If a corpus has many more windows
-than the sketch has cells, more windows pass on to the exact grouping; the result is the same."""
+The sketch has a fixed size. Tasks keep it compressed and unpack one piece at a time, so that several
+of them fit beside each other on an executor. If a corpus has many more windows than the sketch has
+cells, more windows pass on to the exact grouping; the result is the same."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,7 +73,49 @@ def window_hashes(texts: list[bytes | None], width: int) -> tuple[np.ndarray, np
 
 
 def _cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
-    return (hashes >> np.uint64(row * 32)) & np.uint64((1 << bits) - 1)
+    return (hashes >> np.uint64(row * 32)).astype(np.uint32) & np.uint32((1 << bits) - 1)
+
+
+def pack_cells(held: list[list[np.ndarray]], bits: int) -> pa.RecordBatch:
+    """The cells of some windows: per row and piece, the distances between the sorted cells,
+    their low bytes first, because those hardly compress and the others do.
+
+    `held` has a list of arrays for each row of the sketch; the lists are emptied."""
+    piece_bits = min(PIECE_BITS, bits)
+    squeeze = zstandard.ZstdCompressor(level=1).compress
+    out = []
+    for row, parts in enumerate(held):
+        cells = np.concatenate(parts)
+        parts.clear()
+        cells.sort()
+        cuts = np.searchsorted(cells, np.arange(0, (1 << bits) + 1, 1 << piece_bits, dtype=np.uint32))
+        for piece, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
+            if a < b:
+                inside = cells[a:b] & np.uint32((1 << piece_bits) - 1)
+                steps = np.diff(inside, prepend=np.uint32(0)).astype("<u4", copy=False).view(np.uint8).reshape(-1, 4)
+                out.append((row, piece, squeeze(steps.T.tobytes())))
+    types = [pa.int32(), pa.int32(), pa.binary()]
+    return pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out), types)), ["row", "piece", "cells"])
+
+
+def maybe_repeated(hashes: np.ndarray, sketch: dict[tuple[int, int], bytes], bits: int) -> np.ndarray:
+    """Places in `hashes`, ascending, of the windows that the sketch does not show to occur once."""
+    piece_bits = min(PIECE_BITS, bits)
+    expand = zstandard.ZstdDecompressor().decompress
+    left = np.arange(len(hashes))
+    for row in range(SKETCH_ROWS):
+        cells = _cells(hashes[left], row, bits)
+        pieces = (cells >> np.uint32(piece_bits)).astype(np.uint16)
+        by_piece = np.argsort(pieces, kind="stable")
+        ends = np.cumsum(np.bincount(pieces, minlength=1)).tolist()
+        twice = np.zeros(len(left), bool)
+        for piece, (a, b) in enumerate(zip([0, *ends], ends)):
+            if a < b and (row, piece) in sketch:
+                inside = cells[by_piece[a:b]] & np.uint32((1 << piece_bits) - 1)
+                found = np.frombuffer(expand(sketch[row, piece]), np.uint8)[inside >> 3]
+                twice[by_piece[a:b]] = found >> (7 - (inside & 7)).astype(np.uint8) & 1
+        left = left[twice]
+    return left
 
 
 def repeat_sketch(texts: DataFrame, width: int, bits: int = SKETCH_BITS) -> dict[tuple[int, int], bytes]:
@@ -84,31 +125,17 @@ def repeat_sketch(texts: DataFrame, width: int, bits: int = SKETCH_BITS) -> dict
     piece_bits = min(PIECE_BITS, bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
+        held, n = [[] for _ in range(SKETCH_ROWS)], 0
         for batch in text_slices(batches, 1):
-            held.append(window_hashes(batch.column(1).to_pylist(), width)[0])
-            n += len(held[-1])
+            hashes = window_hashes(batch.column(1).to_pylist(), width)[0]
+            for row, parts in enumerate(held):
+                parts.append(_cells(hashes, row, bits))
+            n += len(hashes)
             if n >= COUNTED_AT_ONCE:
-                yield pack(np.concatenate(held))
-                held, n = [], 0
+                yield pack_cells(held, bits)
+                n = 0
         if n:
-            yield pack(np.concatenate(held))
-
-    def pack(hashes: np.ndarray) -> pa.RecordBatch:
-        """The cells of these windows: per row and piece, the distances between the sorted cells,
-        their low bytes first, because those hardly compress and the others do."""
-        squeeze = zstandard.ZstdCompressor(level=1).compress
-        out = []
-        for row in range(SKETCH_ROWS):
-            cells = np.sort(_cells(hashes, row, bits))
-            cuts = np.searchsorted(cells, np.arange(0, (1 << bits) + 1, 1 << piece_bits, dtype=np.uint64))
-            for piece, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
-                if a < b:
-                    inside = (cells[a:b] & np.uint64((1 << piece_bits) - 1)).astype(np.int64)
-                    steps = np.diff(inside, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4)
-                    out.append((row, piece, squeeze(steps.T.tobytes())))
-        types = [pa.int32(), pa.int32(), pa.binary()]
-        return pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out), types)), ["row", "piece", "cells"])
+            yield pack_cells(held, bits)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor().decompress
@@ -139,24 +166,6 @@ def repeat_sketch(texts: DataFrame, width: int, bits: int = SKETCH_BITS) -> dict
     return {(r.row, r.piece): bytes(r.twice) for r in merged}
 
 
-def _bitmap(sketch: dict[tuple[int, int], bytes], bits: int) -> np.ndarray:
-    piece = 1 << (min(PIECE_BITS, bits) - 3)
-    full = np.zeros((SKETCH_ROWS, max(1, (1 << bits) >> 3)), np.uint8)
-    for (row, number), data in sketch.items():
-        full[row, number * piece : (number + 1) * piece] = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
-    return full
-
-
-_UNPACKED: dict[str, np.ndarray] = {}  # the sketch that this worker used last
-
-
-def _unpacked(name: str, sketch: Broadcast, bits: int) -> np.ndarray:
-    if name not in _UNPACKED:
-        _UNPACKED.clear()
-        _UNPACKED[name] = _bitmap(sketch.value, bits)
-    return _UNPACKED[name]
-
-
 def repeated_spans(texts: DataFrame, width: int, bits: int = SKETCH_BITS) -> DataFrame:
     """Columns row_key, first and end: spans of words that windows with an equal elsewhere cover.
 
@@ -164,16 +173,11 @@ def repeated_spans(texts: DataFrame, width: int, bits: int = SKETCH_BITS) -> Dat
     megabytes sends one row for a window that it has several times, so a passage that fills the
     corpus gives at most one row per slice."""
     sketch = texts.sparkSession.sparkContext.broadcast(repeat_sketch(texts, width, bits))
-    name = uuid.uuid4().hex
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        twice = _unpacked(name, sketch, bits)
         for batch in text_slices(batches, 1):
             hashes, text, first = window_hashes(batch.column(1).to_pylist(), width)
-            maybe = np.ones(len(hashes), bool)
-            for row in range(SKETCH_ROWS):
-                cells = _cells(hashes, row, bits).astype(np.int64)
-                maybe &= (twice[row, cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1 == 1
+            maybe = maybe_repeated(hashes, sketch.value, bits)
             hashes, text, first = hashes[maybe], text[maybe], first[maybe]
             keys = np.asarray(batch.column(0))[text]
             _, one, which, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
@@ -201,6 +205,26 @@ def repeated_spans(texts: DataFrame, width: int, bits: int = SKETCH_BITS) -> Dat
     return rows.select("row_key", "first", "end")
 
 
+def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the spans in the third column out of the texts in the second, a few megabytes at a time."""
+    for batch in text_slices(batches, 1):
+        out = []
+        for text, spans in zip(batch.column(1).to_pylist(), batch.column(2)):
+            words = bytes_of_words(text)
+            if spans.is_valid:
+                packed = np.asarray(spans.values)
+                change = np.zeros(len(words) + 1, np.int64)
+                np.add.at(change, packed >> 32, 1)
+                np.subtract.at(change, packed & 0xFFFFFFFF, 1)
+                kept = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
+            else:
+                kept = words
+            out.append((len(words), len(words) - len(kept), b" ".join(kept)))
+        columns = list(zip(*out)) if out else [(), (), ()]
+        arrays = map(pa.array, columns, [pa.int64(), pa.int64(), pa.binary()])
+        yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["doc_id", "n_words", "n_removed", "text"])
+
+
 def remove_repeats(docs: DataFrame, *, window_words: int = WINDOW_WORDS, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Per row of `docs`: doc_id, n_words, n_removed and text, the words that are left joined by a space.
 
@@ -213,25 +237,7 @@ def remove_repeats(docs: DataFrame, *, window_words: int = WINDOW_WORDS, sketch_
     spans = repeated_spans(texts, window_words, sketch_bits).groupBy(F.col("row_key").alias("of_row")).agg(
         F.collect_list(F.expr("shiftleft(bigint(first), 32) + end")).alias("spans"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for text, spans in zip(batch.column(1).to_pylist(), batch.column(2)):
-                words = bytes_of_words(text)
-                if spans.is_valid:
-                    packed = np.asarray(spans.values)
-                    change = np.zeros(len(words) + 1, np.int64)
-                    np.add.at(change, packed >> 32, 1)
-                    np.subtract.at(change, packed & 0xFFFFFFFF, 1)
-                    kept = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
-                else:
-                    kept = words
-                out.append((len(words), len(words) - len(kept), b" ".join(kept)))
-            columns = list(zip(*out)) if out else [(), (), ()]
-            arrays = map(pa.array, columns, [pa.int64(), pa.int64(), pa.binary()])
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["doc_id", "n_words", "n_removed", "text"])
-
     rows = texts.join(spans, F.col("row_key") == F.col("of_row"), "left")
     rows = rows.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "spans")
-    cleaned = rows.mapInArrow(cut, "doc_id long, n_words long, n_removed long, text binary")
+    cleaned = rows.mapInArrow(cut_spans, "doc_id long, n_words long, n_removed long, text binary")
     return cleaned.withColumn("text", F.col("text").cast("string"))

@@ -6,12 +6,15 @@ import gzip
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 
 from sensorlake.llm import decontaminate, lines, mixing, quality, rows, sharding, simhash, substrings, tokens, urls, warc
@@ -244,6 +247,42 @@ def test_repeated_passages_match_every_window(docs, texts, bits):
         assert found[i].text == " ".join(x for k, x in enumerate(w) if k not in gone)
 
 
+def most_memory(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_counting_windows_takes_few_bytes_a_window():
+    hashes, bits = np.random.default_rng(2).integers(0, 2**64, 1 << 20, np.uint64), substrings.SKETCH_BITS
+    held = [[substrings._cells(hashes, row, bits)] for row in range(substrings.SKETCH_ROWS)]
+    assert most_memory(lambda: substrings.pack_cells(held, bits)) < 16 * len(hashes)
+
+
+def test_looking_up_windows_never_unpacks_the_whole_sketch():
+    hashes, bits = np.random.default_rng(3).integers(0, 2**64, 1 << 20, np.uint64), substrings.SKETCH_BITS
+    rows, pieces = range(substrings.SKETCH_ROWS), range(1 << bits - substrings.PIECE_BITS)
+    none, full = (zstandard.compress(bytes([x]) * (1 << substrings.PIECE_BITS - 3)) for x in (0, 255))
+    sketch = {(row, piece): full if piece % 2 else none for row in rows for piece in pieces}
+    found = []
+    assert most_memory(lambda: found.extend(substrings.maybe_repeated(hashes, sketch, bits))) < 64 << 20  # it has 128 MB
+    odd = [(hashes >> np.uint64(32 * row + substrings.PIECE_BITS)) & np.uint64(1) == 1 for row in rows]
+    assert found == np.flatnonzero(odd[0] & odd[1]).tolist()
+
+
+def test_cutting_passages_holds_a_few_texts_at_once():
+    text, n = (b"w" * 999 + b" ") * 100, 400
+    spans = pa.array([[5 << 32 | 45]] * n, pa.list_(pa.int64()))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array([text] * n), spans], ["doc_id", "text", "spans"])
+    removed = []
+    cut = lambda: removed.extend(x for b in substrings.cut_spans([batch]) for x in b.column(2).to_pylist())
+    assert most_memory(cut) < n * len(text) / 2
+    assert removed == [40] * n
+
+
 def test_boilerplate_starts_at_the_exact_number_of_sites(spark):
     rows = [(100 * n + i, f"on {n} sites\nown {n} {i}", f"s{i % n}") for n in (9, 10, 11, 30) for i in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
